@@ -52,13 +52,13 @@ def ensure_not_empty(df: DataFrame, what: str = "digest items") -> DataFrame:
     return df
 
 
-def requester_counts(items: DataFrame) -> DataFrame:
+def requester_counts(items: DataFrame, group: Sequence[str] = ("requester",)) -> DataFrame:
     """Per raw requester: on-order, received and total item counts.
 
     A plain aggregate: partial counts are combined map-side, so a requester
     owning a large share of lines costs no more than any other.
     """
-    return items.groupBy("requester").agg(
+    return items.groupBy(*group).agg(
         F.count_if(F.col("status") == ON_ORDER).alias("on_order"),
         F.count_if(F.col("status") == RECEIVED).alias("received"),
         F.count(F.lit(1)).alias("total"),
