@@ -327,3 +327,26 @@ def run_mapping_upsert(spark: SparkSession, base_dir: str, out_dir: str, overrid
     un = unmapped(res.resolve_cascade(item_names(items), merged, t.directory_entries))
     report = write_report(unmapped_report(un, "upsert", run_ts), out_dir, "unmapped_users", run_ts, "upsert")
     return {"mapping": path, "unmapped_report": report}
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _messages_sql() -> str:
+    from .sql import CASCADE, ITEMS
+    return f"""
+WITH i AS ({ITEMS}), c AS ({CASCADE}),
+g AS (SELECT requester, count(*) AS item_count, count(*) FILTER (WHERE status = 'On order') AS on_order,
+             count(*) FILTER (WHERE status = 'Received') AS received,
+             count(*) FILTER (WHERE loaded_at > TIMESTAMP '0001-01-01') AS new_items
+      FROM i GROUP BY requester)
+SELECT g.requester, c.email AS to_address, c.email IS NOT NULL AS email_found, g.item_count, g.on_order,
+       g.received, g.new_items, 'ERF Status Update - ' || g.item_count || ' Items' AS subject
+FROM g JOIN c ON c.name = g.requester
+"""
+
+
+# Every column of a digest message except the free-form body; with no
+# earlier refresh every requester counts as changed and all items are new.
+DIGEST_MESSAGE_FIELDS_SQL = _messages_sql()
+
+CHANGED_REQUESTERS_DIGEST_SQL = DIGEST_MESSAGE_FIELDS_SQL
