@@ -49,23 +49,51 @@ def _dedupe_headers(raw: Column) -> Column:
 
 
 def sheet_frames(sheets: DataFrame, cells: DataFrame) -> DataFrame:
-    """(workbook, sheet_idx, sheet_name, n_rows, n_cols, headers) for every readable sheet."""
+    """Every readable sheet with its shape, headers and top-of-sheet facts.
+
+    Contract columns: workbook, sheet_idx, sheet_name, n_rows, n_cols,
+    headers. Helper columns used by the pivot tests: row1_values (non-null
+    cells of data row 1), top_values (non-null cells of data rows 1..5),
+    top_marker (a loose pivot marker in those rows) and corner (lower-cased
+    texts of data rows 1..5 x columns 0..4). All come from one aggregation
+    per sheet over the cells; only the header row and the corner are gathered.
+    """
     readable = (sheets.filter(F.col("read_error").isNull())
                 .dropDuplicates(SHEET).select(*SHEET, "sheet_name"))
     vals = cell_values(cells)
-    dims = (vals.filter(F.col("v").isNotNull()).groupBy(*SHEET)
-            .agg((F.max("col_idx") + 1).alias("n_cols"), F.max("row_idx").alias("n_rows")))
+    v = F.col("v")
+    present = v.isNotNull()
     named = (F.col("kind") != "blank") & F.col("value").isNotNull() & (F.col("value") != "")
-    header_cells = (cells.filter((F.col("row_idx") == 0) & named).groupBy(*SHEET)
-                    .agg(F.map_from_entries(F.collect_list(F.struct("col_idx", "value"))).alias("_h")))
-    frames = (readable.join(dims, SHEET, "left").join(header_cells, SHEET, "left")
+    top = present & (F.col("row_idx") >= 1) & (F.col("row_idx") <= PIVOT_PROBE_ROWS)
+    corner = top & (F.col("col_idx") < PIVOT_PROBE_COLS)
+    marker = "|".join(_regex_literal(m) for m in LOOSE_PIVOT_MARKERS)
+    facts = vals.groupBy(*SHEET).agg(
+        (F.max(F.when(present, F.col("col_idx"))) + 1).alias("n_cols"),
+        F.max(F.when(present, F.col("row_idx"))).alias("n_rows"),
+        F.map_from_entries(F.collect_list(F.when((F.col("row_idx") == 0) & named,
+                                                 F.struct("col_idx", "value")))).alias("_h"),
+        F.count_if(present & (F.col("row_idx") == 1)).alias("row1_values"),
+        F.count_if(top).alias("top_values"),
+        F.coalesce(F.bool_or(top & v.rlike(marker)), F.lit(False)).alias("top_marker"),
+        F.map_from_entries(F.collect_list(F.when(corner, F.struct(
+            (F.col("row_idx") * _KEY_STRIDE + F.col("col_idx")).cast("long").alias("k"),
+            F.lower(v).alias("t"))))).alias("corner"))
+    frames = (readable.join(facts, SHEET, "left")
               .withColumn("n_cols", F.coalesce("n_cols", F.lit(0)).cast("int"))
-              .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("long")))
+              .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("long"))
+              .withColumn("row1_values", F.coalesce("row1_values", F.lit(0)))
+              .withColumn("top_values", F.coalesce("top_values", F.lit(0)))
+              .withColumn("top_marker", F.coalesce("top_marker", F.lit(False))))
     raw = F.when(F.col("n_cols") > 0, F.transform(
         F.sequence(F.lit(0), F.col("n_cols") - 1),
         lambda i: F.coalesce(F.col("_h")[i], F.concat(F.lit("Unnamed: "), i.cast("string")))
     )).otherwise(F.array().cast("array<string>"))
-    return frames.select(*SHEET, "sheet_name", "n_rows", "n_cols", _dedupe_headers(raw).alias("headers"))
+    return (frames.withColumn("_raw", raw)
+            .select(*SHEET, "sheet_name", "n_rows", "n_cols", _dedupe_headers(F.col("_raw")).alias("headers"),
+                    "row1_values", "top_values", "top_marker", "corner"))
+
+
+FRAME_COLUMNS = ["workbook", "sheet_idx", "sheet_name", "n_rows", "n_cols", "headers"]
 
 
 def data_cells(cells: DataFrame) -> DataFrame:
@@ -75,6 +103,7 @@ def data_cells(cells: DataFrame) -> DataFrame:
 
 
 def sheet_profile(frames: DataFrame) -> DataFrame:
+    """Shape, headers, first five headers and empty flag of each frame."""
     return frames.select(*SHEET, "sheet_name", "n_rows", "n_cols", "headers",
                          F.slice("headers", 1, 5).alias("first_headers"),
                          (F.col("n_rows") == 0).alias("is_empty"))
@@ -93,34 +122,12 @@ def _unnamed_count() -> Column:
     return F.size(F.filter("headers", lambda h: h.contains("Unnamed:")))
 
 
-def top_cells(cells: DataFrame) -> DataFrame:
-    """Per sheet, facts about data rows 1..5 used by the pivot tests."""
-    top = data_cells(cells).filter(F.col("row_idx") <= PIVOT_PROBE_ROWS)
-    marker = "|".join(_regex_literal(m) for m in LOOSE_PIVOT_MARKERS)
-    corner = (F.col("col_idx") < PIVOT_PROBE_COLS)
-    return top.groupBy(*SHEET).agg(
-        F.count_if(F.col("row_idx") == 1).alias("row1_values"),
-        F.count(F.lit(1)).alias("top_values"),
-        F.bool_or(F.col("v").rlike(marker)).alias("top_marker"),
-        F.map_from_entries(F.collect_list(F.when(corner, F.struct(
-            (F.col("row_idx") * _KEY_STRIDE + F.col("col_idx")).cast("long").alias("k"), F.lower("v").alias("t")))))
-        .alias("corner"))
-
-
 def _regex_literal(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)
 
 
-def _with_top(frames: DataFrame, cells: DataFrame) -> DataFrame:
-    return (frames.join(top_cells(cells), SHEET, "left")
-            .withColumn("row1_values", F.coalesce("row1_values", F.lit(0)))
-            .withColumn("top_values", F.coalesce("top_values", F.lit(0)))
-            .withColumn("top_marker", F.coalesce("top_marker", F.lit(False))))
-
-
-def pivot_strict(frames: DataFrame, cells: DataFrame) -> DataFrame:
-    """Production pivot rule: (workbook, sheet_idx, is_pivot, rule)."""
-    f = _with_top(frames, cells)
+def strict_pivot_rule() -> Column:
+    """The production pivot rule as a column: the first rule that fired, or null."""
     n_cols = F.col("n_cols")
     unnamed = _unnamed_count() > F.lit(STRICT_UNNAMED_SHARE) * n_cols
     first_null = (n_cols - F.col("row1_values")) > F.lit(STRICT_FIRST_ROW_NULL_SHARE) * n_cols
@@ -136,34 +143,47 @@ def pivot_strict(frames: DataFrame, cells: DataFrame) -> DataFrame:
     rule = (F.when(small, F.lit(None).cast("string"))
             .when(unnamed, F.lit("unnamed")).when(first_null, F.lit("first_row_null"))
             .when(phrase, F.lit("phrase")))
-    return f.select(*SHEET, rule.isNotNull().alias("is_pivot"), rule.alias("rule"))
+    return rule
 
 
-def pivot_loose(frames: DataFrame, cells: DataFrame) -> DataFrame:
+def pivot_strict(frames: DataFrame) -> DataFrame:
+    """Production pivot rule: (workbook, sheet_idx, is_pivot, rule)."""
+    rule = strict_pivot_rule()
+    return frames.select(*SHEET, rule.isNotNull().alias("is_pivot"), rule.alias("rule"))
+
+
+def pivot_loose(frames: DataFrame) -> DataFrame:
     """Checker pivot rule: (workbook, sheet_idx, is_pivot); any blank near the top counts."""
-    f = _with_top(frames, cells)
+    return frames.select(*SHEET, loose_pivot_flag().alias("is_pivot"))
+
+
+def _count_present(names: Sequence[str], headers: Column) -> Column:
+    return F.size(F.filter(_literal_array(names), lambda x: F.array_contains(headers, x))).cast("int")
+
+
+def loose_pivot_flag() -> Column:
+    """The checker pivot rule as a column over frame columns."""
     rows = F.least(F.col("n_rows"), F.lit(PIVOT_PROBE_ROWS))
     some_blank = F.col("top_values") < rows * F.col("n_cols")
-    marker = F.col("top_marker") | some_blank
-    row1_empty = F.col("row1_values") == 0
     unnamed = _unnamed_count() > F.lit(LOOSE_UNNAMED_SHARE) * F.col("n_cols")
-    pivot = (F.col("n_rows") >= PIVOT_MIN_ROWS) & (marker | row1_empty | unnamed)
-    return f.select(*SHEET, pivot.alias("is_pivot"))
+    return (F.col("n_rows") >= PIVOT_MIN_ROWS) & (
+        F.col("top_marker") | some_blank | (F.col("row1_values") == 0) | unnamed)
 
 
-def _count_present(names: Sequence[str], headers: Column) -> Column:
-    return F.size(F.filter(_literal_array(names), lambda x: F.array_contains(headers, x))).cast("int")
+def production_score() -> Column:
+    """How many of the 15 production headers equal a trimmed header."""
+    return _count_present(PRODUCTION_HEADERS, F.transform("headers", lambda h: strip_ws(h)))
+
+
+def checker_score() -> Column:
+    """The 17-name checker score; 0 for empty sheets and loose pivots."""
+    zero = (F.col("n_rows") == 0) | loose_pivot_flag()
+    return F.when(zero, F.lit(0)).otherwise(_count_present(CHECKER_HEADERS, F.col("headers"))).cast("int")
 
 
-def sheet_scores(frames: DataFrame, loose: DataFrame) -> DataFrame:
+def sheet_scores(frames: DataFrame) -> DataFrame:
     """prod_score (15 names vs trimmed headers) and checker_score (17 names, untrimmed)."""
-    trimmed = F.transform("headers", lambda h: strip_ws(h))
-    prod = _count_present(PRODUCTION_HEADERS, trimmed)
-    checker = _count_present(CHECKER_HEADERS, F.col("headers"))
-    f = frames.join(loose.withColumnRenamed("is_pivot", "_loose"), SHEET)
-    zero = (F.col("n_rows") == 0) | F.col("_loose")
-    return f.select(*SHEET, prod.alias("prod_score"),
-                    F.when(zero, F.lit(0)).otherwise(checker).cast("int").alias("checker_score"))
+    return frames.select(*SHEET, production_score().alias("prod_score"), checker_score().alias("checker_score"))
 
 
 def schema_check(frames: DataFrame) -> DataFrame:
@@ -175,18 +195,16 @@ def schema_check(frames: DataFrame) -> DataFrame:
                          (F.size(missing) == 0).alias("all_present"))
 
 
-def best_sheets(frames: DataFrame, cells: DataFrame) -> DataFrame:
+def best_sheets(frames: DataFrame) -> DataFrame:
     """Per workbook: the eligible sheet with the highest production score (earliest on ties).
 
     Eligible: non-empty, both critical headers exact, not a strict pivot.
     (workbook, sheet_idx, sheet_name, score, n_eligible); nulls when none qualifies.
     """
-    strict = pivot_strict(frames, cells).select(*SHEET, F.col("is_pivot").alias("_pivot"))
-    crit = critical_columns(frames).select(*SHEET, "ok")
-    trimmed = F.transform("headers", lambda h: strip_ws(h))
-    scored = (frames.join(strict, SHEET).join(crit, SHEET)
-              .withColumn("score", _count_present(PRODUCTION_HEADERS, trimmed)))
-    eligible = (F.col("n_rows") > 0) & F.col("ok") & ~F.col("_pivot")
+    ok = F.array_contains("headers", STATUS_HEADER) & F.array_contains("headers", REQUESTER_HEADER)
+    scored = frames.withColumn("score", production_score()).withColumn(
+        "_eligible", (F.col("n_rows") > 0) & ok & strict_pivot_rule().isNull())
+    eligible = F.col("_eligible")
     pick = F.when(eligible & (F.col("score") > 0), F.struct((-F.col("score")).alias("s"), F.col("sheet_idx")))
     best = F.min_by(F.struct("sheet_idx", "sheet_name", "score"), pick)
     return (scored.groupBy("workbook")

@@ -100,38 +100,29 @@ def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame)
 
     1 blank -> unresolved; 2 holds '@' and '.' -> passthrough (unchanged);
     3 exact; 4 partial; 5 directory with an smtp; 6 unresolved.
-    Returns (name, method, email, matched_key).
+    Returns (name, method, email, matched_key): one branch per tier, unioned,
+    each tier fed only by the names the earlier tiers missed.
     """
     names = names.select("name").distinct()
     blank = strip_ws("name") == ""
+    none = F.lit(None).cast("string")
+    unresolved_blank = names.filter(blank).select("name", F.lit(UNRESOLVED).alias("method"),
+                                                  none.alias("email"), none.alias("matched_key"))
+    passthrough = names.filter(~blank & is_address("name")).select(
+        "name", F.lit(PASSTHROUGH).alias("method"), F.col("name").alias("email"), none.alias("matched_key"))
     looked_up = names.filter(~blank & ~is_address("name"))
     exact = resolve_exact(looked_up, mapping)
+    exact_hits = exact.filter(F.col("email").isNotNull()).select(
+        "name", F.lit(EXACT).alias("method"), "email", "matched_key")
     exact_miss = exact.filter(F.col("email").isNull()).select("name")
     partial = resolve_partial(exact_miss, mapping)
+    partial_hits = partial.select("name", F.lit(PARTIAL).alias("method"), "email", "matched_key")
     partial_miss = exact_miss.join(partial.select("name"), "name", "left_anti")
-    directory_hits = resolve_directory(partial_miss, directory)
-
-    tiers = (names
-             .join(exact.filter(F.col("email").isNotNull())
-                   .select("name", F.col("email").alias("_ex"), F.col("matched_key").alias("_exk")),
-                   "name", "left")
-             .join(partial.select("name", F.col("email").alias("_pa"), F.col("matched_key").alias("_pak")),
-                   "name", "left")
-             .join(directory_hits.select("name", F.col("email").alias("_di")), "name", "left"))
-    method = (F.when(blank, F.lit(UNRESOLVED))
-              .when(is_address("name"), F.lit(PASSTHROUGH))
-              .when(F.col("_ex").isNotNull(), F.lit(EXACT))
-              .when(F.col("_pa").isNotNull() | F.col("_pak").isNotNull(), F.lit(PARTIAL))
-              .when(F.col("_di").isNotNull(), F.lit(DIRECTORY))
-              .otherwise(F.lit(UNRESOLVED)))
-    resolved = tiers.withColumn("method", method)
-    email = (F.when(F.col("method") == PASSTHROUGH, F.col("name"))
-             .when(F.col("method") == EXACT, F.col("_ex"))
-             .when(F.col("method") == PARTIAL, F.col("_pa"))
-             .when(F.col("method") == DIRECTORY, F.col("_di")))
-    matched = (F.when(F.col("method") == EXACT, F.col("_exk"))
-               .when(F.col("method") == PARTIAL, F.col("_pak")))
-    return resolved.select("name", "method", email.alias("email"), matched.alias("matched_key"))
+    last = partial_miss.join(resolve_directory(partial_miss, directory), "name", "left").select(
+        "name", F.when(F.col("email").isNotNull(), F.lit(DIRECTORY)).otherwise(F.lit(UNRESOLVED)).alias("method"),
+        "email", none.alias("matched_key"))
+    return (unresolved_blank.unionByName(passthrough).unionByName(exact_hits)
+            .unionByName(partial_hits).unionByName(last))
 
 
 def resolve_lists(lists: DataFrame, list_col: str, key_cols: list[str],

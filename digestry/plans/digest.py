@@ -24,7 +24,7 @@ from ..functions.text import html_escape, truncate_preview
 from ..operators import items as item_ops
 from ..operators import resolution as res
 from ..operators.mapping import build_mapping, unmapped_report
-from ..operators.render import body_to_html, item_tables, render_digest, render_item_table
+from ..operators.render import body_to_html, digest_parts, render_digest, render_item_table
 from ..session import reliable_checkpoint
 from ..sinks.outbox import write_outbox, write_report, write_table
 from ..sources.tables import Tables
@@ -41,8 +41,7 @@ def build_messages(items: DataFrame, mapping: DataFrame, directory: DataFrame,
     """One message per raw requester of ``items`` (per ``group``, which ends with
     requester): address, counts, subject, HTML body."""
     group = list(group)
-    counts = item_ops.requester_counts(items, group)
-    digests = render_digest(counts.join(item_tables(items, targets, group), group), run_ts, text)
+    digests = render_digest(digest_parts(items, targets, group), run_ts, text)
     if resolved is None:
         resolved = res.resolve_cascade(item_names(items), mapping, directory)
     addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
@@ -128,7 +127,9 @@ def live_records(msgs: DataFrame, options: DataFrame, listing: DataFrame, mappin
                  directory: DataFrame, run_id: str, sender_name: str) -> DataFrame:
     """Outbox records of a live run: resolved messages with CC and attachments."""
     sendable = msgs.filter("email_found")
-    chosen = latest_options(options).join(sendable.select("requester"), "requester", "left_semi")
+    # Options are resolved on their own (one row per requester spelling), so the
+    # CC cascade does not depend on, and never recomputes, the message plan.
+    chosen = latest_options(options)
     cc_elems = res.resolve_lists(chosen, "cc", ["opt_id"], mapping, directory)
     cc = (cc_elems.filter(F.col("email").isNotNull()).groupBy("opt_id")
           .agg(F.expr("listagg(email, '; ') WITHIN GROUP (ORDER BY pos)").alias("cc")))
@@ -181,8 +182,7 @@ def render_item_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def render_digest_query(spark: SparkSession, base_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Each requester's subject and plain digest body."""
     items = item_ops.digest_items(Tables(spark, base_dir).request_lines)
-    counts = item_ops.requester_counts(items)
-    return render_digest(counts.join(item_tables(items), "requester"), run_ts)
+    return render_digest(digest_parts(items), run_ts)
 
 
 def body_to_html_query(spark: SparkSession, base_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -12,6 +12,7 @@ from ..config import DEFAULT_MAPPING_PREFIX, DEFAULT_RUN_TS, ITEM_FIELDS, NULL_M
 from ..operators import discovery as ops
 from ..operators import items as item_ops
 from ..operators.mapping import build_mapping
+from ..session import reliable_checkpoint
 from ..sources.tables import Tables
 from .digest import MESSAGE_COLUMNS, build_messages
 
@@ -22,7 +23,7 @@ def frames_of(t: Tables) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every readable sheet with its size and ordered, de-duplicated headers."""
-    return frames_of(Tables(spark, base_dir))
+    return frames_of(Tables(spark, base_dir)).select(*ops.FRAME_COLUMNS)
 
 
 _MARKERS = ", ".join("'" + m.replace("'", "''") + "'" for m in NULL_MARKERS)
@@ -123,7 +124,7 @@ FROM ({FRAMES_SQL})
 def pivot_detect_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production pivot test of each sheet, with the rule that fired."""
     t = Tables(spark, base_dir)
-    return ops.pivot_strict(frames_of(t), t.sheet_cells)
+    return ops.pivot_strict(frames_of(t))
 
 
 PIVOT_DETECT_STRICT_SQL = f"""
@@ -154,7 +155,7 @@ FROM x
 def pivot_detect_loose(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checker pivot test of each sheet."""
     t = Tables(spark, base_dir)
-    return ops.pivot_loose(frames_of(t), t.sheet_cells)
+    return ops.pivot_loose(frames_of(t))
 
 
 _LOOSE_SQL = f"""
@@ -177,8 +178,7 @@ PIVOT_DETECT_LOOSE_SQL = f"SELECT workbook, sheet_idx, is_pivot FROM ({_LOOSE_SQ
 def sheet_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production (trimmed) and checker (untrimmed) header scores of each sheet."""
     t = Tables(spark, base_dir)
-    frames = frames_of(t)
-    return ops.sheet_scores(frames, ops.pivot_loose(frames, t.sheet_cells))
+    return ops.sheet_scores(frames_of(t))
 
 
 def _sql_list(names) -> str:
@@ -227,7 +227,7 @@ SCHEMA_CHECK_SQL = _schema_sql()
 def best_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each workbook's data sheet: best eligible production score, earliest on ties."""
     t = Tables(spark, base_dir)
-    return ops.best_sheets(frames_of(t), t.sheet_cells)
+    return ops.best_sheets(frames_of(t))
 
 
 BEST_SHEET_SQL = f"""
@@ -394,7 +394,7 @@ def load_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_items(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     """(workbook, sheet_name, row_idx, <18 item fields>) for every data row of each best sheet."""
     frames = ops.sheet_frames(sheets, cells)
-    best = ops.best_sheets(frames, cells).filter(F.col("sheet_idx").isNotNull())
+    best = ops.best_sheets(frames).filter(F.col("sheet_idx").isNotNull())
     chosen = frames.join(best.select("workbook", "sheet_idx"), ["workbook", "sheet_idx"], "left_semi")
     rows = ops.sheet_items(chosen, cells.join(best.select("workbook", "sheet_idx"),
                                               ["workbook", "sheet_idx"], "left_semi"))
@@ -428,23 +428,23 @@ LOAD_ITEMS_SQL = _load_items_sql()
 def workbook_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checker report: each readable sheet scored on 17 headers and labelled BEST, GOOD or SKIP."""
     t = Tables(spark, base_dir)
-    return diagnose(frames_of(t), t.sheet_cells)
+    return diagnose(frames_of(t))
 
 
-def diagnose(frames: DataFrame, cells: DataFrame) -> DataFrame:
+def diagnose(frames: DataFrame) -> DataFrame:
+    """Label each frame BEST, GOOD or SKIP by the 17-name checker score.
+
+    The windows are per workbook over its sheets (a handful of rows each).
+    """
     from pyspark.sql import Window
 
-    from ..config import CHECKER_HEADERS
+    from ..config import CHECKER_HEADERS, REQUESTER_HEADER, STATUS_HEADER
 
-    loose = ops.pivot_loose(frames, cells).withColumnRenamed("is_pivot", "_loose")
-    crit = ops.critical_columns(frames).select(*ops.SHEET, "ok")
-    scores = ops.sheet_scores(frames, ops.pivot_loose(frames, cells)).select(*ops.SHEET, "checker_score")
-    f = frames.join(loose, ops.SHEET).join(crit, ops.SHEET).join(scores, ops.SHEET)
-    suitable = (F.col("n_rows") > 0) & ~F.col("_loose") & F.col("ok")
-    f = f.withColumn("suitable", suitable).withColumnRenamed("checker_score", "score")
+    ok = F.array_contains("headers", STATUS_HEADER) & F.array_contains("headers", REQUESTER_HEADER)
+    f = (frames.withColumn("suitable", (F.col("n_rows") > 0) & ~ops.loose_pivot_flag() & ok)
+         .withColumn("score", ops.checker_score()))
     best_key = F.when(F.col("suitable") & (F.col("score") > 0), F.struct((-F.col("score")).alias("s"), "sheet_idx"))
-    per_wb = Window.partitionBy("workbook")
-    best_idx = F.min_by(F.col("sheet_idx"), best_key).over(per_wb)
+    best_idx = F.min_by(F.col("sheet_idx"), best_key).over(Window.partitionBy("workbook"))
     rank = F.row_number().over(Window.partitionBy("workbook").orderBy(F.desc("score"), "sheet_idx"))
     label = (F.when(F.col("sheet_idx") == best_idx, F.lit("BEST"))
              .when(F.col("suitable"), F.lit("GOOD")).otherwise(F.lit("SKIP")))
@@ -496,7 +496,8 @@ def workbook_digest_run(spark: SparkSession, base_dir: str, run_id: str | None =
     books = per_run.select("workbook").distinct()
     landed = land_items(t.workbook_sheets.join(books, "workbook", "left_semi"),
                         t.sheet_cells.join(books, "workbook", "left_semi"))
-    items = item_ops.digest_items(landed).join(per_run, "workbook")
+    # Landed items feed both the digests and the resolution: materialise them once.
+    items = reliable_checkpoint(item_ops.digest_items(landed).join(per_run, "workbook"))
     msgs = build_messages(items, build_mapping(t.user_map), t.directory_entries, run_ts,
                           group=("run_id", "requester"))
     return msgs.select("run_id", F.lit(mode).alias("mode"), *MESSAGE_COLUMNS)
