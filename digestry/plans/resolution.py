@@ -263,21 +263,22 @@ FROM ({_ITEM_CASCADE})
 def mapping_stats_of(mapping: DataFrame, resolved: DataFrame) -> DataFrame:
     """One-row mapping report: size, unmapped users, coverage, resolved share, first keys.
 
-    Every part is a one-row aggregate; they are combined as scalar subqueries.
+    The resolution is aggregated once; the mapping size and its first five
+    keys (a take-ordered of five rows) are scalar subqueries.
     """
     m_size = mapping.select(F.count(F.lit(1))).scalar()
-    un = unmapped(resolved)
-    u_size = un.select(F.count(F.lit(1))).scalar()
-    res_stats = resolved.agg(F.count(F.lit(1)).alias("_all"), F.count("email").alias("_found"))
     first_keys = mapping.orderBy("pos").limit(5).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "user_key"))), lambda x: x["user_key"])
-        .alias("sample_keys"))
-    coverage = F.when(u_size == 0, F.lit(0.0)).otherwise(percentage(m_size, m_size + u_size))
-    resolved_pct = percentage(F.col("_found"), F.col("_all"))
-    return (res_stats.select(
-        m_size.alias("total_mappings"), u_size.alias("unmapped_count"), coverage.alias("coverage_percentage"),
-        resolved_pct.alias("resolved_percentage"),
-        first_keys.select(F.coalesce("sample_keys", F.array().cast("array<string>"))).scalar().alias("sample_keys")))
+        .alias("k")).select(F.coalesce("k", F.array().cast("array<string>"))).scalar()
+    counts = resolved.agg(
+        F.count_if(F.col("method").isin(res.DIRECTORY, res.UNRESOLVED)).alias("unmapped_count"),
+        F.count(F.lit(1)).alias("_all"), F.count("email").alias("_found"))
+    u = F.col("unmapped_count")
+    coverage = F.when(u == 0, F.lit(0.0)).otherwise(percentage(m_size, m_size + u))
+    return counts.select(
+        m_size.alias("total_mappings"), "unmapped_count", coverage.alias("coverage_percentage"),
+        percentage(F.col("_found"), F.col("_all")).alias("resolved_percentage"),
+        first_keys.alias("sample_keys"))
 
 
 def mapping_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,12 +317,12 @@ def processing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"), F.count_if(kept).alias("filtered_rows"),
         F.count_if(status == "On order").alias("on_order"), F.count_if(status == "Received").alias("received"),
         F.count_distinct(F.when(usable, F.col("requester"))).alias("requesters"))
-    s = stats.select("total_mappings", "unmapped_count", "coverage_percentage")
+    # One scalar subquery carries all mapping figures, so the resolution runs once.
+    m = stats.select(F.struct("total_mappings", "unmapped_count", "coverage_percentage")).scalar()
     return line_stats.select(
         "total_rows", "filtered_rows", "on_order", "received", "requesters",
-        s.select("total_mappings").scalar().alias("total_mappings"),
-        s.select("unmapped_count").scalar().alias("unmapped_count"),
-        s.select("coverage_percentage").scalar().alias("coverage_percentage"))
+        m["total_mappings"].alias("total_mappings"), m["unmapped_count"].alias("unmapped_count"),
+        m["coverage_percentage"].alias("coverage_percentage"))
 
 
 PROCESSING_SUMMARY_SQL = f"""
