@@ -61,6 +61,20 @@ WHERE row_idx >= 1 AND kind <> 'blank' AND value IS NOT NULL AND value NOT IN ({
 """
 
 
+def unreadable_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheets that could not be decoded, with their error; scans skip them."""
+    sheets = Tables(spark, base_dir).workbook_sheets
+    return (sheets.filter(F.col("read_error").isNotNull())
+            .dropDuplicates(["workbook", "sheet_idx"])
+            .select("workbook", "sheet_idx", "sheet_name", "read_error"))
+
+
+UNREADABLE_SHEETS_SQL = """
+SELECT workbook, sheet_idx, any_value(sheet_name) AS sheet_name, any_value(read_error) AS read_error
+FROM workbook_sheets WHERE read_error IS NOT NULL GROUP BY workbook, sheet_idx
+"""
+
+
 def workbook_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """A verdict for every requested (run_id, path) before a run."""
     t = Tables(spark, base_dir)

@@ -10,6 +10,7 @@ from .compare import assert_same
 
 CASES = [
     (wb.workbook_scan, wb.WORKBOOK_SCAN_SQL),
+    (wb.unreadable_sheets, wb.UNREADABLE_SHEETS_SQL),
     (wb.workbook_validate, wb.WORKBOOK_VALIDATE_SQL),
     (wb.sheet_profile, wb.SHEET_PROFILE_SQL),
     (wb.sheet_critical_columns, wb.SHEET_CRITICAL_COLUMNS_SQL),
