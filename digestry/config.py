@@ -7,7 +7,7 @@ them exactly is what makes sheets score, rows filter and digests look right.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 # Status values that make a line part of a digest (exact, case-sensitive).
@@ -78,6 +78,9 @@ NULL_MARKERS: tuple[str, ...] = (
     "", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>",
 )
 
+# Columns the diagnostic checker samples from suitable sheets.
+CHECKER_SAMPLE_HEADERS: tuple[str, ...] = ("ERF Sched Line Status", "Entered by", "ERF Nr", "Material")
+
 # Row background colours of the digest table.
 ON_ORDER_COLOUR = "#FFF3CD"
 RECEIVED_COLOUR = "#D4EDDA"
@@ -143,13 +146,3 @@ class DigestText:
         "or contact your expeditor."
     )
 
-
-@dataclass(frozen=True)
-class RunOptions:
-    """Parameters shared by digest runs."""
-
-    run_id: str = "adhoc"
-    mode: str = "preview"
-    run_ts: datetime = DEFAULT_RUN_TS
-    targets: tuple[str, ...] = TARGET_STATUSES
-    text: DigestText = field(default_factory=DigestText)

@@ -253,6 +253,22 @@ def sample_rows(frames: DataFrame, cells: DataFrame, n: int = 5) -> DataFrame:
                     F.col("v").alias("value")))
 
 
+def checker_samples(frames: DataFrame, cells: DataFrame, n: int = 3, min_score: int = 5) -> DataFrame:
+    """First n data rows of the status, requester, request id and material
+    columns of every suitable sheet whose checker score is above ``min_score``."""
+    from ..config import CHECKER_SAMPLE_HEADERS
+
+    ok = F.array_contains("headers", STATUS_HEADER) & F.array_contains("headers", REQUESTER_HEADER)
+    suitable = (frames.filter((F.col("n_rows") > 0) & ~loose_pivot_flag() & ok & (checker_score() > min_score)))
+    cols = header_columns(suitable, CHECKER_SAMPLE_HEADERS)
+    grid = (suitable.select(*SHEET, F.explode(F.sequence(F.lit(1), F.least(F.col("n_rows"), F.lit(n))))
+                            .alias("row_idx"))
+            .join(cols, SHEET))
+    near_top = data_cells(cells).filter(F.col("row_idx") <= n)
+    return (grid.join(near_top, SHEET + ["row_idx", "col_idx"], "left")
+            .select(*SHEET, F.col("row_idx").cast("long"), "header", F.col("v").alias("value")))
+
+
 def header_columns(frames: DataFrame, names: Sequence[str]) -> DataFrame:
     """(workbook, sheet_idx, header, col_idx) for headers exactly in ``names``."""
     return (frames.select(*SHEET, F.posexplode("headers").alias("col_idx", "header"))

@@ -173,6 +173,24 @@ def changed_requesters_digest(spark: SparkSession, base_dir: str, since: datetim
         "requester", "to_address", "email_found", "item_count", "on_order", "received", "new_items", "subject")
 
 
+def display_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every digest item's display columns under their labels, nulls as 'N/A'."""
+    from ..operators.render import display_projection as project
+
+    return project(item_ops.digest_items(Tables(spark, base_dir).request_lines))
+
+
+def _display_projection_sql() -> str:
+    from ..config import DISPLAY_COLUMNS
+    from .sql import ITEMS
+
+    cols = ", ".join(f"coalesce({c}, 'N/A') AS \"{label}\"" for c, label, _ in DISPLAY_COLUMNS)
+    return f"SELECT requester, workbook, row_idx, {cols} FROM ({ITEMS})"
+
+
+DISPLAY_PROJECTION_SQL = _display_projection_sql()
+
+
 def render_item_table_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each requester's items as one HTML table with colours and a legend."""
     items = item_ops.digest_items(Tables(spark, base_dir).request_lines)

@@ -326,6 +326,13 @@ FROM c LEFT JOIN d USING (workbook, sheet_idx, row_idx, col_idx)
 """
 
 
+def checker_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First three rows of status, requester, request id and material of every
+    suitable sheet scoring above five on the checker's 17 headers."""
+    t = Tables(spark, base_dir)
+    return ops.checker_samples(frames_of(t), t.sheet_cells)
+
+
 def sample_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """First five distinct values of each critical column, by first appearance."""
     t = Tables(spark, base_dir)
@@ -467,6 +474,19 @@ def diagnose(frames: DataFrame) -> DataFrame:
                     rank.cast("int").alias("rank"), "n_rows", "suitable")
 
 
+CHECKER_SAMPLES_SQL = f"""
+WITH l AS ({_LOOSE_SQL}),
+s AS (SELECT * FROM l WHERE n_rows > 0 AND NOT is_pivot AND list_contains(headers, 'ERF Sched Line Status')
+        AND list_contains(headers, 'Entered by') AND {_checker_score('headers')} > 5),
+h AS (SELECT workbook, sheet_idx, n_rows, unnest(headers) AS header, generate_subscripts(headers, 1) - 1 AS col_idx
+      FROM s),
+g AS (SELECT workbook, sheet_idx, header, col_idx, unnest(range(1, least(n_rows, 3) + 1)) AS row_idx
+      FROM h WHERE header IN ('ERF Sched Line Status', 'Entered by', 'ERF Nr', 'Material'))
+SELECT g.workbook, g.sheet_idx, CAST(g.row_idx AS BIGINT) AS row_idx, g.header, d.v AS value
+FROM g LEFT JOIN ({_DATA_CELLS}) d USING (workbook, sheet_idx, row_idx, col_idx)
+"""
+
+
 WORKBOOK_DIAGNOSIS_SQL = f"""
 WITH l AS ({_LOOSE_SQL}), f AS ({FRAMES_SQL}),
 x AS (SELECT f.workbook, f.sheet_idx, f.sheet_name, f.n_rows,
@@ -521,3 +541,84 @@ def workbook_digest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and requester: item counts of the run's workbooks (the digest totals)."""
     msgs = workbook_digest_run(spark, base_dir)
     return msgs.select("run_id", "requester", "item_count", "on_order", "received")
+
+
+# ---------------------------------------------------------------- jobs with outputs
+
+
+def run_load_items(spark: SparkSession, sheets: DataFrame, cells: DataFrame, lines_dir: str,
+                   load_ts: datetime | None = None) -> dict:
+    """Land each workbook's chosen sheet into the lines table at ``lines_dir``.
+
+    Rows get ``loaded_at``; the table is partitioned by workbook and written
+    with dynamic partition overwrite, so re-landing a workbook replaces its
+    earlier rows and leaves the others alone. Missing optional headers are
+    returned as warnings, never as failures.
+    """
+    from ..config import CRITICAL_HEADERS, PRODUCTION_HEADERS
+
+    load_ts = load_ts or datetime.now().replace(microsecond=0)
+    frames = ops.sheet_frames(sheets, cells)
+    chosen = frames.join(ops.best_sheets(frames).filter(F.col("sheet_idx").isNotNull())
+                         .select("workbook", "sheet_idx"), ["workbook", "sheet_idx"], "left_semi")
+    optional = [h for h in PRODUCTION_HEADERS if h not in CRITICAL_HEADERS]
+    warnings = (ops.schema_check(chosen)
+                .select("workbook", F.filter("missing", lambda h: h.isin(optional)).alias("missing_optional"))
+                .filter(F.size("missing_optional") > 0).collect())
+    landed = land_items(sheets, cells).withColumn("loaded_at", F.lit(load_ts).cast("timestamp_ntz"))
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("workbook").parquet(lines_dir))
+    return {"warnings": {r.workbook: list(r.missing_optional) for r in warnings}}
+
+
+def run_workbook_diagnosis(spark: SparkSession, base_dir: str, out_dir: str, run_ts: datetime | None = None) -> dict:
+    """Write the diagnosis report and its side reports: unreadable sheets with
+    their errors, sheet profiles, similar-column hints and samples."""
+    from ..sinks.outbox import write_report
+
+    run_ts = run_ts or datetime.now().replace(microsecond=0)
+    t = Tables(spark, base_dir)
+    frames = reliable_checkpoint(ops.sheet_frames(t.workbook_sheets, t.sheet_cells))
+    reports = {
+        "workbook_diagnosis": diagnose(frames),
+        "unreadable_sheets": unreadable_sheets(spark, base_dir),
+        "sheet_profiles": ops.sheet_profile(frames),
+        "similar_columns": ops.similar_columns(frames),
+        "sample_rows": ops.sample_rows(frames, t.sheet_cells),
+        "checker_samples": ops.checker_samples(frames, t.sheet_cells),
+    }
+    return {name: write_report(df, out_dir, name, run_ts) for name, df in reports.items()}
+
+
+def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, mode: str = "preview",
+                        run_ts: datetime | None = None) -> dict:
+    """Digest run straight from the workbooks of a run's manifest.
+
+    Records a verdict for every manifest path, reports unreadable sheets,
+    writes the outbox partition (run_id, mode) with the messages that have an
+    address (a rerun replaces it) and the unmapped-user report.
+    """
+    from ..operators.mapping import unmapped_report
+    from ..sinks.outbox import write_outbox, write_report
+    from .resolution import resolve_items, unmapped
+
+    run_ts = run_ts or datetime.now().replace(microsecond=0)
+    t = Tables(spark, base_dir)
+    manifest = t.run_manifest.filter(F.col("run_id") == run_id)
+    verdicts = reliable_checkpoint(validate_manifest(manifest, t.file_listing, t.workbook_sheets))
+    write_report(verdicts, out_dir, "workbook_verdicts", run_ts, run_id)
+    books = verdicts.filter(F.col("verdict") == "ok").select(F.col("path").alias("workbook"))
+    broken = unreadable_sheets(spark, base_dir).join(books, "workbook", "left_semi")
+    write_report(broken, out_dir, "unreadable_sheets", run_ts, run_id)
+    landed = land_items(t.workbook_sheets.join(books, "workbook", "left_semi"),
+                        t.sheet_cells.join(books, "workbook", "left_semi"))
+    items = reliable_checkpoint(item_ops.digest_items(landed))
+    mapping = build_mapping(t.user_map)
+    resolved = reliable_checkpoint(resolve_items(items, mapping, t.directory_entries))
+    msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
+    write_outbox(msgs.filter("email_found").select(
+        F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), "requester", "to_address",
+        F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
+        F.lit(None).cast("string").alias("sender_name"), "subject", "body"), out_dir)
+    report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
+    return {"run_id": run_id, "mode": mode, "unmapped_report": report}

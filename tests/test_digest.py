@@ -25,6 +25,12 @@ def test_message_fields_match_sql(spark, request, which):
     assert spark_rows(msgs.select(*FIELDS))[1] == expected
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_display_projection_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(digest.display_projection(spark, base), base, digest.DISPLAY_PROJECTION_SQL)
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_changed_requesters_without_earlier_run(spark, request, which):
     base = request.getfixturevalue(which)

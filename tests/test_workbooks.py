@@ -24,6 +24,7 @@ CASES = [
     (wb.similar_columns, wb.SIMILAR_COLUMNS_SQL),
     (wb.sample_rows, wb.SAMPLE_ROWS_SQL),
     (wb.sample_values, wb.SAMPLE_VALUES_SQL),
+    (wb.checker_samples, wb.CHECKER_SAMPLES_SQL),
     (wb.detect_email_column, wb.DETECT_EMAIL_COLUMN_SQL),
     (wb.mapping_scan, wb.MAPPING_SCAN_SQL),
     (wb.load_items, wb.LOAD_ITEMS_SQL),
