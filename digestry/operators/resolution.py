@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_address, normalize_key, strip_ws
+from ..session import reliable_checkpoint
 
 PASSTHROUGH = "passthrough"
 EXACT = "exact"
@@ -103,7 +104,12 @@ def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame)
     Returns (name, method, email, matched_key): one branch per tier, unioned,
     each tier fed only by the names the earlier tiers missed.
     """
-    names = names.select("name").distinct()
+    # Every tier reads the distinct names and the mapping. Checkpointing both
+    # (small tables) keeps the tiers from each re-scanning the lines they came
+    # from: filters pushed into each branch would make those scans differ, so
+    # Spark could not reuse one for the others.
+    names = reliable_checkpoint(names.select("name").distinct())
+    mapping = reliable_checkpoint(mapping.select("user_key", "email", "pos"))
     blank = strip_ws("name") == ""
     none = F.lit(None).cast("string")
     unresolved_blank = names.filter(blank).select("name", F.lit(UNRESOLVED).alias("method"),
