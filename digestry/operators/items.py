@@ -93,9 +93,7 @@ def distinct_users(lines: DataFrame) -> DataFrame:
 
 def group_by_requester(items: DataFrame) -> DataFrame:
     """Per raw requester: item count, request ids in source order and name rank."""
-    ids = ordered_collect(items, F.col("request_id"), out="request_ids")
-    counts = items.groupBy("requester").agg(F.count(F.lit(1)).alias("item_count"))
-    grouped = counts.join(ids, "requester")
+    grouped = ordered_collect(items, F.col("request_id"), out="request_ids", count="item_count")
     return global_rank(grouped, "requester").select("requester", "item_count", "request_ids", "rank")
 
 
@@ -121,9 +119,11 @@ def latest_line_state(lines: DataFrame) -> DataFrame:
     keyed = lines.filter(F.col("request_id").isNotNull() & F.col("item_no").isNotNull())
     order = F.struct("changed_at", "loaded_at", "workbook", "row_idx")
     latest = F.struct("status", "requester", "qty", "due_date", "changed_at", "workbook")
-    return (keyed.groupBy("request_id", "item_no")
-            .agg(F.max_by(latest, order).alias("_s"),
-                 F.count_distinct("workbook", "row_idx").alias("versions"))
+    # Copies share a sheet position: collapse them first, then count positions.
+    positions = (keyed.groupBy("request_id", "item_no", "workbook", "row_idx")
+                 .agg(F.max_by(latest, order).alias("_s"), F.max(order).alias("_o")))
+    return (positions.groupBy("request_id", "item_no")
+            .agg(F.max_by("_s", "_o").alias("_s"), F.count(F.lit(1)).alias("versions"))
             .select("request_id", "item_no", "_s.status", "_s.requester", "_s.qty", "_s.due_date",
                     "_s.changed_at", "_s.workbook", "versions"))
 
