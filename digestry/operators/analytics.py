@@ -36,14 +36,21 @@ def monthly_due_counts(items: DataFrame) -> DataFrame:
 
 def status_timeline(items: DataFrame) -> DataFrame:
     """Month x status grid of item counts per requester, zero-filled over the
-    requester's own observed months and statuses."""
+    requester's own observed months and statuses.
+
+    One aggregation per requester gathers its (month, status) counts, months
+    and statuses (bounded by the calendar span and the status list); the grid
+    is expanded from those arrays, so the items are read once.
+    """
     dated = with_due_month(items).filter(F.col("month").isNotNull())
     counts = dated.groupBy("requester", "month", "status").agg(F.count(F.lit(1)).alias("n"))
-    months = counts.select("requester", "month").distinct()
-    statuses = counts.select("requester", "status").distinct()
-    grid = months.join(statuses, "requester")
-    return (grid.join(counts, ["requester", "month", "status"], "left")
-            .select("requester", "month", "status", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    per = counts.groupBy("requester").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct("month", "status"), "n"))).alias("_cells"),
+        F.collect_set("month").alias("_months"), F.collect_set("status").alias("_statuses"))
+    grid = (per.select("requester", "_cells", F.explode("_months").alias("month"), "_statuses")
+            .select("requester", "_cells", "month", F.explode("_statuses").alias("status")))
+    cell = F.col("_cells")[F.struct(F.col("month").alias("month"), F.col("status").alias("status"))]
+    return grid.select("requester", "month", "status", F.coalesce(cell, F.lit(0)).cast("long").alias("n"))
 
 
 def with_quantity(items: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def distinct_users(lines: DataFrame) -> DataFrame:
 def group_by_requester(items: DataFrame) -> DataFrame:
     """Per raw requester: item count, request ids in source order and name rank."""
     grouped = ordered_collect(items, F.col("request_id"), out="request_ids", count="item_count")
-    return global_rank(grouped, "requester").select("requester", "item_count", "request_ids", "rank")
+    ranks = global_rank(items.select("requester").distinct(), "requester")
+    return grouped.join(ranks, "requester").select("requester", "item_count", "request_ids", "rank")
 
 
 def with_item_positions(items: DataFrame) -> DataFrame:

@@ -381,7 +381,7 @@ def scan_mapping_sheets(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     """(workbook, row_idx, username, email) from each workbook's first sheet:
     column 0 is the id, the address column is detected; unusable files give nothing."""
     first_cells = cells.filter(F.col("sheet_idx") == 0)
-    frames = ops.sheet_frames(sheets.filter(F.col("sheet_idx") == 0), first_cells)
+    frames = reliable_checkpoint(ops.sheet_frames(sheets.filter(F.col("sheet_idx") == 0), first_cells))
     found = ops.detect_email_column(frames, first_cells).filter(F.col("email_col").isNotNull())
     rows = ops.sheet_rows(frames.join(found.select("workbook"), "workbook", "left_semi"))
     picked = (ops.data_cells(first_cells).join(found.select("workbook", "email_col"), "workbook")
@@ -414,7 +414,8 @@ def load_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def land_items(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     """(workbook, sheet_name, row_idx, <18 item fields>) for every data row of each best sheet."""
-    frames = ops.sheet_frames(sheets, cells)
+    # One row per sheet, reused below: materialise it so the cells are scanned once for it.
+    frames = reliable_checkpoint(ops.sheet_frames(sheets, cells))
     best = ops.best_sheets(frames).filter(F.col("sheet_idx").isNotNull())
     chosen = frames.join(best.select("workbook", "sheet_idx"), ["workbook", "sheet_idx"], "left_semi")
     rows = ops.sheet_items(chosen, cells.join(best.select("workbook", "sheet_idx"),
