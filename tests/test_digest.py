@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from digestry.config import LIVE_CONFIRMATION
 from digestry.operators.render import body_to_html, render_item_table
 from digestry.plans import digest, resolution
+from digestry.plans.sql import ITEMS
+from digestry.sources.tables import read_table
 
 from .compare import assert_same, duck_rows, spark_rows
 
@@ -42,7 +44,7 @@ def test_changed_requesters_since_cutoff(spark, small_dir):
     got = {r.requester: r for r in digest.changed_requesters_digest(spark, small_dir, since=cut).collect()}
     _, rows = duck_rows(small_dir, f"""
         SELECT requester, count(*) AS n, count(*) FILTER (WHERE loaded_at > TIMESTAMP '2025-06-01') AS new
-        FROM ({__import__('digestry.plans.sql', fromlist=['ITEMS']).ITEMS}) GROUP BY requester""")
+        FROM ({ITEMS}) GROUP BY requester""")
     expected = {r[0]: r for r in rows if r[2] > 0}
     assert set(got) == set(expected)
     for name, (_, n, new) in expected.items():
@@ -116,9 +118,7 @@ def test_live_records_use_cc_and_attachment_rules(spark, small_dir):
     assert set(live) == sendable
     cc = {r.opt_id: r for r in resolution.resolve_cc(spark, small_dir).collect()}
     att = {r.opt_id: r for r in resolution.resolve_attachments(spark, small_dir).collect()}
-    opts = digest.latest_options(
-        __import__("digestry.sources.tables", fromlist=["read_table"]).read_table(
-            spark, small_dir, "message_options")).collect()
+    opts = digest.latest_options(read_table(spark, small_dir, "message_options")).collect()
     for o in opts:
         if o.requester in live:
             assert live[o.requester].cc == cc[o.opt_id].cc

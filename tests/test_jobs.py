@@ -55,3 +55,55 @@ def test_line_state_merge_is_idempotent(spark, odd_dir):
     lines.merge_line_state(spark, all_lines, state, "3")
     got = lines.read_line_state(spark, state)
     assert spark_rows(got) == spark_rows(lines.latest_line_state(spark, odd_dir))
+
+
+def test_bootstrap_job_writes_both_mappings(spark, small_dir):
+    from digestry.plans import digest, mapping
+
+    out = tempfile.mkdtemp(prefix="bootstrap-")
+    ts = datetime(2026, 2, 3, 4, 5, 6)
+    stats = digest.run_mapping_bootstrap(spark, small_dir, out, ts)
+    detailed = spark.read.parquet(f"{out}/reports/email_mapping_detailed_20260203_040506")
+    assert detailed.count() == mapping.mapping_bootstrap(spark, small_dir).count()
+    first = detailed.limit(1).first()
+    assert stats["total"] == detailed.count() and stats["resolved"] + stats["failed"] == stats["total"]
+    if stats["resolved"]:
+        assert first.Status == "RESOLVED"
+        simple = spark.read.parquet(f"{out}/reports/email_mapping_simple_20260203_040506")
+        assert simple.columns == ["Eng", "Email"] and simple.count() == stats["resolved"]
+
+
+def test_unmapped_outputs_and_upsert_round_trip(spark, small_dir):
+    from digestry.plans import digest, resolution
+
+    out = tempfile.mkdtemp(prefix="unmapped-")
+    ts = datetime(2026, 2, 3, 4, 5, 6)
+    paths = digest.write_unmapped_outputs(spark, small_dir, out, "preview", ts)
+    unmapped = resolution.unmapped_users(spark, small_dir)
+    if unmapped.count() == 0:
+        assert paths["report"] is None and paths["template"] is None
+        return
+    template = spark.read.parquet(paths["template"])
+    # Fill in made-up addresses for every unmapped user, then merge them.
+    filled = template.select(F.monotonically_increasing_id().alias("row_no"), F.col("Username").alias("username"),
+                             F.concat(F.lit("filled."), F.col("Username"), F.lit("@example.com")).alias("email"))
+    res = digest.run_mapping_upsert(spark, small_dir, out, filled, ts)
+    merged = spark.read.parquet(res["mapping"])
+    from digestry.operators import resolution as res_ops
+    names = unmapped.select(F.col("username").alias("name"))
+    after = res_ops.resolve_cascade(names, merged, read_table(spark, small_dir, "directory_entries"))
+    assert after.filter("method IN ('exact', 'partial', 'passthrough')").count() == names.filter(
+        F.col("name").rlike(r"\S")).count()
+
+
+def test_demo_job_and_refresh(spark, small_dir):
+    from digestry.plans import digest
+
+    out = tempfile.mkdtemp(prefix="demo-")
+    digest.run_demo(spark, small_dir, out, "D1", ["t1@example.com"], datetime(2026, 1, 1))
+    box = spark.read.parquet(out + "/outbox")
+    assert box.filter("mode = 'demo'").count() == 5
+    first = digest.run_changed_refresh(spark, small_dir, out, "F1", datetime(2026, 1, 1))
+    second = digest.run_changed_refresh(spark, small_dir, out, "F2", datetime(2026, 1, 2))
+    assert first["since"] is None and second["since"] is not None
+    assert spark.read.parquet(out + "/outbox").filter("run_id = 'F2'").count() == 0
