@@ -109,7 +109,7 @@ def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame)
     # from: filters pushed into each branch would make those scans differ, so
     # Spark could not reuse one for the others.
     names = reliable_checkpoint(names.select("name").distinct())
-    mapping = reliable_checkpoint(mapping.select("user_key", "email", "pos"))
+    mapping = reliable_checkpoint(mapping).select("user_key", "email", "pos")
     blank = strip_ws("name") == ""
     none = F.lit(None).cast("string")
     unresolved_blank = names.filter(blank).select("name", F.lit(UNRESOLVED).alias("method"),

@@ -55,7 +55,8 @@ def _run_inputs(spark: SparkSession, base_dir: str, targets: Sequence[str] = TAR
     t = Tables(spark, base_dir)
     lines = t.request_lines
     item_ops.require_columns(lines, "status", "requester")
-    return t, item_ops.digest_items(lines, targets), build_mapping(t.user_map)
+    # The mapping feeds every resolution of the run (requesters, CC lists): build it once.
+    return t, item_ops.digest_items(lines, targets), reliable_checkpoint(build_mapping(t.user_map))
 
 
 def request_digest_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc", mode: str = "preview",

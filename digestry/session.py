@@ -32,8 +32,12 @@ def reliable_checkpoint(df):
     Used where several outputs of one job reuse an expensive intermediate:
     a lost executor then re-reads the checkpoint instead of recomputing it.
     """
+    if getattr(df, "_is_checkpoint", False):
+        return df
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    saved._is_checkpoint = True
+    return saved
 
 
 def local_session(app: str = "digestry", cores: str = "*") -> SparkSession:

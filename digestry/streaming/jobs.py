@@ -39,8 +39,13 @@ def table_glob(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parque[t]"
 
 
+# Layout version of the stream state; a change to an aggregation bumps it so
+# a new layout never resumes from an incompatible checkpoint.
+STATE_VERSION = 1
+
+
 def _state_dir(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    tag = hashlib.sha1(f"{source}|v{STATE_VERSION}".encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{job}/{tag}"
 
 

@@ -153,3 +153,20 @@ def test_body_to_html_copies_table_and_closes_blocks(spark):
     assert "<table><tr><td>a</td></tr>\n</table>" in html
     assert "<h2>Hello X,</h2>" in html and "<p class=\"legend\">L</p>" in html
     assert html.count("<div") == html.count("</div>")
+
+
+def test_hot_requester_spread_over_blocks(spark):
+    from digestry.operators.render import digest_parts
+
+    # A made-up hot requester owning most rows, across workbooks and many small blocks.
+    rows = [("wb%d" % (i % 3), (i * 7) % 97, "HOT" if i % 5 else "cold", "On order" if i % 2 else "Received",
+             f"r{i}") for i in range(120)]
+    items = spark.createDataFrame(rows, "workbook string, row_idx bigint, requester string, status string, "
+                                        "request_id string")
+    got = {r.requester: r for r in digest_parts(items, block_rows=4).collect()}
+    for who in ("HOT", "cold"):
+        mine = sorted((w, r, rid, st) for w, r, who2, st, rid in rows if who2 == who)
+        html = got[who].table_html
+        assert re.findall(r">(r\d+)<", html) == [rid for _, _, rid, _ in mine]
+        assert got[who].total == len(mine)
+        assert got[who].on_order == sum(1 for *_, st in mine if st == "On order")
