@@ -548,28 +548,33 @@ def workbook_digest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_load_items(spark: SparkSession, sheets: DataFrame, cells: DataFrame, lines_dir: str,
-                   load_ts: datetime | None = None) -> dict:
+                   load_ts: datetime | None = None, report_dir: str | None = None) -> dict:
     """Land each workbook's chosen sheet into the lines table at ``lines_dir``.
 
     Rows get ``loaded_at``; the table is partitioned by workbook and written
     with dynamic partition overwrite, so re-landing a workbook replaces its
-    earlier rows and leaves the others alone. Missing optional headers are
-    returned as warnings, never as failures.
+    earlier rows and leaves the others alone. Workbooks whose chosen sheet
+    lacks optional headers are written as a warning report (under
+    ``report_dir``, default next to the lines), never as failures.
     """
     from ..config import CRITICAL_HEADERS, PRODUCTION_HEADERS
+    from ..sinks.outbox import write_report
 
     load_ts = load_ts or datetime.now().replace(microsecond=0)
-    frames = ops.sheet_frames(sheets, cells)
+    frames = reliable_checkpoint(ops.sheet_frames(sheets, cells))
     chosen = frames.join(ops.best_sheets(frames).filter(F.col("sheet_idx").isNotNull())
                          .select("workbook", "sheet_idx"), ["workbook", "sheet_idx"], "left_semi")
     optional = [h for h in PRODUCTION_HEADERS if h not in CRITICAL_HEADERS]
     warnings = (ops.schema_check(chosen)
-                .select("workbook", F.filter("missing", lambda h: h.isin(optional)).alias("missing_optional"))
-                .filter(F.size("missing_optional") > 0).collect())
+                .select("workbook", "sheet_idx",
+                        F.filter("missing", lambda h: h.isin(optional)).alias("missing_optional"))
+                .filter(F.size("missing_optional") > 0))
+    report = write_report(warnings, report_dir or f"{lines_dir.rstrip('/')}_reports", "missing_optional_headers",
+                          load_ts)
     landed = land_items(sheets, cells).withColumn("loaded_at", F.lit(load_ts).cast("timestamp_ntz"))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("workbook").parquet(lines_dir))
-    return {"warnings": {r.workbook: list(r.missing_optional) for r in warnings}}
+    return {"lines": lines_dir, "warnings": report}
 
 
 def run_workbook_diagnosis(spark: SparkSession, base_dir: str, out_dir: str, run_ts: datetime | None = None) -> dict:

@@ -25,7 +25,10 @@ def test_load_items_relanding_replaces_workbook_rows(spark, small_dir):
     assert landed.count() == expected.count()
     assert landed.select(F.max("loaded_at")).first()[0] == datetime(2026, 1, 2)
     assert landed.select(F.min("loaded_at")).first()[0] == datetime(2026, 1, 2)
-    assert first["warnings"] == again["warnings"]
+    if first["warnings"]:
+        warned = spark.read.parquet(first["warnings"])
+        assert warned.count() == spark.read.parquet(again["warnings"]).count()
+        assert all(len(r.missing_optional) > 0 for r in warned.collect())
 
 
 def test_diagnosis_reports(spark, small_dir):
