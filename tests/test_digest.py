@@ -61,6 +61,7 @@ def test_bodies_list_every_item_in_order(spark, small_dir):
         assert f"Items On Order: {m.on_order}" in body and f"Total Items: {m.item_count}" in body
         assert body.rstrip().endswith("</html>")
         assert body.count("<div") == body.count("</div>")
+        assert "table.items td{" in body
 
 
 def test_item_table_rows_follow_source_order(spark):
