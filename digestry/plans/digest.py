@@ -24,7 +24,9 @@ from ..functions.text import html_escape, truncate_preview
 from ..operators import items as item_ops
 from ..operators import resolution as res
 from ..operators.mapping import build_mapping, unmapped_report
-from ..operators.render import body_to_html, digest_parts, render_digest, render_item_table
+from ..operators.render import (
+    body_to_html, digest_page, digest_parts, digest_subject, render_digest, render_item_table,
+)
 from ..session import reliable_checkpoint
 from ..sinks.outbox import write_outbox, write_report, write_table
 from ..sources.tables import Tables
@@ -41,14 +43,16 @@ def build_messages(items: DataFrame, mapping: DataFrame, directory: DataFrame,
     """One message per raw requester of ``items`` (per ``group``, which ends with
     requester): address, counts, subject, HTML body."""
     group = list(group)
-    digests = render_digest(digest_parts(items, targets, group), run_ts, text)
+    parts = digest_parts(items, targets, group)
+    digests = parts.select(*group, "on_order", "received", "total",
+                           digest_subject(F.col("total")).alias("subject"),
+                           digest_page(run_ts, text).alias("body"))
     if resolved is None:
         resolved = res.resolve_cascade(item_names(items), mapping, directory)
     addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
     return digests.join(addresses, "requester", "left").select(
         *group, "to_address", F.col("to_address").isNotNull().alias("email_found"),
-        F.col("total").alias("item_count"), "on_order", "received", "subject",
-        body_to_html(F.col("body"), text).alias("body"))
+        F.col("total").alias("item_count"), "on_order", "received", "subject", "body")
 
 
 def _run_inputs(spark: SparkSession, base_dir: str, targets: Sequence[str] = TARGET_STATUSES):

@@ -171,3 +171,19 @@ def test_hot_requester_spread_over_blocks(spark):
         assert re.findall(r">(r\d+)<", html) == [rid for _, _, rid, _ in mine]
         assert got[who].total == len(mine)
         assert got[who].on_order == sum(1 for *_, st in mine if st == "On order")
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_page_from_parts_equals_converted_body(spark, request, which):
+    from digestry.operators import items as item_ops
+    from digestry.operators.render import digest_parts, render_digest
+
+    base = request.getfixturevalue(which)
+    ts = datetime(2026, 3, 4, 5, 6, 7)
+    items = item_ops.digest_items(read_table(spark, base, "request_lines"))
+    plain = render_digest(digest_parts(items), ts).select("requester", body_to_html(F.col("body")).alias("page"))
+    direct = {r.requester: r.body for r in digest.request_digest_run(spark, base, run_ts=ts).collect()}
+    converted = {r.requester: r.page for r in plain.collect()}
+    assert direct.keys() == converted.keys()
+    for name, page in converted.items():
+        assert direct[name] == page
