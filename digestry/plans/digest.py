@@ -171,7 +171,8 @@ def changed_requesters_digest(spark: SparkSession, base_dir: str, since: datetim
     changed requesters are found first, then their items are semi-joined.
     """
     t, items, mapping = _run_inputs(spark, base_dir)
-    changed = changed_requesters(items, since)
+    # One row per changed requester, used twice below: materialise it once.
+    changed = reliable_checkpoint(changed_requesters(items, since))
     their_items = items.join(changed.select("requester"), "requester", "left_semi")
     msgs = build_messages(their_items, mapping, t.directory_entries, run_ts)
     return msgs.join(changed, "requester").select(
@@ -296,7 +297,7 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
     t, items, mapping = _run_inputs(spark, base_dir)
-    changed = changed_requesters(items, since)
+    changed = reliable_checkpoint(changed_requesters(items, since))
     their_items = items.join(changed.select("requester"), "requester", "left_semi")
     msgs = build_messages(their_items, mapping, t.directory_entries, run_ts)
     outbox = msgs.filter("email_found").select(
