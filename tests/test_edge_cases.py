@@ -227,3 +227,33 @@ def test_upsert_is_idempotent(spark):
     assert got == {"A": ("a@example.com", 5), "B": ("b2@example.com", 9), "C": ("c2@example.com", 10)}
     twice = {r.user_key: (r.email, r.pos) for r in mapping.upsert_mappings(once, ov).collect()}
     assert twice == got
+
+
+def test_workbook_verdicts(spark):
+    from digestry.plans.workbooks import validate_manifest
+
+    manifest = spark.createDataFrame(
+        [("R", p) for p in ["a.xlsx", "gone.xlsx", "B.XLSX", "c.xls", "d.csv", "e.xlsx", "a.xlsx"]],
+        "run_id string, path string")
+    listing = spark.createDataFrame([(p, 1, None) for p in ["a.xlsx", "B.XLSX", "c.xls", "d.csv", "e.xlsx"]],
+                                    "path string, size_bytes bigint, modified_at timestamp_ntz")
+    sheets = spark.createDataFrame([("a.xlsx", 0, "S", None), ("B.XLSX", 0, "S", None),
+                                    ("e.xlsx", 0, "S", "BadZipFile: broken"), ("e.xlsx", 1, "T", None)],
+                                   "workbook string, sheet_idx int, sheet_name string, read_error string")
+    got = {r.path: r.verdict for r in validate_manifest(manifest, listing, sheets).collect()}
+    assert got == {"a.xlsx": "ok", "gone.xlsx": "missing", "B.XLSX": "ok", "c.xls": "unsupported",
+                   "d.csv": "bad_extension", "e.xlsx": "unreadable"}
+
+
+def test_mapping_sheet_without_addresses_gives_nothing(spark):
+    from digestry.plans.workbooks import scan_mapping_sheets
+
+    grid = [["Eng", "Name"], ["a", "x"], ["b", "y"]]
+    _, cdf = frame_of(spark, grid)
+    sheets = spark.createDataFrame([("wb", 0, "S", None)], "workbook string, sheet_idx int, sheet_name string, "
+                                                           "read_error string")
+    assert scan_mapping_sheets(sheets, cdf).count() == 0
+    grid = [["Eng", "Mail@"], ["a", "a@example.com"], [None, None], ["c", "nan"]]
+    _, cdf = frame_of(spark, grid)
+    rows = sorted((r.row_idx, r.username, r.email) for r in scan_mapping_sheets(sheets, cdf).collect())
+    assert rows == [(1, "a", "a@example.com"), (2, None, None), (3, "c", None)]
