@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from digestry.functions.fmt import fixed, round_exact
 from digestry.functions.parse import coerce_date, coerce_number
