@@ -20,7 +20,7 @@ STATUS_HEADER = "ERF Sched Line Status"
 REQUESTER_HEADER = "Entered by"
 CRITICAL_HEADERS: tuple[str, ...] = (STATUS_HEADER, REQUESTER_HEADER)
 
-# The 15 production headers, in contract order (scored after trimming).
+# The 15 production headers, in their required order (scored after trimming).
 PRODUCTION_HEADERS: tuple[str, ...] = (
     "Plnt", "Ship-To-Plant", "ERF Nr", "Item", "Entered by", "Material",
     "Material Description", "Unit", "ERF Itm Qty", "ERF Sched Line Status",

@@ -51,7 +51,7 @@ def _dedupe_headers(raw: Column) -> Column:
 def sheet_frames(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     """Every readable sheet with its shape, headers and top-of-sheet facts.
 
-    Contract columns: workbook, sheet_idx, sheet_name, n_rows, n_cols,
+    Sheet columns: workbook, sheet_idx, sheet_name, n_rows, n_cols,
     headers. Helper columns used by the pivot tests: row1_values (non-null
     cells of data row 1), top_values (non-null cells of data rows 1..5),
     top_marker (a loose pivot marker in those rows) and corner (lower-cased

@@ -219,7 +219,7 @@ FROM ({_LOOSE_SQL})
 
 
 def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Found, missing and extra headers against the 15-column contract."""
+    """Found, missing and extra headers against the 15 required columns."""
     return ops.schema_check(frames_of(Tables(spark, base_dir)))
 
 
