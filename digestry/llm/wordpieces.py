@@ -16,10 +16,10 @@ import numpy as np
 
 # White space as Unicode defines it: what Python's \s matches, without U+001C to U+001F.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# Bytes of text and ids a worker remembers before it starts afresh.
-MEMORY_BYTES = 48_000_000
+# Bytes that a worker's recent pieces may take; those it met before them may take as much again.
+MEMORY_BYTES = 90_000_000
 # What a remembered piece takes besides its text and ids.
-ENTRY_BYTES = 150
+ENTRY_BYTES = 180
 
 
 class WordEncoder:
@@ -32,10 +32,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.held = 0
 
-    def learn(self, pieces: set[str]) -> None:
-        fresh = [p for p in pieces if p not in self.known]
+    def learn(self, pieces: list[str]) -> None:
+        """Make ``known`` hold all ``pieces``, from memory where possible."""
+        fresh = set(pieces).difference(self.known)
+        met = {p for p in fresh if p in self.earlier}
+        for piece in met:
+            self.known[piece] = packed = self.earlier[piece]
+            self.held += ENTRY_BYTES + len(piece) + len(packed)
+        fresh = list(fresh - met)
         for at in range(0, len(fresh), 20_000):
             part = fresh[at:at + 20_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -46,10 +53,10 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text has none."""
         pieces = PIECES.findall(text or "")
-        self.learn(set(pieces))
+        self.learn(pieces)
         ids = b"".join([self.known[p] for p in pieces])
         if self.held > MEMORY_BYTES:
-            self.known, self.held = {}, 0
+            self.earlier, self.known, self.held = self.known, {}, 0
         return ids
 
 
