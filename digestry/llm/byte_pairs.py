@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from .wordpieces import PieceMemory
 
 # How texts are split before merging: contractions, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,9 +63,6 @@ DECODE = """
 LONG_WORD = 400
 WORDS_PER_QUERY = 20_000
 TOKENS_PER_QUERY = 500_000
-# Distinct words a worker remembers before it starts afresh.
-REMEMBERED = 400_000
-REMEMBERED_BYTES = 40_000_000
 
 
 class BytePairs:
@@ -76,8 +74,7 @@ class BytePairs:
         self.split = regex.compile(pattern).findall
         self.ranks = ranks
         self.letter = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.known: dict[str, np.ndarray] = {}
-        self.held = 0
+        self.memory = PieceMemory(self._encode_words)
         merges = [(ranks[b[:i]], ranks[b[i:]], rank) for b, rank in ranks.items()
                   for i in range(1, len(b)) if b[:i] in ranks and b[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -108,34 +105,21 @@ class BytePairs:
         count, before = len(octets), None
         while count != before:
             self.db.execute(CONTRACT_LONG)
-            before, count = count, self.db.sql("SELECT count(*) FROM parts").fetchone()[0]
-        return self.db.sql("SELECT id FROM parts ORDER BY pos").fetchnumpy()["id"]
-
-    def learn(self, words: set[str]) -> None:
-        fresh = [w for w in words if w not in self.known]
-        octets = [w.encode("utf-8", "replace") for w in fresh]
-        short = []
-        for word, b in zip(fresh, octets):
-            if b in self.ranks:
-                self.known[word] = np.array([self.ranks[b]], np.int32)
-            elif len(b) > LONG_WORD:
-                self.known[word] = self.merge_long(b)
-            else:
-                short.append((word, b))
-        for at in range(0, len(short), WORDS_PER_QUERY):
-            part = short[at:at + WORDS_PER_QUERY]
-            self.known.update(zip([w for w, _ in part], self.merge([b for _, b in part])))
-        self.held += sum(map(len, octets))
+            before, count = count, self.db.sql("SELECT count(*) FROM parts").fetchall()[0][0]
+        return self.db.sql("SELECT id FROM parts ORDER BY pos").to_arrow_table()["id"].to_numpy()
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), WORDS_PER_QUERY):
+            octets = [w.encode("utf-8", "replace") for w in words[at:at + WORDS_PER_QUERY]]
+            short = [b for b in octets if b not in self.ranks and len(b) <= LONG_WORD]
+            merged = dict(zip(short, self.merge(short))) if short else {}
+            for b in octets:
+                ids = [self.ranks[b]] if b in self.ranks else merged[b] if b in merged else self.merge_long(b)
+                yield np.asarray(ids, "<i4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; a null text has none."""
-        split = [self.split(t or "") for t in texts]
-        self.learn(set().union(*split))
-        none = np.zeros(0, np.int32)
-        ids = [np.concatenate([self.known[w] for w in words]) if words else none for words in split]
-        if len(self.known) > REMEMBERED or self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
-        return ids
+        return [np.frombuffer(ids, "<i4") for ids in self.memory.packed([self.split(t or "") for t in texts])]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that each sequence of ids stands for."""

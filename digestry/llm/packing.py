@@ -61,7 +61,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     encoded = stored(encode_partitions(docs, tokenizer_path, end_id), "packing-ids")
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the first pass.
+    # One row of two integers per partition of the first pass, so every task can hold them.
     bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
 
     first, last = F.col("at"), F.col("at") + F.col("doc_tokens") - 1
@@ -76,7 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
             (start == 0).alias("begins"), (end == F.col("doc_tokens")).alias("ends"))
 
     windows = F.sequence(F.floor(first / length), F.floor(last / length))
-    placed = encoded.join(bases, "part").withColumn("at", F.col("base") + F.col("before"))
+    placed = encoded.join(F.broadcast(bases), "part").withColumn("at", F.col("base") + F.col("before"))
     return (placed.select("doc_id", "doc_tokens", F.explode(F.transform(windows, piece)).alias("p"))
             .select("doc_id", "p.start", "p.length", "p.ids", "doc_tokens", "p.sequence_id", "p.offset",
                     "p.begins", "p.ends"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -22,8 +23,40 @@ MEMORY_BYTES = 90_000_000
 ENTRY_BYTES = 180
 
 
+class PieceMemory:
+    """Remembers the ids of distinct pieces of text, packed as little-endian 32-bit integers.
+
+    Pieces live in two generations: when the recent one is full it becomes the
+    earlier one, whose pieces are kept only if they are met again. So common words
+    stay, rare ones go, and the memory never exceeds its bound.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self.encode = encode
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.held = 0
+
+    def packed(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are given in pieces."""
+        fresh = set().union(*texts).difference(self.known)
+        met = [p for p in fresh if p in self.earlier]
+        self._keep(met, map(self.earlier.__getitem__, met))
+        fresh = list(fresh.difference(met))
+        self._keep(fresh, self.encode(fresh))
+        ids = [b"".join([self.known[p] for p in pieces]) for pieces in texts]
+        if self.held > MEMORY_BYTES:
+            self.earlier, self.known, self.held = self.known, {}, 0
+        return ids
+
+    def _keep(self, pieces: list[str], ids: Iterable[bytes]) -> None:
+        for piece, packed in zip(pieces, ids):
+            self.known[piece] = packed
+            self.held += ENTRY_BYTES + len(piece) + len(packed)
+
+
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering distinct pieces."""
+    """Encodes whole texts to packed ids with a tokenizer file."""
 
     def __init__(self, tokenizer_path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -31,33 +64,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-        self.held = 0
+        self.memory = PieceMemory(self._encode_pieces)
 
-    def learn(self, pieces: list[str]) -> None:
-        """Make ``known`` hold all ``pieces``, from memory where possible."""
-        fresh = set(pieces).difference(self.known)
-        met = {p for p in fresh if p in self.earlier}
-        for piece in met:
-            self.known[piece] = packed = self.earlier[piece]
-            self.held += ENTRY_BYTES + len(piece) + len(packed)
-        fresh = list(fresh - met)
-        for at in range(0, len(fresh), 20_000):
-            part = fresh[at:at + 20_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                packed = np.array(found.ids, "<u4").tobytes()
-                self.known[piece] = packed
-                self.held += ENTRY_BYTES + len(piece) + len(packed)
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(pieces), 20_000):
+            for found in self.tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text has none."""
-        pieces = PIECES.findall(text or "")
-        self.learn(pieces)
-        ids = b"".join([self.known[p] for p in pieces])
-        if self.held > MEMORY_BYTES:
-            self.earlier, self.known, self.held = self.known, {}, 0
-        return ids
+        return self.memory.packed([PIECES.findall(text or "")])[0]
 
 
 @functools.lru_cache(maxsize=2)
