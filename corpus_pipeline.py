@@ -8,27 +8,39 @@ before it kept and is written as Parquet before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from digestry.llm import queries, simhash
 from digestry.llm.storage import stored
 
+# Up to this many ids of dropped documents, eight bytes each, are sent to every task.
+# More of them are joined by shuffling, and the documents' texts with them.
+BROADCAST_IDS = 4_000_000
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among those ``dropped``."""
+    ids = dropped.select("doc_id")
+    small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     toxic = queries.toxicity_scores(spark, sf_dir, docs).filter("predicted = 1")
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti")
+    return without(docs, toxic)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
     poor = queries.quality_scores(spark, sf_dir, docs).filter("predicted = 0")
-    return docs.join(poor.select("doc_id"), "doc_id", "left_anti")
+    return without(docs, poor)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, radius=2)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    groups = stored(simhash.simhash_groups(docs, shingle_words=3, radius=2), "document-groups")
+    return without(docs, groups.filter("doc_id != component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
