@@ -17,7 +17,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Accepted date forms: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, MM/dd/yyyy.
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
 

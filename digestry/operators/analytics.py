@@ -69,18 +69,19 @@ def quantity_histogram(items: DataFrame, max_bins: int = HISTOGRAM_MAX_BINS) ->
     """Equal-width histogram of parsed quantities per requester, empty bins included.
 
     k = min(max_bins, distinct quantities) bins over [min, max]; edges are
-    lo + i * step with the last edge exactly hi, and each value is placed by
+    lo + i * (hi - lo) / k with the last edge exactly hi, and each value is placed by
     comparing against those explicit edges (the last bin is closed). A single
     value gives one bin [v - 0.5, v + 0.5].
     """
-    q = with_quantity(items).filter(F.col("q").isNotNull()).select("requester", "q")
+    # One row per requester and quantity: a busy requester has many items, but few quantities.
+    q = with_quantity(items).filter(F.col("q").isNotNull()).groupBy("requester", "q").agg(F.count(F.lit(1)).alias("n"))
     bounds = q.groupBy("requester").agg(
         F.min("q").alias("lo"), F.max("q").alias("hi"),
-        F.least(F.count_distinct("q"), F.lit(max_bins)).cast("int").alias("k"))
+        F.least(F.count(F.lit(1)), F.lit(max_bins)).cast("int").alias("k"))
     bounds = bounds.withColumn("step", (F.col("hi") - F.col("lo")) / F.col("k"))
 
     def edge(i):
-        return F.when(i >= F.col("k"), F.col("hi")).otherwise(F.col("lo") + i * F.col("step"))
+        return F.when(i >= F.col("k"), F.col("hi")).otherwise(F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.col("k"))
 
     placed = q.join(bounds, "requester")
     guess = F.least(F.greatest(F.floor((F.col("q") - F.col("lo")) / F.col("step")).cast("int"), F.lit(0)),
@@ -90,7 +91,7 @@ def quantity_histogram(items: DataFrame, max_bins: int = HISTOGRAM_MAX_BINS) ->
     placed = placed.withColumn(
         "bin", F.when((F.col("_g") < F.col("k") - 1) & (F.col("q") >= edge(F.col("_g") + 1)),
                       F.col("_g") + 1).otherwise(F.col("_g")))
-    counts = placed.groupBy("requester", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = placed.groupBy("requester", "bin").agg(F.sum("n").alias("n"))
 
     bins = bounds.select("requester", "lo", "hi", "k", "step",
                          F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"))
@@ -146,8 +147,9 @@ def approx_distinct_materials(items: DataFrame, lg_nom_entries: int = 12) -> Dat
     A theta sketch is exact until a group has 2**lg_nom_entries distinct
     values and has a relative standard error near 1/sqrt(2**lg_nom_entries)
     (1.6% at the default) beyond; sketches merge map-side, so a large group
-    never needs its values in one place.
+    never needs its values in one place. Sketches skip empty text, so every
+    value goes in behind a fixed letter.
     """
     return items.groupBy("requester").agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("material", lg_nom_entries)).alias("est_materials"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("m"), "material"), lg_nom_entries)).alias("est_materials"))

@@ -45,10 +45,11 @@ def digest_items(lines: DataFrame, targets: Sequence[str] = TARGET_STATUSES) ->
     return filter_requester(filter_status(lines, targets))
 
 
-def ensure_not_empty(df: DataFrame, what: str = "digest items") -> DataFrame:
-    """Fail the run when ``df`` has no row; reads at most one row."""
+def ensure_not_empty(df: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Fail the run when ``df`` has no row, naming up to 20 of the statuses that ``lines`` had before filtering."""
     if df.isEmpty():
-        raise NoItemsError(f"no {what} left after filtering")
+        seen = [] if lines is None else [r["status"] for r in lines.select("status").distinct().orderBy("status").limit(20).collect()]
+        raise NoItemsError(f"no digest items left after filtering; statuses seen: {seen}")
     return df
 
 

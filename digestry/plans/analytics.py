@@ -75,13 +75,13 @@ def quantity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 QUANTITY_HISTOGRAM_SQL = f"""
 WITH q AS (SELECT requester, q FROM ({_ITEMS_Q}) WHERE q IS NOT NULL),
 b AS (SELECT requester, min(q) AS lo, max(q) AS hi, least(count(DISTINCT q), 20) AS k FROM q GROUP BY 1),
-bins AS (SELECT requester, lo, hi, k, (hi - lo) / k AS step, unnest(range(0, k)) AS bin FROM b),
-e AS (SELECT *, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo + bin * step END AS bin_lo,
-             CASE WHEN lo = hi THEN hi + 0.5 WHEN bin + 1 >= k THEN hi ELSE lo + (bin + 1) * step END AS bin_hi
+bins AS (SELECT requester, lo, hi, k, unnest(range(0, k)) AS bin FROM b),
+e AS (SELECT *, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo + bin * (hi - lo) / k END AS bin_lo,
+             CASE WHEN lo = hi THEN hi + 0.5 WHEN bin + 1 >= k THEN hi ELSE lo + (bin + 1) * (hi - lo) / k END AS bin_hi
       FROM bins)
 SELECT e.requester, CAST(e.bin AS INTEGER) AS bin, e.bin_lo, e.bin_hi,
        (SELECT count(*) FROM q WHERE q.requester = e.requester
-          AND (e.lo = e.hi OR (q.q >= e.lo + e.bin * e.step
+          AND (e.lo = e.hi OR (q.q >= e.bin_lo
                AND (q.q < e.bin_hi OR (e.bin = e.k - 1 AND q.q <= e.hi))))) AS n
 FROM e
 """

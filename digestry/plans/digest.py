@@ -17,19 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import (
-    DEFAULT_RUN_TS, DEMO_REQUESTERS, LIVE_CONFIRMATION, MAX_TESTERS, PREVIEW_CHARS, TARGET_STATUSES,
+    DEFAULT_RUN_TS, DEMO_REQUESTERS, LIVE_CONFIRMATION, MAX_TESTERS, ON_ORDER, PREVIEW_CHARS, RECEIVED, TARGET_STATUSES,
     DigestText,
 )
 from ..functions.text import html_escape, truncate_preview
 from ..operators import items as item_ops
 from ..operators import resolution as res
 from ..operators.mapping import build_mapping, unmapped_report
-from ..operators.render import (
-    body_to_html, digest_page, digest_parts, digest_subject, render_digest, render_item_table,
-)
+from ..operators.render import digest_page, digest_parts, digest_subject, page_top, render_digest, render_item_table
 from ..session import reliable_checkpoint
 from ..sinks.outbox import write_outbox, write_report, write_table
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 from .resolution import existing_attachments, item_names, unmapped
 
 MESSAGE_COLUMNS = ("requester", "to_address", "email_found", "item_count", "on_order", "received",
@@ -57,8 +55,9 @@ def build_messages(items: DataFrame, mapping: DataFrame, directory: DataFrame,
 
 def _run_inputs(spark: SparkSession, base_dir: str, targets: Sequence[str] = TARGET_STATUSES):
     t = Tables(spark, base_dir)
+    # The declared schema would fill an absent column with nulls: look at the files' own.
+    item_ops.require_columns(spark.read.parquet(table_path(base_dir, "request_lines")), "status", "requester")
     lines = t.request_lines
-    item_ops.require_columns(lines, "status", "requester")
     # The mapping feeds every resolution of the run (requesters, CC lists): build it once.
     return t, item_ops.digest_items(lines, targets), reliable_checkpoint(build_mapping(t.user_map))
 
@@ -72,11 +71,17 @@ def request_digest_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc"
 
 
 def preview_run(spark: SparkSession, base_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Dry run: each message with a shortened body and its resolution."""
+    """Dry run: each message with a shortened body and its resolution.
+
+    The top of a page is longer than a preview and needs only counts, so no item is rendered.
+    """
     t, items, mapping = _run_inputs(spark, base_dir)
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts)
-    return msgs.select("requester", "to_address", "email_found", "item_count", "subject",
-                       truncate_preview("body", PREVIEW_CHARS).alias("body_preview"))
+    resolved = res.resolve_cascade(item_names(items), mapping, t.directory_entries)
+    addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
+    return item_ops.requester_counts(items).join(addresses, "requester", "left").select(
+        "requester", "to_address", F.col("to_address").isNotNull().alias("email_found"),
+        F.col("total").alias("item_count"), digest_subject(F.col("total")).alias("subject"),
+        truncate_preview(page_top(), PREVIEW_CHARS).alias("body_preview"))
 
 
 def check_testers(testers: Sequence[str]) -> list[str]:
@@ -89,6 +94,12 @@ def check_testers(testers: Sequence[str]) -> list[str]:
     return testers
 
 
+def first_requesters(items: DataFrame) -> DataFrame:
+    """The items of the requesters a demo shows, chosen before anything is rendered."""
+    first = items.select("requester").distinct().orderBy("requester").limit(DEMO_REQUESTERS)
+    return items.join(F.broadcast(first), "requester", "left_semi")
+
+
 def demo_messages(msgs: DataFrame, testers: Sequence[str], run_id: str) -> DataFrame:
     """The first five messages by requester, redirected to each test address with a banner.
 
@@ -118,6 +129,7 @@ def demo_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc",
              run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Demo run: first five requesters' digests redirected to test addresses."""
     t, items, mapping = _run_inputs(spark, base_dir)
+    items = first_requesters(items)
     return demo_messages(build_messages(items, mapping, t.directory_entries, run_ts), testers, run_id)
 
 
@@ -148,12 +160,17 @@ def live_records(msgs: DataFrame, options: DataFrame, listing: DataFrame, mappin
 
 
 def live_dispatch_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc",
-                      sender_name: str = "Request Desk", run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The records a live run writes: one per resolved requester, with CC and attachments."""
+                      sender_name: str = "Request Desk", run_ts: datetime = DEFAULT_RUN_TS,
+                      confirm: str = LIVE_CONFIRMATION) -> DataFrame:
+    """The records a live run writes: one per resolved requester, with CC and attachments.
+
+    Any other ``confirm`` than the typed confirmation gives no records.
+    """
     t, items, mapping = _run_inputs(spark, base_dir)
     msgs = build_messages(items, mapping, t.directory_entries, run_ts)
-    return live_records(msgs, t.message_options, t.file_listing, mapping, t.directory_entries,
-                        run_id, sender_name)
+    records = live_records(msgs, t.message_options, t.file_listing, mapping, t.directory_entries,
+                           run_id, sender_name)
+    return records if confirm == LIVE_CONFIRMATION else records.limit(0)
 
 
 def changed_requesters(items: DataFrame, since: datetime | None) -> DataFrame:
@@ -167,16 +184,20 @@ def changed_requesters_digest(spark: SparkSession, base_dir: str, since: datetim
                               run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Digests rebuilt only for requesters with lines loaded after ``since``.
 
-    Each rebuilt digest still covers all of the requester's items: the
-    changed requesters are found first, then their items are semi-joined.
+    Each rebuilt digest still covers all of the requester's items. Only its counts
+    are returned, so one aggregate is enough and nothing is rendered.
     """
     t, items, mapping = _run_inputs(spark, base_dir)
-    # One row per changed requester, used twice below: materialise it once.
-    changed = reliable_checkpoint(changed_requesters(items, since))
-    their_items = items.join(changed.select("requester"), "requester", "left_semi")
-    msgs = build_messages(their_items, mapping, t.directory_entries, run_ts)
-    return msgs.join(changed, "requester").select(
-        "requester", "to_address", "email_found", "item_count", "on_order", "received", "new_items", "subject")
+    new = F.lit(True) if since is None else F.col("loaded_at") > F.lit(since)
+    counts = items.groupBy("requester").agg(
+        F.count(F.lit(1)).alias("item_count"), F.count_if(F.col("status") == ON_ORDER).alias("on_order"),
+        F.count_if(F.col("status") == RECEIVED).alias("received"), F.count_if(new).alias("new_items"),
+    ).filter("new_items > 0")
+    resolved = res.resolve_cascade(counts.select(F.col("requester").alias("name")), mapping, t.directory_entries)
+    addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
+    return counts.join(addresses, "requester", "left").select(
+        "requester", "to_address", F.col("to_address").isNotNull().alias("email_found"), "item_count", "on_order",
+        "received", "new_items", digest_subject(F.col("item_count")).alias("subject"))
 
 
 def display_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,8 +232,8 @@ def render_digest_query(spark: SparkSession, base_dir: str, run_ts: datetime = D
 
 def body_to_html_query(spark: SparkSession, base_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Each requester's digest body as a styled HTML page."""
-    digests = render_digest_query(spark, base_dir, run_ts)
-    return digests.select("requester", "subject", body_to_html(F.col("body")).alias("html"))
+    parts = digest_parts(item_ops.digest_items(Tables(spark, base_dir).request_lines))
+    return parts.select("requester", digest_subject(F.col("total")).alias("subject"), digest_page(run_ts).alias("html"))
 
 
 # ---------------------------------------------------------------- jobs with outputs
@@ -233,14 +254,14 @@ def run_request_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     """
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     t, items, mapping = _run_inputs(spark, base_dir)
-    item_ops.ensure_not_empty(items)
+    item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
     msgs = build_messages(items, mapping, t.directory_entries, run_ts, text=text, resolved=resolved)
     outbox = msgs.filter("email_found").select(
         F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), "requester", "to_address",
         F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
         F.lit(text.team_name).alias("sender_name"), "subject", "body")
-    write_outbox(outbox, out_dir)
+    write_outbox(outbox, out_dir, run_id, mode)
     report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
     return {"run_id": run_id, "mode": mode, "unmapped_report": report}
 
@@ -251,14 +272,14 @@ def run_demo(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, test
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     testers = check_testers(testers)
     t, items, mapping = _run_inputs(spark, base_dir)
-    item_ops.ensure_not_empty(items)
+    item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
+    msgs = build_messages(first_requesters(items), mapping, t.directory_entries, run_ts, resolved=resolved)
     demo = demo_messages(msgs, testers, run_id)
     write_outbox(demo.select("run_id", "mode", "requester", "to_address",
                              F.lit(None).cast("string").alias("cc"),
                              F.array().cast("array<string>").alias("attachments"),
-                             F.lit(DigestText().team_name).alias("sender_name"), "subject", "body"), out_dir)
+                             F.lit(DigestText().team_name).alias("sender_name"), "subject", "body"), out_dir, run_id, "demo")
     report = write_report(unmapped_report(unmapped(resolved), "demo", run_ts), out_dir, "unmapped_users", run_ts,
                           "demo")
     return {"run_id": run_id, "mode": "demo", "unmapped_report": report}
@@ -272,11 +293,11 @@ def run_live_dispatch(spark: SparkSession, base_dir: str, out_dir: str, run_id:
         raise PermissionError(f"a live run needs confirm={LIVE_CONFIRMATION!r}")
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     t, items, mapping = _run_inputs(spark, base_dir)
-    item_ops.ensure_not_empty(items)
+    item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
     msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
     write_outbox(live_records(msgs, t.message_options, t.file_listing, mapping, t.directory_entries,
-                              run_id, sender_name), out_dir)
+                              run_id, sender_name), out_dir, run_id, "live")
     report = write_report(unmapped_report(unmapped(resolved), "live", run_ts), out_dir, "unmapped_users", run_ts,
                           "live")
     no_address = resolved.filter(F.col("email").isNull()).select(F.col("name").alias("requester"))
@@ -297,6 +318,9 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
     t, items, mapping = _run_inputs(spark, base_dir)
+    # The mark is set first: lines that land from now on belong to the next refresh.
+    high = t.request_lines.agg(F.max("loaded_at")).first()[0]
+    items = items.filter(F.col("loaded_at") <= F.lit(high).cast("timestamp_ntz"))
     changed = reliable_checkpoint(changed_requesters(items, since))
     their_items = items.join(changed.select("requester"), "requester", "left_semi")
     msgs = build_messages(their_items, mapping, t.directory_entries, run_ts)
@@ -304,9 +328,8 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
         F.lit(run_id).alias("run_id"), F.lit("refresh").alias("mode"), "requester", "to_address",
         F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
         F.lit(DigestText().team_name).alias("sender_name"), "subject", "body")
-    write_outbox(outbox, out_dir)
-    high = t.request_lines.agg(F.max("loaded_at").alias("high_water")).withColumn("run_id", F.lit(run_id))
-    high.write.mode("append").parquet(marks_path)
+    write_outbox(outbox, out_dir, run_id, "refresh")
+    spark.createDataFrame([(high, run_id)], "high_water timestamp_ntz, run_id string").write.mode("append").parquet(marks_path)
     return {"run_id": run_id, "since": since}
 
 

@@ -625,6 +625,6 @@ def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id
     write_outbox(msgs.filter("email_found").select(
         F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), "requester", "to_address",
         F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
-        F.lit(None).cast("string").alias("sender_name"), "subject", "body"), out_dir)
+        F.lit(None).cast("string").alias("sender_name"), "subject", "body"), out_dir, run_id, mode)
     report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
     return {"run_id": run_id, "mode": mode, "unmapped_report": report}

@@ -1,14 +1,14 @@
 """Sinks: the outbox of deliverable messages and the timestamped run reports.
 
-The outbox is partitioned by (run_id, mode) and written with dynamic
-partition overwrite, so rerunning a run replaces exactly its own partition
-and never duplicates messages. Reports go under names carrying the mode and
+The outbox is partitioned by (run_id, mode). Writing a run replaces exactly its
+own partition, even when the run has no messages. Reports go under names carrying the mode and
 the run time.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +22,10 @@ def outbox_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/outbox"
 
 
-def write_outbox(records: DataFrame, out_dir: str) -> None:
-    """Replace the (run_id, mode) partitions present in ``records``."""
-    (records.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "mode")
-     .parquet(outbox_path(out_dir)))
+def write_outbox(records: DataFrame, out_dir: str, run_id: str, mode: str) -> None:
+    """Make ``records`` the messages of (run_id, mode), replacing all earlier ones."""
+    partition = f"run_id={quote(run_id, safe=' ')}/mode={quote(mode, safe=' ')}"
+    records.drop("run_id", "mode").write.mode("overwrite").parquet(f"{outbox_path(out_dir)}/{partition}")
 
 
 def report_path(out_dir: str, name: str, mode: str | None, run_ts: datetime) -> str:

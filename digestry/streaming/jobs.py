@@ -5,13 +5,14 @@ Spark's checkpointed state store and publish the whole current result each
 micro-batch with an idempotent overwrite, so a restart (or a re-delivered
 batch) resumes from the checkpoint without double counting. No watermark
 limits the aggregates, so lines arriving long after they changed still count.
-The delivery log is de-duplicated on ``log_id`` within a watermark on its
-arrival time; copies of a record are identical, arrival time included.
+The delivery log is de-duplicated on ``log_id`` over its whole history, so a record
+counts once however late it or its copy arrives.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,19 @@ def table_glob(base_dir: str, table: str) -> str:
 
 # Layout version of the stream state; a change to an aggregation bumps it so
 # a new layout never resumes from an incompatible checkpoint.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
-def _state_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where a long-running job over ``source`` keeps its state between runs."""
     tag = hashlib.sha1(f"{source}|v{STATE_VERSION}".encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{job}/{tag}"
 
 
+def _fresh_state_dir(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_root(spark)}/streams/{job}/{uuid.uuid4().hex}"
+
+
 def _publish(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -68,7 +74,7 @@ def start_requester_counts(spark: SparkSession, source: str, state_dir: str,
     return writer.start()
 
 
-def start_dispatch_counts(spark: SparkSession, source: str, state_dir: str, dedup_horizon: str = "1 day",
+def start_dispatch_counts(spark: SparkSession, source: str, state_dir: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the per-run delivery counts stream; the result table is ``{state_dir}/result``.
 
@@ -76,9 +82,7 @@ def start_dispatch_counts(spark: SparkSession, source: str, state_dir: str, dedu
     requesters per run is exact; each published batch folds it per run.
     """
     log = table_stream(spark, source, "dispatch_log", max_files_per_trigger)
-    unique = (log.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-              .withWatermark("_arrival", dedup_horizon)
-              .dropDuplicatesWithinWatermark(["log_id"]))
+    unique = log.dropDuplicates(["log_id"])
     o = F.col("outcome")
     per_requester = unique.groupBy("run_id", "mode", "requester").agg(
         F.count_if(o == dispatch_ops.SENT).alias("sent"), F.count_if(o == dispatch_ops.FAILED).alias("failed"),
@@ -114,11 +118,11 @@ def read_result(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
 def requester_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-requester on-order, received and total counts kept by a stream over request_lines.
 
-    Processes whatever has arrived (resuming from its checkpoint) and returns
-    the published result.
+    Reads the table as it is now from the start and returns the published result;
+    jobs that resume pass ``job_state_dir`` to ``start_requester_counts``.
     """
     source = table_glob(base_dir, "request_lines")
-    state = _state_dir(spark, "requester_counts", source)
+    state = _fresh_state_dir(spark, "requester_counts")
     start_requester_counts(spark, source, state).awaitTermination()
     return read_result(spark, state, "requester string, on_order bigint, received bigint, total bigint")
 
@@ -126,7 +130,7 @@ def requester_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def dispatch_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-run delivery counts kept by a de-duplicating stream over dispatch_log."""
     source = table_glob(base_dir, "dispatch_log")
-    state = _state_dir(spark, "dispatch_counts", source)
+    state = _fresh_state_dir(spark, "dispatch_counts")
     start_dispatch_counts(spark, source, state).awaitTermination()
     return read_result(spark, state, "run_id string, mode string, sent bigint, failed bigint, bounced bigint, "
                                      "total bigint, requesters bigint")

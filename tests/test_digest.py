@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from digestry.config import LIVE_CONFIRMATION
-from digestry.operators.render import body_to_html, render_item_table
+from digestry.operators.render import render_item_table
 from digestry.plans import digest, resolution
 from digestry.plans.sql import ITEMS
-from digestry.sources.tables import read_table
+from digestry.sinks.outbox import write_outbox
+from digestry.sources.tables import SCHEMAS, read_table
 
 from .compare import assert_same, duck_rows, spark_rows
 
@@ -59,9 +60,9 @@ def test_bodies_list_every_item_in_order(spark, small_dir):
         rows = body[body.index("<tbody>"):body.index("</tbody>")]
         assert rows.count("<tr style=\"background-color:#") == m.item_count
         assert f"Items On Order: {m.on_order}" in body and f"Total Items: {m.item_count}" in body
-        assert body.rstrip().endswith("</html>")
-        assert body.count("<div") == body.count("</div>")
-        assert "table.items td{" in body
+        assert body.rstrip().endswith("</footer>")
+        for tag in ("table", "ul", "aside", "footer", "style", "p"):
+            assert len(re.findall(f"<{tag}[ >]", body)) == body.count(f"</{tag}>")
 
 
 def test_item_table_rows_follow_source_order(spark):
@@ -82,7 +83,7 @@ def test_item_table_rows_follow_source_order(spark):
     assert "&lt;b&gt;bold&lt;/b&gt; &amp; co" in html and "<b>bold" not in html
     assert "x" * 147 + "..." in html and "x" * 148 not in html
     assert "N/A" in html
-    assert html.index("</table>") < html.index("On Order") and "Received</span>" in html
+    assert html.index("</table>") < html.index("On Order") and "Received</mark>" in html
 
 
 def test_row_colours_alternate_for_other_statuses(spark, small_dir):
@@ -95,7 +96,9 @@ def test_row_colours_alternate_for_other_statuses(spark, small_dir):
 
 def test_preview_cuts_bodies(spark, small_dir):
     full = {r.requester: r.body for r in digest.request_digest_run(spark, small_dir).collect()}
-    for r in digest.preview_run(spark, small_dir).collect():
+    previews = digest.preview_run(spark, small_dir).collect()
+    assert len({r.body_preview for r in previews}) == len(previews) == len(full)
+    for r in previews:
         body = full[r.requester]
         assert r.body_preview == (body[:300] + "..." if len(body) > 300 else body)
 
@@ -146,14 +149,34 @@ def test_outbox_rerun_replaces_partition(spark, small_dir, scratch):
     assert res["unmapped_report"].endswith("unmapped_users_live_20260102_030405")
 
 
-def test_body_to_html_copies_table_and_closes_blocks(spark):
-    body = ("Hello X,\n\nSUMMARY:\n• Items On Order: 1\n\n<table><tr><td>a</td></tr>\n</table>\n"
-            "<p class=\"legend\">L</p>\n\nIf you have any questions, ask.\n\nIMPORTANT NOTICE:\n• a@example.com\n"
-            "Best regards,\nRequest Desk Team\n\n---\nThis is an automated email generated on 2026-01-01 00:00:00\n")
-    html = spark.createDataFrame([(body,)], "b string").select(body_to_html(F.col("b")).alias("h")).first().h
-    assert "<table><tr><td>a</td></tr>\n</table>" in html
-    assert "<h2>Hello X,</h2>" in html and "<p class=\"legend\">L</p>" in html
-    assert html.count("<div") == html.count("</div>")
+def test_empty_rerun_leaves_no_message(spark, scratch):
+    out = scratch + "/out-empty"
+    box = spark.createDataFrame([("R/1", "live", "ABC"), ("R/1", "live", "DEF")], "run_id string, mode string, requester string")
+    write_outbox(box, out, "R/1", "live")
+    write_outbox(box, out, "R2", "live")
+    write_outbox(box.limit(0), out, "R/1", "live")
+    assert [r.run_id for r in spark.read.parquet(out + "/outbox").collect()] == ["R2", "R2"]
+
+
+def test_absent_column_and_missing_confirmation(spark, small_dir, scratch):
+    read_table(spark, small_dir, "request_lines").drop("status").write.parquet(scratch + "/no-status/request_lines.parquet")
+    with pytest.raises(ValueError, match="status"):
+        digest.request_digest_run(spark, scratch + "/no-status")
+    assert digest.live_dispatch_run(spark, small_dir, confirm="yes").isEmpty()
+
+
+def test_lines_that_land_during_a_refresh_come_next(spark, scratch):
+    rows = [("wb1", i, "s", "ABC", "On order", datetime(2026, 1, day)) for i, day in enumerate((1, 2, 3))]
+    schema = "workbook string, row_idx bigint, sheet_name string, requester string, status string, loaded_at timestamp_ntz"
+    base = scratch + "/refresh"
+    for name, columns in SCHEMAS.items():
+        if name != "request_lines":
+            spark.createDataFrame([], columns).write.parquet(f"{base}/{name}.parquet")
+    spark.createDataFrame(rows[:2], schema).write.parquet(f"{base}/request_lines.parquet")
+    digest.run_changed_refresh(spark, base, base + "/out", "F1")
+    spark.createDataFrame(rows[2:], schema).write.mode("append").parquet(f"{base}/request_lines.parquet")
+    assert digest.run_changed_refresh(spark, base, base + "/out", "F2")["since"] == datetime(2026, 1, 2)
+    assert digest.run_changed_refresh(spark, base, base + "/out", "F3")["since"] == datetime(2026, 1, 3)
 
 
 def test_hot_requester_spread_over_blocks(spark):
@@ -171,19 +194,3 @@ def test_hot_requester_spread_over_blocks(spark):
         assert re.findall(r">(r\d+)<", html) == [rid for _, _, rid, _ in mine]
         assert got[who].total == len(mine)
         assert got[who].on_order == sum(1 for *_, st in mine if st == "On order")
-
-
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_page_from_parts_equals_converted_body(spark, request, which):
-    from digestry.operators import items as item_ops
-    from digestry.operators.render import digest_parts, render_digest
-
-    base = request.getfixturevalue(which)
-    ts = datetime(2026, 3, 4, 5, 6, 7)
-    items = item_ops.digest_items(read_table(spark, base, "request_lines"))
-    plain = render_digest(digest_parts(items), ts).select("requester", body_to_html(F.col("body")).alias("page"))
-    direct = {r.requester: r.body for r in digest.request_digest_run(spark, base, run_ts=ts).collect()}
-    converted = {r.requester: r.page for r in plain.collect()}
-    assert direct.keys() == converted.keys()
-    for name, page in converted.items():
-        assert direct[name] == page

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from digestry.functions.fmt import fixed, round_exact
 from digestry.functions.parse import coerce_date, coerce_number
@@ -256,3 +257,34 @@ def test_mapping_sheet_without_addresses_gives_nothing(spark):
     _, cdf = frame_of(spark, grid)
     rows = sorted((r.row_idx, r.username, r.email) for r in scan_mapping_sheets(sheets, cdf).collect())
     assert rows == [(1, "a", "a@example.com"), (2, None, None), (3, "c", None)]
+
+
+def test_global_rank_of_many_names_with_another_column(spark):
+    from digestry.operators.ordering import global_rank
+
+    names = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256).alias("name"), F.col("id").alias("other"))
+    ranks = {r["name"]: r["rank"] for r in global_rank(names, "name").collect()}
+    assert ranks == {name: i for i, name in enumerate(sorted(ranks), 1)} and len(ranks) == 50_000
+
+
+def test_second_sixty_is_no_time(spark):
+    from digestry.functions.parse import coerce_date
+
+    times = spark.createDataFrame([("2026-01-01 10:00:60",), ("2026-01-01 10:00:59",)], "t string")
+    assert [r[0] is None for r in times.select(coerce_date("t")).collect()] == [True, False]
+
+
+def test_empty_material_is_a_material(spark):
+    from digestry.operators.analytics import approx_distinct_materials
+
+    rows = spark.createDataFrame([("A", ""), ("A", "m1"), ("A", None)], "requester string, material string")
+    assert approx_distinct_materials(rows).first()["est_materials"] == 2
+
+
+def test_histogram_edges_fall_on_whole_numbers(spark):
+    from digestry.operators.analytics import quantity_histogram
+
+    rows = spark.createDataFrame([("A", str(q)) for q in [*range(0, 13), 58]], "requester string, qty string")
+    found = {r["bin"]: (r["bin_lo"], r["n"]) for r in quantity_histogram(rows).collect()}
+    assert [found[i][0] for i in range(14)] == [i * 58 / 14 for i in range(14)]
+    assert sum(n for _, n in found.values()) == 14

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from digestry.operators import dispatch as dispatch_ops
 from digestry.operators import items as item_ops
-from digestry.sources.tables import read_table
+from digestry.sources.tables import SCHEMAS, read_table
 from digestry.streaming import jobs
 
 from .compare import spark_rows
@@ -53,3 +54,17 @@ def test_requester_counts_survive_restart(spark, odd_dir):
     got = spark.read.parquet(os.path.join(state, "result"))
     _same(got.select("requester", "on_order", "received", "total"),
           item_ops.requester_counts(item_ops.digest_items(lines)))
+
+
+def test_late_first_record_counts_once(spark):
+    # Made-up deliveries: the last file holds a record three days behind and a copy of the first.
+    def record(log_id, day):
+        at = datetime(2026, 1, day)
+        return (log_id, "R", "live", f"Q{log_id}", "a@example.com", 1, "sent", None, at, at)
+
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    for i, rows in enumerate(([record(1, 5)], [record(2, 6)], [record(3, 2), record(1, 5)])):
+        spark.createDataFrame(rows, SCHEMAS["dispatch_log"]).coalesce(1).write.parquet(f"{work}/log/part{i}")
+        jobs.start_dispatch_counts(spark, f"{work}/log/*", f"{work}/state").awaitTermination()
+    (row,) = spark.read.parquet(f"{work}/state/result").collect()
+    assert (row.total, row.sent, row.requesters) == (3, 3, 3)
