@@ -13,6 +13,7 @@ weights of the clauses are learned from all labelled documents.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -59,7 +60,7 @@ BIAS = -2.5
 STEM_LETTERS = range(4, 9)
 # How much more of the toxic than of the clean documents must have a stem, and the least
 # evidence for it: the natural logarithm of the odds against a chance finding.
-STEM_RATIO, STEM_EVIDENCE = 20, 16
+STEM_RATIO, STEM_EVIDENCE = 50, 16
 # Tasks that the drawn documents are dealt to.
 SAMPLE_TASKS = 24
 
@@ -156,8 +157,11 @@ def clause_counts(docs: DataFrame, stems: Iterable[str] = ()) -> DataFrame:
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int) -> list[str]:
-    """Beginnings of words that mark toxic documents, the shortest ones that do.
+    """Beginnings of words that mark toxic documents.
 
+    Copies of one toxic document make all its rare words look telling. So stems are taken
+    by how many documents they explain, and only while they explain enough that no
+    stem before them does.
     Up to ``sample_rows`` documents of each label, drawn by a hash of doc_id, are compared.
     """
     drawn = [labels.filter(F.col("label") == v).select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -175,14 +179,23 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int) -> list[st
     # Chance would put a toxic document's share of a stem's documents at this.
     share = toxic / (clean + toxic)
     in_toxic, in_clean = F.sum("label"), F.sum(1 - F.col("label"))
-    counted = (sample.select("label", F.explode(stems).alias("stem")).groupBy("stem")
-               .agg(in_toxic.alias("t"), in_clean.alias("c"))
-               .filter(F.col("t") / toxic >= STEM_RATIO * F.col("c") / clean))
-    both = F.col("t") + F.col("c")
-    evidence = F.col("t") * F.log(F.col("t") / both / share) + F.when(
-        F.col("c") > 0, F.col("c") * F.log(F.col("c") / both / (1 - share))).otherwise(0)
-    found = {r["stem"] for r in counted.filter(evidence >= STEM_EVIDENCE).select("stem").collect()}
-    return sorted(s for s in found if not any(s[:n] in found for n in range(STEM_LETTERS[0], len(s))))
+    least = STEM_EVIDENCE / -math.log(share)
+    # Listed insults and threats explain their documents already.
+    listed = (F.col("label") == 1) & F.arrays_overlap(words, F.array(*map(F.lit, sorted(TRIGGERS))))
+    found = (sample.filter(~F.coalesce(listed, F.lit(False))).select("doc_id", "label", F.explode(stems).alias("stem")).groupBy("stem")
+             .agg(in_toxic.alias("t"), in_clean.alias("c"), F.collect_set(F.when(F.col("label") == 1, F.col("doc_id"))).alias("docs"))
+             .filter((F.col("t") >= least) & (F.col("t") / toxic >= STEM_RATIO * F.col("c") / clean))
+             .select("stem", "docs").collect())
+    open_docs = {r["stem"]: set(r["docs"]) for r in sorted(found, key=lambda r: (len(r["stem"]), r["stem"]))}
+    chosen_stems = []
+    while open_docs:
+        stem = max(open_docs, key=lambda s: len(open_docs[s]))
+        explained = open_docs.pop(stem)
+        if len(explained) < least:
+            break
+        chosen_stems.append(stem)
+        open_docs = {s: rest for s, d in open_docs.items() if len(rest := d - explained) >= least}
+    return sorted(chosen_stems)
 
 
 def fit_clause_weights(counts: DataFrame, labels: DataFrame) -> list[float]:
