@@ -7,7 +7,9 @@ and names what it says. They are composed into a single machine, so each text is
 read once. A document is scored by its matched clauses, not by isolated words.
 
 Word lists never cover every language, so word stems that labelled toxic documents
-have and clean ones lack join the machine's vocabulary as likely insults. The
+have and clean ones lack join the machine's vocabulary as likely insults. Some stems
+also begin a stray harmless word; those count only in texts that keep using them, and
+there as insults. The
 weights of the clauses are learned from all labelled documents.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -61,6 +64,9 @@ STEM_LETTERS = range(4, 9)
 # How much more of the toxic than of the clean documents must have a stem, and the least
 # evidence for it: the natural logarithm of the odds against a chance finding.
 STEM_RATIO, STEM_EVIDENCE = 50, 16
+# A text keeps using a stem if it begins two of its different words at least, and one in this many.
+# Such a stem is written with the mark behind it.
+REPEATED_WORDS, REPEATED = 200, "*"
 # Tasks that the drawn documents are dealt to.
 SAMPLE_TASKS = 24
 
@@ -125,14 +131,29 @@ GRAMMAR = Transducer(0, _negation).then(Transducer(False, _reported)).then(Trans
 TRANSITIONS = GRAMMAR.table(SYMBOLS)
 
 
+def tokens_of(text: str | None) -> list[str]:
+    """Lower-case words and the signs that end a clause."""
+    return TOKEN.findall((text or "").lower().replace("’", "'"))
+
+
+def stems_of(words: Iterable[str], n_words: int) -> set[str]:
+    """Stems of different words from a text of ``n_words`` different ones; with the mark too if it keeps using them."""
+    counts = Counter(w[:n] for w in words for n in STEM_LETTERS if len(w) >= n)
+    least = max(2, n_words / REPEATED_WORDS)
+    return {*counts, *(stem + REPEATED for stem, n in counts.items() if n >= least)}
+
+
 def matched_clauses(text: str | None, stems: frozenset[str] = frozenset()) -> list[int]:
     """How often each kind of ``CLAUSES`` matches in a whole text."""
-    tokens = TOKEN.findall((text or "").lower().replace("’", "'"))
+    tokens = tokens_of(text)
     counts = dict.fromkeys(CLAUSES, 0)
     words = set(tokens)
     heads = {s[:STEM_LETTERS[0]] for s in stems}
-    if not TRIGGERS.isdisjoint(words) or heads and not heads.isdisjoint([w[:STEM_LETTERS[0]] for w in words]):
-        stemmed = {w: LIKELY for w in words if any(w[:n] in stems for n in STEM_LETTERS)}
+    near = [w for w in words if w[:STEM_LETTERS[0]] in heads]
+    if near or not TRIGGERS.isdisjoint(words):
+        here = stems & stems_of(near, len(words))
+        stemmed = {w: LIKELY for w in near if any(w[:n] in here for n in STEM_LETTERS)}
+        stemmed |= {w: INSULT for w in near if any(w[:n] + REPEATED in here for n in STEM_LETTERS)}
         symbols = stemmed | {w: SYMBOL_OF[w] for w in words if w in SYMBOL_OF} | dict.fromkeys(".!?;\n", END)
         state = GRAMMAR.start
         for token in [*tokens, "."]:
@@ -156,6 +177,18 @@ def clause_counts(docs: DataFrame, stems: Iterable[str] = ()) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(match, "doc_id long, " + ", ".join(f"{c} int" for c in CLAUSES))
 
 
+def _sample_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for text, label in zip(batch["text"], batch["label"]):
+            words = set(tokens_of(text.as_py()))
+            # Listed insults and threats explain their documents already.
+            explained = label.as_py() == 1 and not TRIGGERS.isdisjoint(words)
+            found.append([] if explained else sorted(stems_of(words, len(words))))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["label"].cast(pa.int32()),
+                                          pa.array(found, pa.list_(pa.string()))], names=["doc_id", "label", "stems"])
+
+
 def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int) -> list[str]:
     """Beginnings of words that mark toxic documents.
 
@@ -169,9 +202,6 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int) -> list[st
     # At most twice sample_rows pairs of integers, so every task can hold them.
     chosen = F.broadcast(drawn[0].unionAll(drawn[1]))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").repartition(SAMPLE_TASKS)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
-    lengths = F.array(*map(F.lit, STEM_LETTERS))
-    stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(lengths, lambda n: w.substr(F.lit(1), n)))))
     sizes = {r["label"]: r["n"] for r in drawn[0].unionAll(drawn[1]).groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
@@ -180,9 +210,8 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int) -> list[st
     share = toxic / (clean + toxic)
     in_toxic, in_clean = F.sum("label"), F.sum(1 - F.col("label"))
     least = STEM_EVIDENCE / -math.log(share)
-    # Listed insults and threats explain their documents already.
-    listed = (F.col("label") == 1) & F.arrays_overlap(words, F.array(*map(F.lit, sorted(TRIGGERS))))
-    found = (sample.filter(~F.coalesce(listed, F.lit(False))).select("doc_id", "label", F.explode(stems).alias("stem")).groupBy("stem")
+    stems = sample.mapInArrow(_sample_stems, "doc_id long, label int, stems array<string>")
+    found = (stems.select("doc_id", "label", F.explode("stems").alias("stem")).groupBy("stem")
              .agg(in_toxic.alias("t"), in_clean.alias("c"), F.collect_set(F.when(F.col("label") == 1, F.col("doc_id"))).alias("docs"))
              .filter((F.col("t") >= least) & (F.col("t") / toxic >= STEM_RATIO * F.col("c") / clean))
              .select("stem", "docs").collect())

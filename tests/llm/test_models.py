@@ -41,6 +41,16 @@ def test_toxicity_learns_unlisted_words(spark):
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
 
 
+def test_toxicity_learns_stems_that_clean_texts_hold_once(spark):
+    draw = random.Random(3)
+    insults = ["zorga" + end for end in ("ba", "di", "lo", "ce", "fo")]
+    rows = [(i, f"{plain_text(draw)} {' '.join(draw.sample(insults, 3 if i % 5 == 0 else i % 2))}.") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.filter("doc_id < 300").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("label"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert all((scores[i] >= 0.7) == (i % 5 == 0) for i in range(300, 600))
+
+
 def test_quality_rules_separate_junk(spark):
     draw = random.Random(4)
     rows = [(i, plain_text(draw) if i % 3 else " | ".join(plain_text(draw).split())) for i in range(600)]
