@@ -3,6 +3,7 @@ and run digests straight from the workbooks a run names."""
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -551,9 +552,10 @@ def run_load_items(spark: SparkSession, sheets: DataFrame, cells: DataFrame, lin
                    load_ts: datetime | None = None, report_dir: str | None = None) -> dict:
     """Land each workbook's chosen sheet into the lines table at ``lines_dir``.
 
-    Rows get ``loaded_at``; the table is partitioned by workbook and written
-    with dynamic partition overwrite, so re-landing a workbook replaces its
-    earlier rows and leaves the others alone. Workbooks whose chosen sheet
+    Rows get ``loaded_at``. Each load adds its lines and then the list of its
+    workbooks; ``read_landed_lines`` takes every workbook from its latest listed
+    load. So landing a workbook again replaces its earlier rows, even if it has
+    none left, and a load that broke off changes nothing. Workbooks whose chosen sheet
     lacks optional headers are written as a warning report (under
     ``report_dir``, default next to the lines), never as failures.
     """
@@ -572,11 +574,18 @@ def run_load_items(spark: SparkSession, sheets: DataFrame, cells: DataFrame, lin
     report = write_report(warnings, report_dir or f"{lines_dir.rstrip('/')}_reports", "missing_optional_headers",
                           load_ts)
     landed = land_items(sheets, cells).withColumn("loaded_at", F.lit(load_ts).cast("timestamp_ntz"))
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("workbook").parquet(lines_dir))
+    load = time.time_ns()
+    landed.write.parquet(f"{lines_dir}/lines/load={load}")
+    sheets.select("workbook").distinct().write.parquet(f"{lines_dir}/workbooks/load={load}")
     return {"lines": lines_dir, "warnings": report}
 
 
+def read_landed_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """The lines that ``run_load_items`` landed, each workbook's from its latest load."""
+    latest = spark.read.parquet(f"{lines_dir}/workbooks").groupBy("workbook").agg(F.max("load").alias("load"))
+    return spark.read.parquet(f"{lines_dir}/lines").join(latest, ["workbook", "load"], "left_semi").drop("load")
+
+
 def run_workbook_diagnosis(spark: SparkSession, base_dir: str, out_dir: str, run_ts: datetime | None = None) -> dict:
     """Write the diagnosis report and its side reports: unreadable sheets with
     their errors, sheet profiles, similar-column hints and samples."""

@@ -19,6 +19,7 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -51,10 +52,6 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _row_index(ref: str) -> int:
-    return int(re.search(r"[0-9]+", ref).group(0)) - 1
-
-
 def _number_text(x: float) -> str:
     """Plain decimal text without exponent; whole numbers without a fraction."""
     if x == int(x) and abs(x) < 1e18:
@@ -109,11 +106,27 @@ def _serial_to_text(serial: float, date1904: bool) -> str:
     return (base + timedelta(seconds=round(serial * 86400))).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def _sheet_cells(xml: bytes, strings: list[str], date_styles: set[int], date1904: bool):
+def _placed_cells(part: IO[bytes]):
+    """(row_idx, col_idx, element) for every cell of a sheet part, read row by row.
+
+    Rows and cells may leave out their position; they then follow the one before.
+    """
+    row_idx = -1
+    for _, row in ElementTree.iterparse(part):
+        if row.tag != f"{{{_NS['m']}}}row":
+            continue
+        row_idx = int(row.get("r", row_idx + 2)) - 1
+        col_idx = -1
+        for c in row.findall("m:c", _NS):
+            ref = c.get("r")
+            col_idx = _column_index(ref) if ref else col_idx + 1
+            yield row_idx, col_idx, c
+        row.clear()
+
+
+def _sheet_cells(part: IO[bytes], strings: list[str], date_styles: set[int], date1904: bool):
     """(row_idx, col_idx, kind, value) for every cell element of one sheet part."""
-    root = ElementTree.fromstring(xml)
-    for c in root.iter(f"{{{_NS['m']}}}c"):
-        ref = c.get("r")
+    for row_idx, col_idx, c in _placed_cells(part):
         kind_attr = c.get("t", "n")
         v = c.find("m:v", _NS)
         text = v.text if v is not None else None
@@ -132,7 +145,7 @@ def _sheet_cells(xml: bytes, strings: list[str], date_styles: set[int], date1904
             kind, value = "date", _serial_to_text(float(text), date1904)
         else:
             kind, value = "num", _number_text(float(text))
-        yield _row_index(ref), _column_index(ref), kind, value
+        yield row_idx, col_idx, kind, value
 
 
 def decode_workbook(path: str, content: bytes) -> list[tuple]:
@@ -151,7 +164,8 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
         return [(path, 0, "", f"{type(exc).__name__}: {exc}", None, None, None, None)]
     for idx, (name, part) in enumerate(sheets):
         try:
-            cells = list(_sheet_cells(zf.read(part), strings, date_styles, date1904))
+            with zf.open(part) as xml:
+                cells = list(_sheet_cells(xml, strings, date_styles, date1904))
         except Exception as exc:  # one broken sheet is reported, the others still decode
             rows.append((path, idx, name, f"{type(exc).__name__}: {exc}", None, None, None, None))
             continue
@@ -163,11 +177,9 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.split()[0] for f in DECODED_SCHEMA.split(", ")]
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            out.extend(decode_workbook(path, bytes(content)))
-        frame = pd.DataFrame(out, columns=columns)
-        yield frame.astype({"sheet_idx": "Int32", "row_idx": "Int64", "col_idx": "Int32"})
+            frame = pd.DataFrame(decode_workbook(path, bytes(content)), columns=columns)
+            yield frame.astype({"sheet_idx": "Int32", "row_idx": "Int64", "col_idx": "Int32"})
 
 
 def decode_files(spark: SparkSession, location: str, pattern: str = "*.xlsx", root: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ def test_load_items_relanding_replaces_workbook_rows(spark, small_dir):
     cells = read_table(spark, small_dir, "sheet_cells")
     first = workbooks.run_load_items(spark, sheets, cells, out, datetime(2026, 1, 1))
     again = workbooks.run_load_items(spark, sheets, cells, out, datetime(2026, 1, 2))
-    landed = spark.read.parquet(out)
+    landed = workbooks.read_landed_lines(spark, out)
     expected = workbooks.load_items(spark, small_dir)
     assert landed.count() == expected.count()
     assert landed.select(F.max("loaded_at")).first()[0] == datetime(2026, 1, 2)
@@ -31,6 +31,19 @@ def test_load_items_relanding_replaces_workbook_rows(spark, small_dir):
         assert all(len(r.missing_optional) > 0 for r in warned.collect())
 
 
+def test_relanding_a_workbook_without_data_removes_its_rows(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="landed-lines-")
+    sheets = read_table(spark, small_dir, "workbook_sheets")
+    cells = read_table(spark, small_dir, "sheet_cells")
+    workbooks.run_load_items(spark, sheets, cells, out, datetime(2026, 1, 1))
+    before = {r["workbook"]: r["count"] for r in workbooks.read_landed_lines(spark, out).groupBy("workbook").count().collect()}
+    emptied = min(before)
+    one = F.col("workbook") == emptied
+    workbooks.run_load_items(spark, sheets.filter(one), cells.filter(one & (F.col("row_idx") == 0)), out, datetime(2026, 1, 2))
+    after = {r["workbook"]: r["count"] for r in workbooks.read_landed_lines(spark, out).groupBy("workbook").count().collect()}
+    assert after == {w: n for w, n in before.items() if w != emptied}
+
+
 def test_diagnosis_reports(spark, small_dir):
     out = tempfile.mkdtemp(prefix="diagnosis-")
     paths = workbooks.run_workbook_diagnosis(spark, small_dir, out, datetime(2026, 1, 1))

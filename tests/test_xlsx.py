@@ -58,6 +58,13 @@ def test_decode_cells_and_errors():
     assert len(bad) == 1 and bad[0][3].startswith("BadZipFile")
 
 
+def test_cells_without_positions_follow_each_other():
+    body = (f"<worksheet {_M}><sheetData><row><c t='s'><v>0</v></c><c><v>5</v></c></row>"
+            "<row r='4'><c r='C4'><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row></sheetData></worksheet>")
+    cells = [r[4:] for r in decode_workbook("a.xlsx", _xlsx({"Data": body}, ["On order"])) if r[4] is not None]
+    assert cells == [(0, 0, "str", "On order"), (0, 1, "num", "5"), (3, 2, "num", "1"), (3, 3, "num", "2"), (4, 0, "num", "3")]
+
+
 def test_land_workbooks_then_scan(spark):
     src = tempfile.mkdtemp(prefix="books-")
     os.makedirs(os.path.join(src, "incoming"))
