@@ -11,10 +11,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-
 # White space as Unicode defines it: what Python's \s matches, without U+001C to U+001F.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # Bytes that a worker's recent pieces may take; those it met before them may take as much again.
@@ -39,12 +38,15 @@ class PieceMemory:
 
     def packed(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts that are given in pieces."""
-        fresh = set().union(*texts).difference(self.known)
-        met = [p for p in fresh if p in self.earlier]
-        self._keep(met, map(self.earlier.__getitem__, met))
-        fresh = list(fresh.difference(met))
-        self._keep(fresh, self.encode(fresh))
-        ids = [b"".join([self.known[p] for p in pieces]) for pieces in texts]
+        found = [[*map(self.known.get, pieces)] for pieces in texts]
+        fresh = {p for pieces, ids in zip(texts, found) if None in ids for p, i in zip(pieces, ids) if i is None}
+        if fresh:
+            met = [p for p in fresh if p in self.earlier]
+            self._keep(met, map(self.earlier.__getitem__, met))
+            fresh = list(fresh.difference(met))
+            self._keep(fresh, self.encode(fresh))
+            found = [map(self.known.__getitem__, pieces) if None in ids else ids for pieces, ids in zip(texts, found)]
+        ids = [b"".join(i) for i in found]
         if self.held > MEMORY_BYTES:
             self.earlier, self.known, self.held = self.known, {}, 0
         return ids
@@ -69,7 +71,8 @@ class WordEncoder:
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         for at in range(0, len(pieces), 20_000):
             for found in self.tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+                ids = found.ids
+                yield struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text has none."""
