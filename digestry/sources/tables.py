@@ -67,6 +67,11 @@ DISPATCH_LOG = _schema(
     ("received_at", _TS),
 )
 
+OUTBOX = _schema(
+    ("message_id", _L), ("run_id", _S), ("mode", _S), ("requester", _S), ("to_address", _S),
+    ("item_count", _L), ("written_at", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "request_lines": REQUEST_LINES,
     "sheet_cells": SHEET_CELLS,
@@ -78,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "manual_overrides": MANUAL_OVERRIDES,
     "message_options": MESSAGE_OPTIONS,
     "dispatch_log": DISPATCH_LOG,
+    "outbox": OUTBOX,
 }
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("request_lines", "sheet_cells", "workbook_sheets", "file_listing", "run_manifest",
-          "user_map", "directory_entries", "manual_overrides", "message_options", "dispatch_log")
+          "user_map", "directory_entries", "manual_overrides", "message_options", "dispatch_log", "outbox")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
