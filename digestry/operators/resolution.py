@@ -25,7 +25,7 @@ UNRESOLVED = "unresolved"
 
 
 def substrings_of_lengths(df: DataFrame, text: str, lengths: DataFrame, out: str = "sub") -> DataFrame:
-    """Every substring of ``text`` whose length occurs in ``lengths`` (column ``len``).
+    """Every distinct substring of each ``text`` whose length occurs in ``lengths`` (column ``len``).
 
     ``lengths`` holds distinct string lengths, so its size is bounded by the
     longest string on the other side; it is broadcast.
@@ -33,9 +33,8 @@ def substrings_of_lengths(df: DataFrame, text: str, lengths: DataFrame, out: str
     n = F.length(F.col(text))
     joined = df.join(F.broadcast(lengths), F.col("len") <= n)
     starts = F.sequence(F.lit(1), n - F.col("len") + F.lit(1))
-    return (joined.withColumn("_start", F.explode(starts))
-            .withColumn(out, F.substring(F.col(text), F.col("_start"), F.col("len")))
-            .drop("_start", "len"))
+    cut = F.transform(starts, lambda start: F.substring(F.col(text), start, F.col("len")))
+    return joined.withColumn(out, F.explode(F.array_distinct(cut))).drop("len")
 
 
 def _lengths(df: DataFrame, text: str) -> DataFrame:
@@ -52,32 +51,29 @@ def resolve_exact(names: DataFrame, mapping: DataFrame) -> DataFrame:
                     "email"))
 
 
-def partial_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
-    """All (name, mapping entry) pairs where the key contains norm(name) or the reverse.
+def resolve_partial(names: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Earliest mapping entry whose key contains norm(name) or is contained in it.
 
-    ``names`` has ``name``; ``mapping`` has user_key, email, pos.
+    ``candidates`` counts all such entries. ``names`` has ``name``; ``mapping`` has
+    user_key (unique), email, pos. Entries are reduced to one row per substring of
+    their keys before names are looked up, so a one-letter name that fits nearly
+    every entry still costs one row.
     """
     keyed = names.select("name", normalize_key("name").alias("nkey")).filter(F.col("nkey") != "")
-    # Direction 1: user_key contains nkey -> substrings of keys with name-key lengths.
-    key_subs = substrings_of_lengths(mapping, "user_key", _lengths(keyed, "nkey"))
-    inside_key = keyed.join(key_subs, keyed["nkey"] == key_subs["sub"]).select(
-        "name", "user_key", "pos", "email")
-    # Direction 2: nkey contains user_key -> substrings of name keys with mapping-key lengths.
-    name_subs = substrings_of_lengths(keyed, "nkey", _lengths(mapping, "user_key"))
-    key_inside = name_subs.join(mapping, name_subs["sub"] == mapping["user_key"]).select(
-        "name", "user_key", "pos", "email")
-    return inside_key.unionByName(key_inside).distinct()
-
-
-def resolve_partial(names: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Earliest fitting mapping entry per name, with the number of fitting entries."""
-    pairs = partial_matches(names, mapping)
-    best = F.min_by(F.struct("user_key", "pos", "email"), "pos")
-    return (pairs.groupBy("name")
-            .agg(best.alias("_b"), F.count(F.lit(1)).alias("candidates"))
-            .select("name", F.col("_b.user_key").alias("matched_key"),
-                    F.col("_b.pos").alias("matched_pos"), F.col("_b.email").alias("email"),
-                    "candidates"))
+    wanted = keyed.select("nkey").distinct()
+    entry = F.struct("pos", "user_key", "email")
+    holders = (substrings_of_lengths(mapping, "user_key", _lengths(wanted, "nkey"), "nkey")
+               .groupBy("nkey").agg(F.min(entry).alias("_b"), F.count(F.lit(1)).alias("n")))
+    containing = wanted.join(holders, "nkey")
+    # Equal keys are counted above, so only shorter ones are looked for inside a name.
+    contained = (substrings_of_lengths(wanted, "nkey", _lengths(mapping, "user_key"), "user_key")
+                 .filter(F.length("user_key") < F.length("nkey")).join(mapping, "user_key")
+                 .select("nkey", entry.alias("_b"), F.lit(1).cast("long").alias("n")))
+    best = containing.unionByName(contained).groupBy("nkey").agg(
+        F.min("_b").alias("_b"), F.sum("n").alias("candidates"))
+    return keyed.join(best, "nkey").select(
+        "name", F.col("_b.user_key").alias("matched_key"), F.col("_b.pos").alias("matched_pos"),
+        F.col("_b.email").alias("email"), "candidates")
 
 
 def resolve_directory(names: DataFrame, directory: DataFrame) -> DataFrame:
@@ -85,15 +81,15 @@ def resolve_directory(names: DataFrame, directory: DataFrame) -> DataFrame:
     lower-cased, untrimmed name: (name, entry_pos, email).
 
     email is that first entry's smtp, null when it has none (later entries
-    are not tried).
+    are not tried). Entries are reduced to the first one per substring before
+    names are looked up.
     """
     lowered = names.select("name", F.lower("name").alias("lname")).filter(F.col("lname") != "")
     entries = directory.select("pos", "smtp", F.lower("display_name").alias("ldisplay"))
-    subs = substrings_of_lengths(entries, "ldisplay", _lengths(lowered, "lname"))
-    hits = lowered.join(subs, lowered["lname"] == subs["sub"]).select("name", "pos", "smtp")
-    return (hits.groupBy("name")
-            .agg(F.min_by(F.struct("pos", "smtp"), "pos").alias("_b"))
-            .select("name", F.col("_b.pos").alias("entry_pos"), F.col("_b.smtp").alias("email")))
+    first = (substrings_of_lengths(entries, "ldisplay", _lengths(lowered, "lname"), "lname")
+             .groupBy("lname").agg(F.min(F.struct("pos", "smtp")).alias("_b")))
+    return lowered.join(first, "lname").select(
+        "name", F.col("_b.pos").alias("entry_pos"), F.col("_b.smtp").alias("email"))
 
 
 def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame) -> DataFrame:

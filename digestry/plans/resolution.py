@@ -10,6 +10,7 @@ from ..functions.text import is_address, strip_ws
 from ..operators import items as item_ops
 from ..operators import resolution as res
 from ..operators.mapping import build_mapping
+from ..session import reliable_checkpoint
 from ..sources.tables import Tables
 from .sql import CASCADE, ITEMS, MAPPING, norm, round1, trim
 
@@ -49,18 +50,19 @@ LEFT JOIN mapping m ON m.user_key = {norm('n.name')}
 """
 
 
-def _lookup_names(t: Tables, mapping: DataFrame) -> DataFrame:
-    """Non-blank, non-address spellings that miss the exact lookup."""
-    names = all_names(t.request_lines).filter((strip_ws("name") != "") & ~is_address("name"))
-    exact = res.resolve_exact(names, mapping)
+def _exact_misses(names: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Those of ``names`` that are neither blank nor addresses and miss the exact lookup."""
+    looked_up = names.filter((strip_ws("name") != "") & ~is_address("name"))
+    exact = res.resolve_exact(looked_up, mapping)
     return exact.filter(F.col("email").isNull()).select("name")
 
 
 def resolve_partial(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest mapping entry containing, or contained in, each exact-miss name."""
     t = Tables(spark, base_dir)
-    mapping = build_mapping(t.user_map)
-    return res.resolve_partial(_lookup_names(t, mapping), mapping)
+    mapping = reliable_checkpoint(build_mapping(t.user_map))
+    misses = reliable_checkpoint(_exact_misses(all_names(t.request_lines), mapping))
+    return res.resolve_partial(misses, mapping)
 
 
 RESOLVE_PARTIAL_SQL = f"""
@@ -80,10 +82,10 @@ GROUP BY l.name
 def resolve_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """First address-book entry whose display name contains each remaining name."""
     t = Tables(spark, base_dir)
-    mapping = build_mapping(t.user_map)
-    misses = _lookup_names(t, mapping)
+    mapping = reliable_checkpoint(build_mapping(t.user_map))
+    misses = reliable_checkpoint(_exact_misses(all_names(t.request_lines), mapping))
     partial = res.resolve_partial(misses, mapping)
-    remaining = misses.join(partial.select("name"), "name", "left_anti")
+    remaining = reliable_checkpoint(misses.join(partial.select("name"), "name", "left_anti"))
     return res.resolve_directory(remaining, t.directory_entries)
 
 
@@ -210,11 +212,12 @@ def partial_match_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digest requesters addressed through a partial match, with candidates and items."""
     t = Tables(spark, base_dir)
     items = item_ops.digest_items(t.request_lines)
-    mapping = build_mapping(t.user_map)
-    resolved = resolve_items(items, mapping, t.directory_entries)
-    partial_names = resolved.filter(F.col("method") == res.PARTIAL).select("name")
-    detail = res.resolve_partial(partial_names, mapping)
-    counts = items.groupBy(F.col("requester").alias("name")).agg(F.count(F.lit(1)).alias("item_count"))
+    mapping = reliable_checkpoint(build_mapping(t.user_map))
+    counts = reliable_checkpoint(
+        items.groupBy(F.col("requester").alias("name")).agg(F.count(F.lit(1)).alias("item_count")))
+    # A name that misses the exact lookup and fits an entry partly is addressed that way.
+    misses = reliable_checkpoint(_exact_misses(counts.select("name"), mapping))
+    detail = res.resolve_partial(misses, mapping)
     return (detail.join(counts, "name")
             .select(F.col("name").alias("requester"), "matched_key", "email", "candidates", "item_count"))
 
@@ -354,9 +357,13 @@ SELECT name AS requester, email AS to_address, email IS NOT NULL AS sendable FRO
 
 def head_with_remainder(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """First n requesters and first n unmapped users by name, with how many remain."""
-    _, resolved = _items_resolved(Tables(spark, base_dir))
-    listings = [("requesters", resolved.select(F.col("name").alias("entry"))),
-                ("unmapped", unmapped(resolved).select(F.col("username").alias("entry")))]
+    t = Tables(spark, base_dir)
+    names = reliable_checkpoint(item_names(item_ops.digest_items(t.request_lines)))
+    resolved = res.resolve_cascade(names, build_mapping(t.user_map), t.directory_entries)
+    # Each listing is read twice, for its size and its head; the tiers run once.
+    missing = reliable_checkpoint(unmapped(resolved).select("username"))
+    listings = [("requesters", names.select(F.col("name").alias("entry"))),
+                ("unmapped", missing.select(F.col("username").alias("entry")))]
     out = None
     for label, df in listings:
         size = df.select(F.count(F.lit(1))).scalar()

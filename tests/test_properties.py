@@ -19,12 +19,17 @@ def _norm(s: str) -> str:
 @SETTINGS
 @given(names=st.lists(WORD, min_size=1, max_size=8, unique=True),
        keys=st.lists(st.text(st.sampled_from(list("AB1")), min_size=1, max_size=5), min_size=1, max_size=8, unique=True))
-def test_partial_matches_equal_nested_loop(spark, names, keys):
+def test_partial_tier_equals_nested_loop(spark, names, keys):
     mapping = spark.createDataFrame([(k, f"{i}@example.com", i) for i, k in enumerate(keys)],
                                     "user_key string, email string, pos bigint")
     df = spark.createDataFrame([(n,) for n in names], "name string")
-    got = {(r.name, r.user_key) for r in resolution.partial_matches(df, mapping).collect()}
-    want = {(n, k) for n in names for k in keys if _norm(n) and (_norm(n) in k or k in _norm(n))}
+    got = {r.name: (r.matched_key, r.matched_pos, r.email, r.candidates)
+           for r in resolution.resolve_partial(df, mapping).collect()}
+    want = {}
+    for n in names:
+        hits = [(k, i, f"{i}@example.com") for i, k in enumerate(keys) if _norm(n) and (_norm(n) in k or k in _norm(n))]
+        if hits:
+            want[n] = (*hits[0], len(hits))
     assert got == want
 
 
