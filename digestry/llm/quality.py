@@ -8,7 +8,7 @@ Spark column expression over the statistics.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add, and_, eq
 
@@ -45,17 +45,19 @@ def text_statistics(text: str | None) -> list[float]:
             sum(map(eq, words, words[1:])) / n, n / len(lines), len(set(lines)) / len(lines)]
 
 
-def statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the ``STATISTICS`` of each row of ``docs`` (doc_id, text)."""
+def statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``keep`` and the ``STATISTICS`` of each row of ``docs`` (doc_id, text)."""
+    kept = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in keep)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([text_statistics(t.as_py()) for t in batch["text"]], float).reshape(-1, len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *map(pa.array, found.T)],
-                                             names=["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), *(batch[c] for c in keep), *map(pa.array, found.T)],
+                names=["doc_id", *keep, *STATISTICS])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        measure, f"doc_id long, {kept}" + ", ".join(f"{s} double" for s in STATISTICS))
 
 
 def holds(rule: Rule, x: np.ndarray) -> np.ndarray:
@@ -136,8 +138,8 @@ def compile_rules(bias: float, rules: list[tuple[Rule, float]]) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
-    """doc_id, the statistics and ``score`` for each row of ``docs`` (doc_id, text).
+def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``keep``, the statistics and ``score`` for each row of ``docs`` (doc_id, text).
 
     The model is fitted on up to ``sample_rows`` of the documents named in ``labels``
     (doc_id, label 0 or 1; null labels are ignored), drawn by a hash of doc_id;
@@ -146,7 +148,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000)
     null doc_id are scored but not learned from; repeated rows stay repeated; other
     columns are ignored.
     """
-    measured = stored(statistics(docs), "text-statistics")
+    measured = stored(statistics(docs, keep), "text-statistics")
     drawn = (measured.join(labels.filter("label is not null").select("doc_id", "label"), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(*STATISTICS, "label").toPandas())
     bias, rules = fit_rules(drawn[list(STATISTICS)].to_numpy(float), drawn["label"].to_numpy(float))

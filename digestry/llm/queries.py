@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,19 +55,21 @@ def training_labels(spark: SparkSession, folder: str, label: str, training: Colu
     return table(spark, folder, "labels").filter(training).select("doc_id", F.col(label).alias("label"))
 
 
-def toxicity_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Every document's toxicity, learned from two thirds of the labelled ones."""
+def toxicity_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labelled ones, with the columns ``keep``."""
     docs = table(spark, folder, "documents") if docs is None else docs
-    scored = toxicity.toxicity_scores(docs, training_labels(spark, folder, "toxic", fold(3) != 1))
-    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+    scored = toxicity.toxicity_scores(docs, training_labels(spark, folder, "toxic", fold(3) != 1), keep=keep)
+    return scored.select("doc_id", *keep, (fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), *toxicity.CLAUSES)
 
 
-def quality_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Every document's quality, learned from four fifths of the labelled ones."""
+def quality_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Every document's quality, learned from four fifths of the labelled ones, with the columns ``keep``."""
     docs = table(spark, folder, "documents") if docs is None else docs
-    scored = quality.quality_scores(docs, training_labels(spark, folder, "quality", fold(5) != 0))
-    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
+    scored = quality.quality_scores(docs, training_labels(spark, folder, "quality", fold(5) != 0), keep=keep)
+    return scored.select("doc_id", *keep, (fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -163,18 +163,21 @@ def matched_clauses(text: str | None, stems: frozenset[str] = frozenset()) -> li
     return list(counts.values())
 
 
-def clause_counts(docs: DataFrame, stems: Iterable[str] = ()) -> DataFrame:
-    """doc_id and one count per kind of clause for each row of ``docs`` (doc_id, text)."""
+def clause_counts(docs: DataFrame, stems: Iterable[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``keep`` and one count per kind of clause for each row of ``docs`` (doc_id, text)."""
     stems = frozenset(stems)
+    kept = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in keep)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [matched_clauses(t.as_py(), stems) for t in batch["text"]]
             columns = np.array(found, np.int32).reshape(-1, len(CLAUSES)).T
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *map(pa.array, columns)],
-                                             names=["doc_id", *CLAUSES])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), *(batch[c] for c in keep), *map(pa.array, columns)],
+                names=["doc_id", *keep, *CLAUSES])
 
-    return docs.select("doc_id", "text").mapInArrow(match, "doc_id long, " + ", ".join(f"{c} int" for c in CLAUSES))
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        match, f"doc_id long, {kept}" + ", ".join(f"{c} int" for c in CLAUSES))
 
 
 def _sample_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +264,8 @@ def toxicity(weights: Iterable[float]) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> DataFrame:
-    """doc_id, clause counts and ``score`` for each row of ``docs`` (doc_id, text).
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns ``keep``, clause counts and ``score`` for each row of ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, label) are the documents to learn from; stems are learned from up
     to ``sample_rows`` of each label, clause weights from all. Null and empty
@@ -270,5 +273,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000)
     scored but never learned from; repeated rows stay repeated; other columns are
     ignored.
     """
-    counts = stored(clause_counts(docs, learn_stems(docs, labels, sample_rows)), "clauses")
+    counts = stored(clause_counts(docs, learn_stems(docs, labels, sample_rows), keep), "clauses")
     return counts.withColumn("score", toxicity(fit_clause_weights(counts, labels)))
