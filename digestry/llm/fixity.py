@@ -69,7 +69,10 @@ def archive_files(pages: DataFrame, pages_per_file: int = 500, compressed: bool
     """``pages`` (page_id, url, html) as archive files: path and content.
 
     Pages go to files by ranges of page_id, in order. A null html is an empty body,
-    a null url an empty address, and a null page_id goes to a file of its own.
+    a null url an empty address, and pages with a null page_id go to files of their own.
+    Where ids repeat or are null, more than ``pages_per_file`` pages can fall into one
+    range. They are dealt to several files of about that many by a hash of their
+    content, so that no task has to hold them all.
     """
 
     def write(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -79,12 +82,35 @@ def archive_files(pages: DataFrame, pages_per_file: int = 500, compressed: bool
             head = (f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: {row.url or ''}\r\n"
                     f"Content-Type: text/html\r\nContent-Length: {len(body)}\r\n\r\n")
             record = head.encode("utf-8", "replace") + body + b"\r\n\r\n"
-            records.append(gzip.compress(record, mtime=0) if compressed else record)
+            records += [gzip.compress(record, mtime=0) if compressed else record] * row.copies
         return pd.DataFrame({"path": [key[0]], "content": [b"".join(records)]})
 
     part = F.coalesce(F.format_string("pages-%08d.warc", F.floor(F.col("page_id") / pages_per_file)), F.lit("pages-null.warc"))
-    return (pages.select("page_id", "url", "html", part.alias("path")).groupBy("path")
-            .applyInPandas(write, "path string, content binary"))
+    pages = pages.select("page_id", "url", "html", part.alias("path"))
+    dealt = pages.withColumn("copies", F.lit(1).cast("long"))
+    crowded = stored(pages.groupBy("path").agg(F.ceil(F.count(F.lit(1)) / pages_per_file).alias("parts"))
+                     .filter("parts > 1"), "crowded-ranges")
+    if not crowded.isEmpty():
+        # One short row for each range with more pages than a file takes, so every task can hold them.
+        ranges = F.broadcast(crowded)
+        dealt = dealt.join(ranges, "path", "left_anti").unionByName(split_ranges(pages.join(ranges, "path"), pages_per_file))
+    return dealt.groupBy("path").applyInPandas(write, "path string, content binary")
+
+
+def split_ranges(pages: DataFrame, pages_per_file: int) -> DataFrame:
+    """``pages`` (page_id, url, html, path, parts) dealt to ``parts`` files per path.
+
+    Equal pages become rows with a number of ``copies``, a tenth of a file at most, so
+    copies of one page are dealt to several files too.
+    """
+    most = max(1, pages_per_file // 10)
+    content = ["path", "parts", "page_id", "url", "html"]
+    lots = (pages.groupBy(*content).agg(F.count(F.lit(1)).alias("n"))
+            .select(*content, "n", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / most))).alias("lot")))
+    file = F.pmod(F.xxhash64("page_id", "url", "html", "lot"), F.col("parts"))
+    return lots.select("page_id", "url", "html",
+                       F.concat(F.substring_index("path", ".", 1), F.format_string("-%06d.warc", file)).alias("path"),
+                       F.least(F.lit(most), F.col("n") - F.col("lot") * most).alias("copies"))
 
 
 def hash_tree(records: DataFrame) -> DataFrame:

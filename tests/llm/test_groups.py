@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -108,3 +110,13 @@ def test_fixity_audit_finds_the_damage_only(spark):
         assert {(r["file"], r["offset"], r["finding"]) for r in found} == {
             (*rows[10][:2], "altered"), (*rows[50][:2], "missing"), ("zz.warc", 0, "added")}
         assert fixity.differing_records(tree, tree).count() == 0
+
+
+def test_archive_splits_crowded_ranges(spark):
+    rows = [*[(None, f"u{i}", "x") for i in range(300)], *[(7, "same", "copy")] * 300, *[(i, f"v{i}", None) for i in range(100, 150)]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    records = fixity.warc_records(fixity.archive_files(pages, 50)).collect()
+    urls = Counter(r["record"].split(b"URI: ")[1].split(b"\r\n")[0].decode() for r in records)
+    assert urls == Counter(url for _, url, _ in rows)
+    files = Counter(r["file"] for r in records)
+    assert max(files.values()) <= 150 and files["pages-00000002.warc"] == 50
