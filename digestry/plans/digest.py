@@ -320,7 +320,8 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
     t, items, mapping = _run_inputs(spark, base_dir)
     # The mark is set first: lines that land from now on belong to the next refresh.
     high = t.request_lines.agg(F.max("loaded_at")).first()[0]
-    items = items.filter(F.col("loaded_at") <= F.lit(high).cast("timestamp_ntz"))
+    # A line without a load time changes nothing, but a digest covers it like any other.
+    items = items.filter(F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.lit(high).cast("timestamp_ntz")))
     changed = reliable_checkpoint(changed_requesters(items, since))
     their_items = items.join(changed.select("requester"), "requester", "left_semi")
     msgs = build_messages(their_items, mapping, t.directory_entries, run_ts)

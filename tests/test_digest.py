@@ -179,6 +179,21 @@ def test_lines_that_land_during_a_refresh_come_next(spark, scratch):
     assert digest.run_changed_refresh(spark, base, base + "/out", "F3")["since"] == datetime(2026, 1, 3)
 
 
+def test_refresh_covers_lines_without_load_time(spark, scratch):
+    who = "someone@example.com"
+    rows = [("wb1", i, "s", who, "On order", at) for i, at in enumerate((datetime(2026, 1, 1), None, None))]
+    schema = "workbook string, row_idx bigint, sheet_name string, requester string, status string, loaded_at timestamp_ntz"
+    base = scratch + "/refresh-null"
+    for name, columns in SCHEMAS.items():
+        if name != "request_lines":
+            spark.createDataFrame([], columns).write.parquet(f"{base}/{name}.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(f"{base}/request_lines.parquet")
+    digest.run_changed_refresh(spark, base, base + "/out", "F1")
+    wanted = digest.changed_requesters_digest(spark, base).select("requester", "item_count", "subject").collect()
+    assert [(r.requester, r.item_count) for r in wanted] == [(who, 3)]
+    assert [r.subject for r in spark.read.parquet(base + "/out/outbox").collect()] == [wanted[0].subject]
+
+
 def test_hot_requester_spread_over_blocks(spark):
     from digestry.operators.render import digest_parts
 
