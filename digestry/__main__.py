@@ -69,8 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     from .plans import digest, workbooks
 
     if args.command == "preview":
-        digest.preview_run(spark, args.tables).show(args.limit, truncate=60)
-        result = None
+        result = digest.run_preview(spark, args.tables, args.limit)
     elif args.command == "digest":
         result = digest.run_request_digest(spark, args.tables, args.out, args.run_id, args.mode)
     elif args.command == "demo":

@@ -244,6 +244,17 @@ def _resolved_once(items: DataFrame, mapping: DataFrame, directory: DataFrame) -
     return reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, directory))
 
 
+def run_preview(spark: SparkSession, base_dir: str, limit: int = 20) -> dict:
+    """Dry run: prints the first ``limit`` messages and every requester without an
+    address; returns how many messages there are, resolved and unresolved."""
+    previews = reliable_checkpoint(preview_run(spark, base_dir))
+    previews.show(limit, truncate=60)
+    for row in previews.filter(~F.col("email_found")).select("requester").orderBy("requester").toLocalIterator():
+        print(f"no address: {row.requester}")
+    total, resolved = previews.agg(F.count(F.lit(1)), F.count_if("email_found")).first()
+    return {"total": total, "resolved": resolved, "unresolved": total - resolved}
+
+
 def run_request_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, mode: str = "preview",
                        run_ts: datetime | None = None, text: DigestText = DigestText()) -> dict:
     """Digest run over landed lines: writes the outbox partition (run_id, mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from datetime import datetime
@@ -123,3 +124,16 @@ def test_demo_job_and_refresh(spark, small_dir):
     second = digest.run_changed_refresh(spark, small_dir, out, "F2", datetime(2026, 1, 2))
     assert first["since"] is None and second["since"] is not None
     assert spark.read.parquet(out + "/outbox").filter("run_id = 'F2'").count() == 0
+
+
+def test_preview_command_reports_counts_and_missing_addresses(spark, small_dir, capsys):
+    from digestry.__main__ import main
+    from digestry.plans import digest, resolution
+
+    assert main(["preview", "--tables", small_dir, "--limit", "1"]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    counts = resolution.resolution_counts(spark, small_dir).first().asDict()
+    assert json.loads(printed[-1]) == counts
+    missing = digest.preview_run(spark, small_dir).filter("NOT email_found").collect()
+    named = [line.removeprefix("no address: ") for line in printed if line.startswith("no address: ")]
+    assert named == sorted(r.requester for r in missing) and len(named) == counts["unresolved"]
