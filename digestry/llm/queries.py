@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, embedding_dedup, interpolation, nearest, packing, quality, simhash, token_files, toxicity
+from . import (
+    byte_pairs, collocations, decontamination, embedding_dedup, interpolation, nearest, packing, quality, simhash, token_files,
+    toxicity,
+)
 
 END_ID = 1
 
@@ -100,3 +103,17 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that occur in benchmark items, in runs of ten, and a digest of these items."""
+    found = decontamination.contaminated_words(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    scored = collocations.collocations(table(spark, folder, "documents"), least=30, absorbed_percent=80)
+    return collocations.best_collocations(scored, 2000).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
