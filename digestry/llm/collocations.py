@@ -10,20 +10,20 @@ a table of phrases in memory.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
 from .wordcodes import BitFilter, chunks, numbered, phrase_code, sequence_codes
 
-# A word, or a run of the signs and line breaks that no phrase goes across.
-TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
-BREAKS = b".,;:!?\n\x0b\x0c\r"
+# Signs and line breaks that no phrase goes across. Tasks write each of them as a word of its own, BREAK.
+BREAKS, BREAK = b".,;:!?\n\x0b\x0c\r", b"."
+LOWERED = bytes(BREAK[0] if c in BREAKS else c for c in bytes(range(256)).lower())
 MOST_WORDS = 4
 UNKNOWN_LANG = "und"
 
@@ -35,26 +35,30 @@ def phrase_counts(docs: DataFrame, lengths: Sequence[int], known: BitFilter | No
     single words are counted, a row with a null phrase has the number of all words.
     """
 
-    def count(tokens: list[bytes]) -> Iterator[tuple[bytes | None, int]]:
-        numbers, codes = numbered(tokens)
-        word = np.fromiter((t[0] not in BREAKS for t in dict.fromkeys(tokens)), bool, len(codes))[numbers]
-        usable = word
+    def count(text: bytes) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        numbers, codes, words = numbered([BREAK, *text.translate(LOWERED).replace(BREAK, b" " + BREAK + b" ").split()])
+        usable = word = numbers > 0
         if known:
             usable = known.has(sequence_codes(codes[numbers], known_words))
             for i in range(known_words):
                 usable &= word[i:i + len(usable)]
         if 1 in lengths:
-            yield None, int(word.sum())
+            yield pa.nulls(1, pa.binary()), np.array([word.sum()])
+        words = pa.array(words, pa.binary())
         for length in lengths:
             parts = length - (known_words or 1) + 1
             n = max(len(usable) - parts + 1, 0)
             at = np.flatnonzero(np.all([usable[i:i + n] for i in range(parts)], axis=0))
-            phrase = numbers[at]
+            # Distinct phrases one word longer each time: the number of the phrase so far, then the new word.
+            phrase, found = numbers[at], [np.arange(len(words))]
             for i in range(1, length):
-                phrase = np.unique(phrase << 32 | numbers[at + i], return_inverse=True)[1]
-            _, first, times = np.unique(phrase, return_index=True, return_counts=True)
-            for i, n in zip(at[first].tolist(), times.tolist()):
-                yield b" ".join(tokens[i:i + length]), n
+                if i > 1:
+                    longer, phrase = np.unique(phrase, return_inverse=True)
+                    found = [*(f[longer >> 32] for f in found), longer & 0xFFFFFFFF]
+                phrase = phrase << 32 | numbers[at + i]
+            phrase, times = np.unique(phrase, return_counts=True)
+            found = [*(f[phrase >> 32] for f in found), phrase & 0xFFFFFFFF] if length > 1 else [phrase]
+            yield pc.binary_join_element_wise(*(words.take(pa.array(f)) for f in found), b" "), times
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -62,10 +66,9 @@ def phrase_counts(docs: DataFrame, lengths: Sequence[int], known: BitFilter | No
             for lang, text in zip(chunk["lang"].to_pylist(), chunk["text"].to_pylist()):
                 texts.setdefault(lang, []).append(text or b"")
             for lang, found in texts.items():
-                phrases, times = zip(*count(TOKEN.findall(b"\n".join(found).lower())), (None, 0))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(times), pa.string()), pa.array(phrases, pa.binary()), pa.array(times, pa.int64())],
-                    names=["lang", "phrase", "a"])
+                for phrases, times in count(BREAK.join(found)):
+                    yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(times), int))), phrases, pa.array(times)],
+                                                     names=["lang", "phrase", "a"])
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), F.col("text").cast("binary").alias("text"))
     return (texts.mapInArrow(read, "lang string, phrase binary, a long").filter("a > 0")

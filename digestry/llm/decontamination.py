@@ -55,7 +55,7 @@ def fingerprints(texts: DataFrame, window: int, gram: int, short: list[int] | No
             sizes = np.array([len(w) for w in each])
             begins = np.cumsum(sizes) - sizes
             words = [w for found in each for w in found]
-            numbers, codes = numbered(words)
+            numbers, codes, _ = numbered(words)
             owner, codes = np.repeat(np.arange(len(each)), sizes), codes[numbers]
             found = [[] for _ in each]
 

@@ -31,11 +31,11 @@ class Numbers(dict):
         return number
 
 
-def numbered(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number, and the 64-bit code of each number."""
+def numbered(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Each word's number, and the 64-bit codes and the words that the numbers stand for."""
     known = Numbers()
     numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    return numbers, np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in known), np.uint64, len(known))
+    return numbers, np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in known), np.uint64, len(known)), list(known)
 
 
 def sequence_codes(codes: np.ndarray, length: int) -> np.ndarray:

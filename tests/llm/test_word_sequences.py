@@ -74,7 +74,7 @@ def test_bit_filter_never_misses_a_member(spark):
 
 def test_phrase_codes_of_tasks_and_of_spark_agree(spark):
     words = ["über", "a", "dog"]
-    numbers, codes = wordcodes.numbered([w.encode() for w in words])
+    numbers, codes, _ = wordcodes.numbered([w.encode() for w in words])
     row = spark.range(1).select(wordcodes.phrase_code([F.lit(w) for w in words])).first()
     assert wordcodes.sequence_codes(codes[numbers], 3).astype(np.int64).tolist() == [row[0]]
 
