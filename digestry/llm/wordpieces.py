@@ -4,6 +4,10 @@ Tokenizers of the byte-level and word-end kinds never join a word to the white
 space that follows it. A text may therefore be cut before every run of white
 space without changing its ids, and each distinct piece has to be encoded only
 once per batch of texts.
+
+Many tokenizers fold case and drop white space themselves. For texts in Latin-1, where
+folding is the same everywhere, this is done before the pieces are looked up: more of
+them are equal then, and the tokenizer can skip its own, slower way.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 # White space as Unicode defines it: what Python's \s matches, without U+001C to U+001F.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WORDS = re.compile(r"[\S\x1c-\x1f]+")
+LATIN_SIGNS = "".join(chr(c) for c in range(33, 256) if not chr(c).isspace())
 # Bytes that a worker's recent pieces may take; those it met before them may take as much again.
 MEMORY_BYTES = 90_000_000
 # What a remembered piece takes besides its text and ids.
@@ -57,6 +63,13 @@ class PieceMemory:
             self.held += ENTRY_BYTES + len(piece) + len(packed)
 
 
+def is_latin(text: str) -> bool:
+    try:
+        return text.encode("latin-1") is not None
+    except UnicodeEncodeError:
+        return False
+
+
 class WordEncoder:
     """Encodes whole texts to packed ids with a tokenizer file."""
 
@@ -64,19 +77,28 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.unfolding = Tokenizer.from_file(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+        self.tokenizer.encode_special_tokens = self.unfolding.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.folds = (normalizer is not None and normalizer.normalize_str(LATIN_SIGNS) == LATIN_SIGNS.lower()
+                      and not self.tokenizer.encode(" \t\n", add_special_tokens=False).ids)
+        if self.folds:
+            self.unfolding.normalizer = None
         self.memory = PieceMemory(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        together = "".join(pieces)
+        folded = self.folds and is_latin(together) and together == together.lower()
+        tokenizer = self.unfolding if folded else self.tokenizer
         for at in range(0, len(pieces), 20_000):
-            for found in self.tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
+            for found in tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
                 ids = found.ids
                 yield struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text has none."""
-        return self.memory.packed([PIECES.findall(text or "")])[0]
+        text = text or ""
+        return self.memory.packed([WORDS.findall(text.lower()) if self.folds and is_latin(text) else PIECES.findall(text)])[0]
 
 
 @functools.lru_cache(maxsize=2)
