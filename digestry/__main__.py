@@ -6,9 +6,12 @@
     python -m digestry live      --tables DIR --out DIR --run-id ID --sender NAME --confirm "SEND LIVE"
     python -m digestry refresh   --tables DIR --out DIR --run-id ID
     python -m digestry workbooks --tables DIR --out DIR --run-id ID [--mode preview]
+    python -m digestry folder    --books DIR --out DIR --run-id ID [--mode preview] [--tables DIR]
+    python -m digestry resend    --tables DIR --out DIR --run-id ID --sender NAME --confirm "SEND LIVE"
     python -m digestry diagnose  --tables DIR --out DIR
     python -m digestry bootstrap --tables DIR --out DIR
-    python -m digestry upsert    --tables DIR --out DIR
+    python -m digestry upsert    --tables DIR --out DIR [--form DIR]
+    python -m digestry mapping   --tables DIR --out DIR [--form DIR]
     python -m digestry decode    --books DIR --out DIR
     python -m digestry query     --tables DIR --name QUERY [--limit N]
 
@@ -33,11 +36,11 @@ def _session(master: str | None) -> SparkSession:
 
 
 def _queries():
-    from .plans import analytics, digest, dispatch, lines, mapping, resolution, workbooks
+    from .plans import analytics, digest, dispatch, folder, lines, mapping, resend, resolution, tracking, workbooks
     from .streaming import jobs as streams
 
     found = {}
-    for module in (analytics, digest, dispatch, lines, mapping, resolution, workbooks, streams):
+    for module in (analytics, digest, dispatch, folder, lines, mapping, resend, resolution, tracking, workbooks, streams):
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
@@ -49,8 +52,8 @@ def _queries():
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="digestry", description="Request digest jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("preview", "digest", "demo", "live", "refresh", "workbooks", "diagnose", "bootstrap", "upsert",
-                 "decode", "query"):
+    for name in ("preview", "digest", "demo", "live", "refresh", "workbooks", "folder", "resend", "diagnose", "bootstrap",
+                 "upsert", "mapping", "decode", "query"):
         p = sub.add_parser(name)
         p.add_argument("--tables", help="folder with the input parquet tables")
         p.add_argument("--out", help="output folder (outbox, reports, mapping versions)")
@@ -59,15 +62,18 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tester", action="append", default=[])
         p.add_argument("--sender", default="Request Desk")
         p.add_argument("--confirm")
-        p.add_argument("--books", help="folder of .xlsx workbooks to decode")
+        p.add_argument("--books", help="folder of .xlsx workbooks")
+        p.add_argument("--form", help="parquet table of a filled-in form of unmapped users")
         p.add_argument("--name", help="query name")
         p.add_argument("--limit", type=int, default=20)
         p.add_argument("--master", help="Spark master for runs outside spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = _session(args.master)
 
-    from .plans import digest, workbooks
+    from .plans import digest, folder, mapping, resend, workbooks
+    from .sources.tables import Tables
 
+    form = spark.read.parquet(args.form) if args.form else None
     if args.command == "preview":
         result = digest.run_preview(spark, args.tables, args.limit)
     elif args.command == "digest":
@@ -84,8 +90,13 @@ def main(argv: list[str] | None = None) -> int:
         result = workbooks.run_workbook_diagnosis(spark, args.tables, args.out)
     elif args.command == "bootstrap":
         result = digest.run_mapping_bootstrap(spark, args.tables, args.out)
-    elif args.command == "upsert":
-        result = digest.run_mapping_upsert(spark, args.tables, args.out)
+    elif args.command in ("upsert", "mapping"):
+        result = mapping.run_mapping_refresh(spark, args.tables, args.out, form, use_directory=args.command == "mapping")
+    elif args.command == "folder":
+        directory = Tables(spark, args.tables).directory_entries if args.tables else None
+        result = folder.run_folder_digest(spark, args.books, args.out, args.run_id, args.mode, directory)
+    elif args.command == "resend":
+        result = resend.run_resend(spark, args.tables, args.out, args.run_id, args.sender, args.confirm)
     elif args.command == "decode":
         from .sources.xlsx import land_workbooks
 

@@ -41,3 +41,20 @@ def failed_deliveries(log: DataFrame) -> DataFrame:
             .select("run_id", "requester", F.col("_l.outcome").alias("last_outcome"),
                     F.col("_l.error").alias("last_error"), "attempts",
                     F.col("_l.logged_at").alias("last_logged_at")))
+
+
+def last_attempts(outbox: DataFrame, log: DataFrame) -> DataFrame:
+    """Per requester, the latest live run that wrote to them: (requester, last_run_id, last_outcome).
+
+    A run is known from its message in ``outbox`` or from its records in ``log``. Its outcome is
+    that of its latest record, or ``none`` without one. Requesters are told apart by exact text.
+    """
+    live = F.col("mode") == "live"
+    record = F.struct("logged_at", "log_id", "outcome")
+    rows = (outbox.filter(live).select("requester", "run_id", F.col("written_at").alias("at"))
+            .unionByName(log.filter(live).select("requester", "run_id", F.col("logged_at").alias("at"), record.alias("record")),
+                         allowMissingColumns=True))
+    attempts = rows.groupBy("requester", "run_id").agg(F.max("at").alias("at"), F.max("record").alias("record"))
+    outcome = F.coalesce(F.col("record.outcome"), F.lit("none")).alias("outcome")
+    return (attempts.groupBy("requester").agg(F.max_by(F.struct("run_id", outcome), F.struct("at", "run_id")).alias("last"))
+            .select("requester", F.col("last.run_id").alias("last_run_id"), F.col("last.outcome").alias("last_outcome")))

@@ -19,6 +19,7 @@ from ..config import (
 )
 from ..functions.fmt import content_stamp, percentage
 from ..functions.text import normalize_key, strip_ws
+from .ordering import global_rank
 
 
 def valid_mapping_rows(user_map: DataFrame) -> DataFrame:
@@ -55,7 +56,12 @@ def mapping_conflicts(user_map: DataFrame) -> DataFrame:
 
 
 def valid_overrides(overrides: DataFrame) -> DataFrame:
-    """Filled-in override rows that name a user and give an address: (row_no, user_key, email)."""
+    """Filled-in override rows that name a user and give an address: (row_no, user_key, email).
+
+    A filled-in form of unmapped users has no row numbers; its rows count in the order of their names.
+    """
+    if "row_no" not in overrides.columns:
+        overrides = global_rank(overrides, "username", "row_no")
     ok = (F.col("username").isNotNull() & (strip_ws("username") != "")
           & F.col("email").isNotNull() & strip_ws("email").contains("@"))
     return overrides.filter(ok).select(
@@ -82,6 +88,28 @@ def upsert_mappings(mapping: DataFrame, overrides: DataFrame) -> DataFrame:
                          pos.cast("long").alias("pos"))
 
 
+def refresh_mapping(mapping: DataFrame, overrides: DataFrame, detailed: DataFrame) -> DataFrame:
+    """The mapping for the next runs: (user_key, email, pos, source), with ``pos`` from 1 without gaps.
+
+    Entries of ``mapping`` come first, with ``overrides`` merged in, then the users that only
+    ``detailed`` (a bootstrap result) has found, in the order of their names. ``source`` says
+    where an address is from: ``file``, ``manual`` or ``directory``.
+    """
+    corrected = valid_overrides(overrides).select("user_key").distinct().withColumn("_manual", F.lit(True))
+    merged = upsert_mappings(mapping, overrides).join(corrected, "user_key", "left")
+    # Users that differ in case alone share a key; the first of them by name stands for it.
+    found = (detailed.filter(F.col("Status") == BOOTSTRAP_RESOLVED).groupBy(F.upper("Username").alias("user_key"))
+             .agg(F.min(F.struct("Username", "Email")).alias("_first")).filter(F.col("user_key") != "ENG")
+             .join(merged, "user_key", "left_anti"))
+    entries = merged.select(
+        "user_key", "email", F.when(F.col("_manual"), F.lit("manual")).otherwise(F.lit("file")).alias("source"),
+        F.struct(F.lit(0).alias("late"), "pos", F.lit("").alias("name")).alias("_place"))
+    added = found.select(
+        "user_key", strip_ws("_first.Email").alias("email"), F.lit("directory").alias("source"),
+        F.struct(F.lit(1).alias("late"), F.lit(0).cast("long").alias("pos"), F.col("_first.Username").alias("name")).alias("_place"))
+    return global_rank(entries.unionByName(added), "_place", "pos").select("user_key", "email", "pos", "source")
+
+
 def duplicate_aliases(directory: DataFrame) -> DataFrame:
     """Alias keys (upper-cased, trimmed) held by two or more address-book entries."""
     key = F.upper(strip_ws("alias"))

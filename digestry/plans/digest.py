@@ -23,11 +23,12 @@ from ..config import (
 from ..functions.text import html_escape, truncate_preview
 from ..operators import items as item_ops
 from ..operators import resolution as res
-from ..operators.mapping import build_mapping, unmapped_report
+from ..operators.mapping import unmapped_report
 from ..operators.render import digest_page, digest_parts, digest_subject, page_top, render_digest, render_item_table
 from ..session import reliable_checkpoint
-from ..sinks.outbox import write_outbox, write_report, write_table
+from ..sinks.outbox import write_outbox, write_report
 from ..sources.tables import Tables, table_path
+from .mapping import current_mapping, run_mapping_refresh
 from .resolution import existing_attachments, item_names, unmapped
 
 MESSAGE_COLUMNS = ("requester", "to_address", "email_found", "item_count", "on_order", "received",
@@ -53,13 +54,13 @@ def build_messages(items: DataFrame, mapping: DataFrame, directory: DataFrame,
         F.col("total").alias("item_count"), "on_order", "received", "subject", "body")
 
 
-def _run_inputs(spark: SparkSession, base_dir: str, targets: Sequence[str] = TARGET_STATUSES):
+def _run_inputs(spark: SparkSession, base_dir: str, out_dir: str | None = None, targets: Sequence[str] = TARGET_STATUSES):
     t = Tables(spark, base_dir)
     # The declared schema would fill an absent column with nulls: look at the files' own.
     item_ops.require_columns(spark.read.parquet(table_path(base_dir, "request_lines")), "status", "requester")
     lines = t.request_lines
     # The mapping feeds every resolution of the run (requesters, CC lists): build it once.
-    return t, item_ops.digest_items(lines, targets), reliable_checkpoint(build_mapping(t.user_map))
+    return t, item_ops.digest_items(lines, targets), reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
 
 
 def request_digest_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc", mode: str = "preview",
@@ -264,7 +265,7 @@ def run_request_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     the filters. Rerunning the same run_id and mode replaces its partition.
     """
     run_ts = run_ts or datetime.now().replace(microsecond=0)
-    t, items, mapping = _run_inputs(spark, base_dir)
+    t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
     msgs = build_messages(items, mapping, t.directory_entries, run_ts, text=text, resolved=resolved)
@@ -282,7 +283,7 @@ def run_demo(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, test
     """Demo run: writes outbox partition (run_id, 'demo') and the unmapped report."""
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     testers = check_testers(testers)
-    t, items, mapping = _run_inputs(spark, base_dir)
+    t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
     msgs = build_messages(first_requesters(items), mapping, t.directory_entries, run_ts, resolved=resolved)
@@ -303,7 +304,7 @@ def run_live_dispatch(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     if confirm != LIVE_CONFIRMATION:
         raise PermissionError(f"a live run needs confirm={LIVE_CONFIRMATION!r}")
     run_ts = run_ts or datetime.now().replace(microsecond=0)
-    t, items, mapping = _run_inputs(spark, base_dir)
+    t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
     msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
@@ -328,7 +329,7 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
     except Exception as exc:  # first refresh: no marks yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    t, items, mapping = _run_inputs(spark, base_dir)
+    t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     # The mark is set first: lines that land from now on belong to the next refresh.
     high = t.request_lines.agg(F.max("loaded_at")).first()[0]
     # A line without a load time changes nothing, but a digest covers it like any other.
@@ -366,7 +367,7 @@ def write_unmapped_outputs(spark: SparkSession, base_dir: str, out_dir: str, mod
     from ..operators.mapping import unmapped_template
 
     run_ts = run_ts or datetime.now().replace(microsecond=0)
-    t, items, mapping = _run_inputs(spark, base_dir)
+    t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     resolved = _resolved_once(items, mapping, t.directory_entries)
     un = unmapped(resolved)
     return {"report": write_report(unmapped_report(un, mode, run_ts), out_dir, "unmapped_users", run_ts, mode),
@@ -376,16 +377,8 @@ def write_unmapped_outputs(spark: SparkSession, base_dir: str, out_dir: str, mod
 def run_mapping_upsert(spark: SparkSession, base_dir: str, out_dir: str, overrides: DataFrame | None = None,
                        run_ts: datetime | None = None) -> dict:
     """Write a new version of the mapping with the overrides merged in, and the
-    unmapped users recomputed against it."""
-    from ..operators.mapping import upsert_mappings
-
-    run_ts = run_ts or datetime.now().replace(microsecond=0)
-    t, items, mapping = _run_inputs(spark, base_dir)
-    merged = reliable_checkpoint(upsert_mappings(mapping, overrides if overrides is not None else t.manual_overrides))
-    path = write_table(merged, out_dir, f"mapping_{run_ts.strftime('%Y%m%d_%H%M%S')}")
-    un = unmapped(res.resolve_cascade(item_names(items), merged, t.directory_entries))
-    report = write_report(unmapped_report(un, "upsert", run_ts), out_dir, "unmapped_users", run_ts, "upsert")
-    return {"mapping": path, "unmapped_report": report}
+    unmapped users recomputed against it; the address book is left out."""
+    return run_mapping_refresh(spark, base_dir, out_dir, overrides, run_ts, use_directory=False)
 
 
 # ---------------------------------------------------------------- reference SQL

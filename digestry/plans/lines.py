@@ -18,6 +18,7 @@ from ..operators import items as ops
 from ..config import TARGET_STATUSES
 from ..operators.render import row_colour as colour_of
 from ..operators.ordering import group_positions
+from ..sinks.versions import newest_version, write_version
 from ..sources.tables import Tables
 from .sql import ITEMS, trim, norm
 
@@ -225,42 +226,29 @@ FROM ({ITEMS})
 """
 
 
-def merge_line_state(spark: SparkSession, lines: DataFrame, state_dir: str, run_id: str) -> str:
+def merge_line_state(spark: SparkSession, lines: DataFrame, state_dir: str) -> str:
     """Merge lines into the current-state table kept under ``state_dir``.
 
     The state holds, per (request_id, item_no), the latest row and the set of
     sheet positions seen so far; merging new lines keeps the later row and
     unions the positions, so reprocessing the same input changes nothing.
-    Each merge writes a new version folder and then a one-row pointer to it;
-    readers follow the pointer, so a failed merge leaves the old version live.
+    Each merge writes a new version, so one that broke off leaves the old one in use.
     """
-    from pyspark.errors import AnalysisException
-
-    pointer = f"{state_dir.rstrip('/')}/_current"
     keyed = lines.filter(F.col("request_id").isNotNull() & F.col("item_no").isNotNull())
     order = F.struct("changed_at", "loaded_at", "workbook", "row_idx")
     fresh = keyed.select("request_id", "item_no", order.alias("_order"),
                          F.struct("status", "requester", "qty", "due_date", "changed_at", "workbook").alias("_row"),
                          F.array(F.struct("workbook", "row_idx")).alias("_positions"))
-    try:
-        current = spark.read.parquet(pointer).first()["path"]
-        both = fresh.unionByName(spark.read.parquet(current))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        both = fresh
+    current = newest_version(spark, state_dir)
+    both = fresh if current is None else fresh.unionByName(current)
     merged = both.groupBy("request_id", "item_no").agg(
         F.max("_order").alias("_order"), F.max_by("_row", "_order").alias("_row"),
         F.array_distinct(F.flatten(F.collect_list("_positions"))).alias("_positions"))
-    version = f"{state_dir.rstrip('/')}/version={run_id}"
-    merged.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(version,)], "path string").write.mode("overwrite").parquet(pointer)
-    return version
+    return write_version(merged, state_dir)
 
 
 def read_line_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current state table in the latest_line_state layout."""
-    current = spark.read.parquet(f"{state_dir.rstrip('/')}/_current").first()["path"]
-    return spark.read.parquet(current).select(
+    return newest_version(spark, state_dir).select(
         "request_id", "item_no", "_row.status", "_row.requester", "_row.qty", "_row.due_date",
         "_row.changed_at", "_row.workbook", F.size("_positions").cast("long").alias("versions"))

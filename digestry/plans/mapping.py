@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RUN_TS
 from ..functions.fmt import content_stamp
 from ..operators import items as item_ops
 from ..operators import mapping as ops
+from ..operators.ordering import global_rank
+from ..session import reliable_checkpoint
+from ..sinks.outbox import write_report
+from ..sinks.versions import newest_version, write_version
 from ..sources.tables import Tables
 from .resolution import resolve_items, unmapped
 from .resolution import UNMAPPED_USERS_SQL
@@ -73,6 +78,29 @@ FROM m FULL OUTER JOIN o ON m.user_key = o.user_key
 """
 
 
+def mapping_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mapping brought up to date from mapping files, manual corrections and the address book."""
+    t = Tables(spark, base_dir)
+    detailed = ops.mapping_bootstrap(t.request_lines, t.directory_entries, DEFAULT_RUN_TS)
+    return ops.refresh_mapping(ops.build_mapping(t.user_map), t.manual_overrides, detailed)
+
+
+def mapping_refresh_sql() -> str:
+    return f"""
+WITH u AS ({UPSERT_MAPPINGS_SQL}),
+o AS (SELECT DISTINCT {norm('username')} AS user_key FROM manual_overrides
+      WHERE username IS NOT NULL AND {trim('username')} <> '' AND email IS NOT NULL AND contains({trim('email')}, '@')),
+d AS (SELECT upper(Username) AS user_key, min(Username COLLATE "binary") AS name, arg_min({trim('Email')}, Username) AS email
+      FROM ({MAPPING_BOOTSTRAP_SQL}) WHERE Status = 'RESOLVED' GROUP BY 1),
+a AS (SELECT user_key, email, 0 AS late, pos, '' AS name,
+             CASE WHEN user_key IN (SELECT user_key FROM o) THEN 'manual' ELSE 'file' END AS source FROM u
+      UNION ALL
+      SELECT user_key, email, 1, 0, name, 'directory' FROM d
+      WHERE user_key <> 'ENG' AND user_key NOT IN (SELECT user_key FROM u))
+SELECT user_key, email, row_number() OVER (ORDER BY late, pos, name COLLATE "binary") AS pos, source FROM a
+"""
+
+
 def duplicate_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Address-book aliases held by more than one entry."""
     return ops.duplicate_aliases(Tables(spark, base_dir).directory_entries)
@@ -167,3 +195,56 @@ SELECT username AS Username, '' AS Email, '' AS Full_Name, 'NEEDS_EMAIL' AS Stat
        'Please fill in Email column manually' AS Instructions
 FROM ({UNMAPPED_USERS_SQL})
 """
+
+
+MAPPING_REFRESH_SQL = mapping_refresh_sql()
+
+
+# ---------------------------------------------------------------- the mapping that runs use
+
+
+def mapping_folder(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/mapping"
+
+
+def current_mapping(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest mapping version under ``out_dir``, or one built from the mapping files if there is none."""
+    kept = newest_version(spark, mapping_folder(out_dir)) if out_dir else None
+    return ops.build_mapping(Tables(spark, base_dir).user_map) if kept is None else kept
+
+
+def all_corrections(spark: SparkSession, base_dir: str, out_dir: str, overrides: DataFrame | None) -> DataFrame:
+    """Manual corrections so far, oldest first: the table's, those of earlier runs, then ``overrides``.
+
+    Corrections given to a run are kept beside the mapping, so that later runs don't forget them.
+    """
+    kept = newest_version(spark, f"{mapping_folder(out_dir)}/corrections")
+    table = ops.valid_overrides(Tables(spark, base_dir).manual_overrides).withColumn("given", F.lit(0).cast("long"))
+    if overrides is not None:
+        last = 0 if kept is None else kept.agg(F.coalesce(F.max("given"), F.lit(0))).first()[0]
+        fresh = ops.valid_overrides(overrides).withColumn("given", F.lit(last + 1).cast("long"))
+        write_version(fresh if kept is None else kept.unionByName(fresh), f"{mapping_folder(out_dir)}/corrections")
+        kept = newest_version(spark, f"{mapping_folder(out_dir)}/corrections")
+    rows = table if kept is None else table.unionByName(kept)
+    order = F.struct("given", "row_no")
+    return global_rank(rows.select(F.col("user_key").alias("username"), "email", order.alias("order")), "order", "row_no")
+
+
+def run_mapping_refresh(spark: SparkSession, base_dir: str, out_dir: str, overrides: DataFrame | None = None,
+                        run_ts: datetime | None = None, use_directory: bool = True) -> dict:
+    """Write a new version of the mapping, which the runs that write to ``out_dir`` then use.
+
+    ``overrides`` are corrections by hand, such as the filled-in form of an earlier refresh. Writes the
+    report of the requesters that are still missing and the form for them, and returns how
+    many entries each source gave.
+    """
+    run_ts = run_ts or datetime.now().replace(microsecond=0)
+    t = Tables(spark, base_dir)
+    detailed = ops.mapping_bootstrap(t.request_lines, t.directory_entries if use_directory else t.directory_entries.limit(0), run_ts)
+    corrections = reliable_checkpoint(all_corrections(spark, base_dir, out_dir, overrides))
+    path = write_version(ops.refresh_mapping(ops.build_mapping(t.user_map), corrections, detailed), mapping_folder(out_dir))
+    mapping = current_mapping(spark, base_dir, out_dir)
+    missing = reliable_checkpoint(unmapped(resolve_items(item_ops.digest_items(t.request_lines), mapping, t.directory_entries)))
+    return {"mapping": path, "sources": {r["source"]: r["count"] for r in mapping.groupBy("source").count().collect()},
+            "unmapped_report": write_report(ops.unmapped_report(missing, "refresh", run_ts), out_dir, "unmapped_users", run_ts, "refresh"),
+            "template": write_report(ops.unmapped_template(missing), out_dir, "unmapped_template", run_ts)}

@@ -16,6 +16,7 @@ from ..operators.mapping import build_mapping
 from ..session import reliable_checkpoint
 from ..sources.tables import Tables
 from .digest import MESSAGE_COLUMNS, build_messages
+from .mapping import current_mapping
 
 
 def frames_of(t: Tables) -> DataFrame:
@@ -628,7 +629,7 @@ def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id
     landed = land_items(t.workbook_sheets.join(books, "workbook", "left_semi"),
                         t.sheet_cells.join(books, "workbook", "left_semi"))
     items = reliable_checkpoint(item_ops.digest_items(landed))
-    mapping = build_mapping(t.user_map)
+    mapping = reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
     resolved = reliable_checkpoint(resolve_items(items, mapping, t.directory_entries))
     msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
     write_outbox(msgs.filter("email_found").select(

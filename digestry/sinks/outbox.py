@@ -41,10 +41,3 @@ def write_report(report: DataFrame, out_dir: str, name: str, run_ts: datetime,
     path = report_path(out_dir, name, mode, run_ts)
     report.write.mode("overwrite").parquet(path)
     return path
-
-
-def write_table(df: DataFrame, out_dir: str, name: str) -> str:
-    """Write a whole result table (overwriting an earlier version)."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path

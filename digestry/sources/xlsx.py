@@ -7,7 +7,11 @@ not splittable, so parallelism is per file; everything after decoding (sheet
 discovery, landing, digests) is ordinary DataFrame work.
 
 Per sheet the decoder reports ``read_error`` instead of failing the job: a
-broken sheet is listed with its error and contributes no cells.
+broken sheet is listed with its error and contributes no cells. Cells leave a task
+while the sheet is still being read, so its memory doesn't grow with the rows.
+
+The usual and the strict dialect of the format differ only in their XML namespaces,
+which are therefore ignored (``{*}``).
 """
 
 from __future__ import annotations
@@ -19,22 +23,16 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import islice
 from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import SHEET_CELLS, WORKBOOK_SHEETS
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_R_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-
 # Built-in number formats that display dates or times (ECMA-376 numFmtId values).
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
@@ -64,11 +62,16 @@ def _is_date_format(code: str) -> bool:
     return bool(re.search(r"[dmyhs]", stripped)) and "general" not in stripped
 
 
+def _plain_text(item: ElementTree.Element) -> str:
+    """The text of a string item without the phonetic hints that may stand beside it."""
+    return "".join(t.text or "" for t in (*item.findall("{*}t"), *item.findall("{*}r/{*}t")))
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_plain_text(si) for si in root.findall("{*}si")]
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -76,9 +79,9 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     if "xl/styles.xml" not in zf.namelist():
         return set()
     root = ElementTree.fromstring(zf.read("xl/styles.xml"))
-    custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.findall("{*}numFmts/{*}numFmt")}
     dates = set()
-    for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)):
+    for i, xf in enumerate(root.findall("{*}cellXfs/{*}xf")):
         fmt = int(xf.get("numFmtId", "0"))
         if fmt in _DATE_FORMAT_IDS or (fmt in custom and _is_date_format(custom[fmt])):
             dates.add(i)
@@ -89,14 +92,16 @@ def _sheet_targets(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], bool]:
     """Ordered (sheet name, part path) pairs and whether the 1904 date system is used."""
     book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
     rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
-    pr = book.find("m:workbookPr", _NS)
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("{*}Relationship")}
+    pr = book.find("{*}workbookPr")
     date1904 = pr is not None and pr.get("date1904") in ("1", "true")
     sheets = []
-    for s in book.findall("m:sheets/m:sheet", _NS):
-        target = targets.get(s.get(_R_ID), "")
+    for s in book.findall("{*}sheets/{*}sheet"):
+        target = next((targets.get(value, "") for key, value in s.items() if key.endswith("}id")), "")
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         sheets.append((s.get("name"), path))
+    if not sheets:
+        raise ValueError("the workbook lists no sheets")
     return sheets, date1904
 
 
@@ -111,28 +116,29 @@ def _placed_cells(part: IO[bytes]):
 
     Rows and cells may leave out their position; they then follow the one before.
     """
-    row_idx = -1
-    for _, row in ElementTree.iterparse(part):
-        if row.tag != f"{{{_NS['m']}}}row":
+    row_idx, rows = -1, None
+    for event, row in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start" and row.tag.endswith("}sheetData"):
+            rows = row
+        if event == "start" or not row.tag.endswith("}row"):
             continue
         row_idx = int(row.get("r", row_idx + 2)) - 1
         col_idx = -1
-        for c in row.findall("m:c", _NS):
+        for c in row.findall("{*}c"):
             ref = c.get("r")
             col_idx = _column_index(ref) if ref else col_idx + 1
             yield row_idx, col_idx, c
-        row.clear()
+        rows.clear()
 
 
 def _sheet_cells(part: IO[bytes], strings: list[str], date_styles: set[int], date1904: bool):
     """(row_idx, col_idx, kind, value) for every cell element of one sheet part."""
     for row_idx, col_idx, c in _placed_cells(part):
         kind_attr = c.get("t", "n")
-        v = c.find("m:v", _NS)
+        v = c.find("{*}v")
         text = v.text if v is not None else None
         if kind_attr == "inlineStr":
-            text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            kind, value = "str", text
+            kind, value = "str", "".join(map(_plain_text, c.findall("{*}is")))
         elif text is None:
             kind, value = "blank", None
         elif kind_attr == "s":
@@ -148,58 +154,68 @@ def _sheet_cells(part: IO[bytes], strings: list[str], date_styles: set[int], dat
         yield row_idx, col_idx, kind, value
 
 
-def decode_workbook(path: str, content: bytes) -> list[tuple]:
-    """All rows of one workbook in DECODED_SCHEMA order.
+def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
+    """The rows of one workbook in DECODED_SCHEMA order, as they are read.
 
-    One marker row per sheet (row_idx null) carries its name and read error;
-    cell rows follow. An unreadable archive gives one marker row with the error.
+    The cells of a sheet come first, then one marker row (row_idx null) with its name and
+    read error. Cells of a sheet with an error are to be dropped. An unreadable archive
+    gives one marker row with the error.
     """
-    rows: list[tuple] = []
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         sheets, date1904 = _sheet_targets(zf)
         strings = _shared_strings(zf)
         date_styles = _date_styles(zf)
     except Exception as exc:  # the archive itself cannot be read
-        return [(path, 0, "", f"{type(exc).__name__}: {exc}", None, None, None, None)]
+        yield path, 0, "", f"{type(exc).__name__}: {exc}", None, None, None, None
+        return
     for idx, (name, part) in enumerate(sheets):
+        error = None
         try:
             with zf.open(part) as xml:
-                cells = list(_sheet_cells(xml, strings, date_styles, date1904))
+                for cell in _sheet_cells(xml, strings, date_styles, date1904):
+                    yield path, idx, name, None, *cell
         except Exception as exc:  # one broken sheet is reported, the others still decode
-            rows.append((path, idx, name, f"{type(exc).__name__}: {exc}", None, None, None, None))
-            continue
-        rows.append((path, idx, name, None, None, None, None, None))
-        rows.extend((path, idx, name, None, r, c, k, v) for r, c, k, v in cells)
-    return rows
+            error = f"{type(exc).__name__}: {exc}"
+        yield path, idx, name, error, None, None, None, None
+
+
+# Decoded rows that leave a task at a time.
+BATCH_ROWS = 20_000
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.split()[0] for f in DECODED_SCHEMA.split(", ")]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            frame = pd.DataFrame(decode_workbook(path, bytes(content)), columns=columns)
-            yield frame.astype({"sheet_idx": "Int32", "row_idx": "Int64", "col_idx": "Int32"})
+            rows = decode_workbook(path, bytes(content))
+            while part := list(islice(rows, BATCH_ROWS)):
+                yield pd.DataFrame(part, columns=columns).astype({"sheet_idx": "Int32", "row_idx": "Int64", "col_idx": "Int32"})
 
 
-def decode_files(spark: SparkSession, location: str, pattern: str = "*.xlsx", root: str | None = None) -> DataFrame:
-    """Decoded rows (DECODED_SCHEMA) of every workbook file under ``location``.
+def relative_path(path: str, root: str) -> Column:
+    """The file path in column ``path`` relative to ``root``, as manifests and listings name files."""
+    prefix = root.removeprefix("file:").rstrip("/") + "/"
+    return F.regexp_replace(path, "^(file:(//)?)?" + re.escape(prefix), "")
 
-    ``workbook`` is the file path relative to ``root`` (default: ``location``),
-    so names match the paths that manifests and listings use.
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(location).select("path", "content"))
-    decoded = files.mapInPandas(_decode_batches, DECODED_SCHEMA)
-    prefix = (root or location).rstrip("/") + "/"
-    rel = F.regexp_replace("workbook", "^(file:)?" + re.escape(prefix.replace("file:", "")), "")
-    return decoded.withColumn("workbook", rel)
+
+def workbook_files(spark: SparkSession, location: str | list[str], pattern: str = "*.xlsx") -> DataFrame:
+    """The files under ``location``: path, modificationTime, length and content, which is read only if used."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(location))
+
+
+def decode_files(files: DataFrame, root: str) -> DataFrame:
+    """Decoded rows (DECODED_SCHEMA) of ``files``; ``workbook`` is the file's path relative to ``root``."""
+    decoded = files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return decoded.withColumn("workbook", relative_path("workbook", root))
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(sheets, cells) tables in their declared schemas from decoded rows."""
     sheets = decoded.filter(F.col("row_idx").isNull()).select(*[F.col(f.name).cast(f.dataType) for f in WORKBOOK_SHEETS.fields])
-    cells = decoded.filter(F.col("row_idx").isNotNull()).select(
+    broken = sheets.filter("read_error is not null").select("workbook", "sheet_idx")
+    cells = decoded.filter(F.col("row_idx").isNotNull()).join(broken, ["workbook", "sheet_idx"], "left_anti").select(
         *[F.col(f.name).cast(f.dataType) for f in SHEET_CELLS.fields])
     return sheets, cells
 
@@ -208,7 +224,7 @@ def land_workbooks(spark: SparkSession, location: str, out_dir: str, pattern: st
                    root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode every workbook once and write ``workbook_sheets`` and ``sheet_cells``
     parquet tables under ``out_dir``; returns readers of the written tables."""
-    decoded = decode_files(spark, location, pattern, root)
+    decoded = decode_files(workbook_files(spark, location, pattern), root or location)
     staged = f"{out_dir.rstrip('/')}/_decoded"
     decoded.write.mode("overwrite").parquet(staged)
     sheets, cells = split_decoded(spark.read.parquet(staged))

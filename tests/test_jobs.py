@@ -67,9 +67,9 @@ def test_line_state_merge_is_idempotent(spark, odd_dir):
     state = tempfile.mkdtemp(prefix="line-state-")
     all_lines = read_table(spark, odd_dir, "request_lines")
     early = all_lines.filter(F.col("loaded_at") < F.lit(datetime(2025, 1, 1)))
-    lines.merge_line_state(spark, early, state, "1")
-    lines.merge_line_state(spark, all_lines, state, "2")
-    lines.merge_line_state(spark, all_lines, state, "3")
+    lines.merge_line_state(spark, early, state)
+    lines.merge_line_state(spark, all_lines, state)
+    lines.merge_line_state(spark, all_lines, state)
     got = lines.read_line_state(spark, state)
     assert spark_rows(got) == spark_rows(lines.latest_line_state(spark, odd_dir))
 
@@ -102,8 +102,7 @@ def test_unmapped_outputs_and_upsert_round_trip(spark, small_dir):
         return
     template = spark.read.parquet(paths["template"])
     # Fill in made-up addresses for every unmapped user, then merge them.
-    filled = template.select(F.monotonically_increasing_id().alias("row_no"), F.col("Username").alias("username"),
-                             F.concat(F.lit("filled."), F.col("Username"), F.lit("@example.com")).alias("email"))
+    filled = template.withColumn("Email", F.concat(F.lit("filled."), F.col("Username"), F.lit("@example.com")))
     res = digest.run_mapping_upsert(spark, small_dir, out, filled, ts)
     merged = spark.read.parquet(res["mapping"])
     from digestry.operators import resolution as res_ops

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import zipfile
@@ -44,7 +45,7 @@ DATA = (f"<worksheet {_M}><sheetData>"
 
 def test_decode_cells_and_errors():
     content = _xlsx({"Main data": DATA, "Broken": "<worksheet><sheetData><row"}, ["Entered by", "ERF Itm Qty", "On order"])
-    rows = decode_workbook("books/a.xlsx", content)
+    rows = list(decode_workbook("books/a.xlsx", content))
     markers = [(r[1], r[2], r[3] is not None) for r in rows if r[4] is None]
     assert markers == [(0, "Main data", False), (1, "Broken", True)]
     cells = sorted((r[4], r[5], r[6], r[7]) for r in rows if r[4] is not None)
@@ -54,7 +55,7 @@ def test_decode_cells_and_errors():
         (1, 3, "str", "ABC "), (1, 4, "blank", None), (3, 1, "num", "1000000"),
     ]
     # Made-up bytes standing in for a corrupted upload.
-    bad = decode_workbook("books/bad.xlsx", b"not a zip archive")
+    bad = list(decode_workbook("books/bad.xlsx", b"not a zip archive"))
     assert len(bad) == 1 and bad[0][3].startswith("BadZipFile")
 
 
@@ -78,3 +79,33 @@ def test_land_workbooks_then_scan(spark):
     assert f.workbook == "incoming/a.xlsx" and f.sheet_name == "Main data"
     assert f.n_rows == 3 and f.n_cols == 4
     assert list(f.headers) == ["Entered by", "ERF Itm Qty", "Unnamed: 2", "Entered by.1"]
+
+
+def test_strict_dialect_and_phonetic_hints():
+    body = (f"<worksheet {_M}><sheetData>"
+            '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><r><t>OSA</t></r><r><t>KA</t></r><rPh><t>reading</t></rPh></is></c></row>'
+            "</sheetData></worksheet>")
+    content = _xlsx({"Main": body}, ["TOKYO</t><rPh sb='0' eb='1'><t>reading</t></rPh><t>"])
+    strict = tempfile.SpooledTemporaryFile()
+    with zipfile.ZipFile(io.BytesIO(content)) as usual, zipfile.ZipFile(strict, "w") as out:
+        for name in usual.namelist():
+            out.writestr(name, usual.read(name).decode().replace(
+                "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://purl.oclc.org/ooxml/spreadsheetml/main").replace(
+                "http://schemas.openxmlformats.org/officeDocument/2006/relationships", "http://purl.oclc.org/ooxml/officeDocument/relationships"))
+    strict.seek(0)
+    for book in (content, strict.read()):
+        cells = [r[4:] for r in decode_workbook("a.xlsx", book) if r[4] is not None]
+        assert cells == [(0, 0, "str", "TOKYO"), (0, 1, "str", "OSAKA")]
+
+
+def test_a_workbook_without_sheets_is_an_error():
+    row, = decode_workbook("a.xlsx", _xlsx({}, []))
+    assert row[3] is not None and row[4] is None
+
+
+def test_rows_leave_before_a_sheet_is_read_to_its_end():
+    rows = "".join(f'<row><c><v>{i}</v></c></row>' for i in range(5000))
+    content = _xlsx({"Cut off": f"<worksheet {_M}><sheetData>{rows}<row"}, [])
+    decoded = decode_workbook("a.xlsx", content)
+    assert next(decoded)[4:] == (0, 0, "num", "0")
+    assert list(decoded)[-1][3] is not None
