@@ -153,3 +153,23 @@ def approx_distinct_materials(items: DataFrame, lg_nom_entries: int = 12) -> Dat
     return items.groupBy("requester").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("m"), "material"), lg_nom_entries)).alias("est_materials"))
+
+
+FIGURE_KEY = ("requester", "status", "due_month", "material")
+
+
+def figures(items: DataFrame) -> DataFrame:
+    """Counts and quantities of items per FIGURE_KEY, from which all per-requester charts can be drawn.
+
+    A null month or material is a group of its own. The figures of several sets of
+    items can be merged by ``merged_figures``.
+    """
+    parsed = with_quantity(with_due_month(items)).withColumnRenamed("month", "due_month")
+    return parsed.groupBy(*FIGURE_KEY).agg(
+        F.count(F.lit(1)).alias("items"), F.count("q").alias("qty_items"), F.sum("q").alias("qty_total"), F.max("q").alias("qty_max"))
+
+
+def merged_figures(parts: DataFrame) -> DataFrame:
+    """One row per FIGURE_KEY from the figures of separate sets of items."""
+    return parts.groupBy(*FIGURE_KEY).agg(
+        *(F.sum(c).alias(c) for c in ("items", "qty_items", "qty_total")), F.max("qty_max").alias("qty_max"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analytics as ops
+from ..operators.items import digest_items
+from ..sinks.versions import read_written
 from .lines import COERCE_DATE_SQL, items_of
 from .sql import ITEMS, round1, trim
 
@@ -133,3 +138,67 @@ APPROX_DISTINCT_MATERIALS_SQL = f"""
 SELECT requester, count(*) AS n_items, count(DISTINCT material) AS est_materials
 FROM ({ITEMS}) GROUP BY requester
 """
+
+
+def figures_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The figures behind the requester charts, over all lines."""
+    return ops.figures(items_of(spark, base_dir))
+
+
+FIGURES_REFRESH_SQL = f"""
+SELECT requester, status, d.month AS due_month, material, count(*) AS items, count(q) AS qty_items,
+       sum(q) AS qty_total, max(q) AS qty_max
+FROM ({_ITEMS_Q}) i
+LEFT JOIN ({COERCE_DATE_SQL}) d ON d.due_date IS NOT DISTINCT FROM i.due_date
+GROUP BY requester, status, d.month, material
+"""
+
+FIGURES = "requester string, status string, due_month string, material string, items long, qty_items long, qty_total double, qty_max double"
+# Loads are merged into one when more than this many have piled up.
+MOST_LOADS = 50
+
+
+def run_figures_refresh(spark: SparkSession, lines: DataFrame, store: str) -> dict:
+    """Add the lines loaded since the last refresh to the figures in ``store``.
+
+    Only these lines are read. Their figures become a part of their own, which counts from the
+    moment its mark is written, so a refresh that broke off is repeated in full and one
+    without new lines changes nothing. A mark names the newest load time it covers and
+    the earlier parts it replaces. Returns that time and the number of parts.
+    """
+    marks = _figure_marks(spark, store)
+    since = marks.agg(F.max("high_water")).first()[0]
+    fresh = lines if since is None else lines.filter(F.col("loaded_at") > F.lit(since.isoformat(" ")).cast("timestamp_ntz"))
+    high = fresh.agg(F.max("loaded_at")).first()[0]
+    parts = _current_parts(marks)
+    if high is None:
+        return {"high_water": since, "parts": len(parts)}
+    # Lines that land from now on belong to the next refresh.
+    added = ops.figures(digest_items(fresh.filter(F.col("loaded_at") <= F.lit(high.isoformat(" ")).cast("timestamp_ntz"))))
+    replaces = parts if len(parts) >= MOST_LOADS else []
+    if replaces:
+        added = ops.merged_figures(added.unionByName(spark.read.schema(FIGURES).parquet(*replaces)))
+    path = f"{store}/parts/{time.time_ns()}"
+    added.write.parquet(path)
+    spark.createDataFrame([(path, high, replaces)], FIGURE_MARK).write.mode("append").parquet(f"{store}/marks")
+    return {"high_water": high, "parts": len(parts) + 1 - len(replaces)}
+
+
+FIGURE_MARK = "path string, high_water timestamp_ntz, replaces array<string>"
+
+
+def _figure_marks(spark: SparkSession, store: str) -> DataFrame:
+    return read_written(spark, f"{store}/marks", FIGURE_MARK)
+
+
+def _current_parts(marks: DataFrame) -> list[str]:
+    """Paths of the parts in use: one short row per refresh."""
+    rows = marks.select("path", "replaces").collect()
+    replaced = {path for row in rows for path in row["replaces"]}
+    return sorted(row["path"] for row in rows if row["path"] not in replaced)
+
+
+def read_figures(spark: SparkSession, store: str) -> DataFrame:
+    """The figures over all loads so far, in the layout of ``figures_refresh``."""
+    parts = _current_parts(_figure_marks(spark, store))
+    return ops.merged_figures(spark.read.schema(FIGURES).parquet(*parts) if parts else spark.createDataFrame([], FIGURES))
