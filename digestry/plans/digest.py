@@ -1,10 +1,10 @@
 """Digest runs: render, resolve and deliver one status digest per requester.
 
-``build_messages`` is the core plan: digest items -> per-requester counts and
-item tables (two-level ordered concatenation) -> subject and body -> left
-join with the cascade resolution of the distinct requesters. The run queries
-(request, preview, demo, live, changed-requesters refresh) are projections of
-it; the ``run_*`` jobs additionally write the outbox and the run reports.
+A message has a head (address, counts, subject) and a body. ``message_heads`` needs no more
+than counts and the resolved requesters; ``page_parts`` renders the items and adds the body
+in numbered parts, so a requester with very many items never fills one task. The ``run_*``
+jobs write such messages to the outbox, and the run reports. ``build_messages`` puts
+whole bodies into one column, for the queries that return them so.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from ..functions.text import html_escape, truncate_preview
 from ..operators import items as item_ops
 from ..operators import resolution as res
 from ..operators.mapping import unmapped_report
-from ..operators.render import digest_page, digest_parts, digest_subject, page_top, render_digest, render_item_table
+from ..operators.render import digest_page, digest_parts, digest_subject, page_parts, page_top, render_digest, render_item_table
 from ..session import reliable_checkpoint
-from ..sinks.outbox import write_outbox, write_report
+from ..sinks.outbox import OUTBOX_COLUMNS, write_outbox, write_report
 from ..sources.tables import Tables, table_path
 from .mapping import current_mapping, run_mapping_refresh
 from .resolution import existing_attachments, item_names, unmapped
@@ -49,7 +49,8 @@ def build_messages(items: DataFrame, mapping: DataFrame, directory: DataFrame,
     if resolved is None:
         resolved = res.resolve_cascade(item_names(items), mapping, directory)
     addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
-    return digests.join(addresses, "requester", "left").select(
+    # A hash join reads the bodies as they come; a merge join would sort them.
+    return digests.join(addresses.hint("shuffle_hash"), "requester", "left").select(
         *group, "to_address", F.col("to_address").isNotNull().alias("email_found"),
         F.col("total").alias("item_count"), "on_order", "received", "subject", "body")
 
@@ -63,12 +64,22 @@ def _run_inputs(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return t, item_ops.digest_items(lines, targets), reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
 
 
+def message_heads(items: DataFrame, resolved: DataFrame) -> DataFrame:
+    """All but the bodies: each requester's address, counts (on_order, received, total) and subject."""
+    addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
+    return item_ops.requester_counts(items).join(addresses, "requester", "left").select(
+        "requester", "to_address", F.col("to_address").isNotNull().alias("email_found"), "on_order", "received", "total",
+        digest_subject(F.col("total")).alias("subject"))
+
+
 def request_digest_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc", mode: str = "preview",
                        run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The messages of a digest run over the landed request lines."""
+    """The messages of a digest run over the landed request lines, each in parts of 1000 items."""
     t, items, mapping = _run_inputs(spark, base_dir)
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts)
-    return msgs.select(F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), *MESSAGE_COLUMNS)
+    heads = message_heads(items, res.resolve_cascade(item_names(items), mapping, t.directory_entries))
+    return page_parts(items, heads, run_ts).select(
+        F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), "requester", "part_no", "to_address", "email_found",
+        F.col("total").alias("item_count"), "on_order", "received", "subject", "body_part")
 
 
 def preview_run(spark: SparkSession, base_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -77,11 +88,9 @@ def preview_run(spark: SparkSession, base_dir: str, run_ts: datetime = DEFAULT_R
     The top of a page is longer than a preview and needs only counts, so no item is rendered.
     """
     t, items, mapping = _run_inputs(spark, base_dir)
-    resolved = res.resolve_cascade(item_names(items), mapping, t.directory_entries)
-    addresses = resolved.select(F.col("name").alias("requester"), F.col("email").alias("to_address"))
-    return item_ops.requester_counts(items).join(addresses, "requester", "left").select(
-        "requester", "to_address", F.col("to_address").isNotNull().alias("email_found"),
-        F.col("total").alias("item_count"), digest_subject(F.col("total")).alias("subject"),
+    heads = message_heads(items, res.resolve_cascade(item_names(items), mapping, t.directory_entries))
+    return heads.select(
+        "requester", "to_address", "email_found", F.col("total").alias("item_count"), "subject",
         truncate_preview(page_top(), PREVIEW_CHARS).alias("body_preview"))
 
 
@@ -141,23 +150,22 @@ def latest_options(options: DataFrame) -> DataFrame:
             .select("requester", "_o.opt_id", "_o.cc", "_o.attachments"))
 
 
-def live_records(msgs: DataFrame, options: DataFrame, listing: DataFrame, mapping: DataFrame,
-                 directory: DataFrame, run_id: str, sender_name: str) -> DataFrame:
-    """Outbox records of a live run: resolved messages with CC and attachments."""
-    sendable = msgs.filter("email_found")
-    # Options are resolved on their own (one row per requester spelling), so the
-    # CC cascade does not depend on, and never recomputes, the message plan.
+def live_extras(options: DataFrame, listing: DataFrame, mapping: DataFrame, directory: DataFrame) -> DataFrame:
+    """The CC line and the attachments of each requester that has options: (requester, cc, attachments)."""
     chosen = latest_options(options)
     cc_elems = res.resolve_lists(chosen, "cc", ["opt_id"], mapping, directory)
     cc = (cc_elems.filter(F.col("email").isNotNull()).groupBy("opt_id")
           .agg(F.expr("listagg(email, '; ') WITHIN GROUP (ORDER BY pos)").alias("cc")))
     files = existing_attachments(chosen, listing).select("opt_id", "attachments")
-    extras = chosen.select("requester", "opt_id").join(cc, "opt_id", "left").join(files, "opt_id", "left")
+    return (chosen.select("requester", "opt_id").join(cc, "opt_id", "left").join(files, "opt_id", "left")
+            .select("requester", "cc", "attachments"))
+
+
+def with_extras(messages: DataFrame, extras: DataFrame, sender_name: str) -> DataFrame:
+    """``messages`` with CC, attachments and sender, for the outbox."""
     empty = F.array().cast(T.ArrayType(T.StringType()))
-    return sendable.join(extras, "requester", "left").select(
-        F.lit(run_id).alias("run_id"), F.lit("live").alias("mode"), "requester", "to_address", "cc",
-        F.coalesce("attachments", empty).alias("attachments"), F.lit(sender_name).alias("sender_name"),
-        "subject", "body")
+    return (messages.join(extras.hint("shuffle_hash"), "requester", "left")
+            .withColumn("attachments", F.coalesce("attachments", empty)).withColumn("sender_name", F.lit(sender_name)))
 
 
 def live_dispatch_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc",
@@ -169,8 +177,10 @@ def live_dispatch_run(spark: SparkSession, base_dir: str, run_id: str = "adhoc",
     """
     t, items, mapping = _run_inputs(spark, base_dir)
     msgs = build_messages(items, mapping, t.directory_entries, run_ts)
-    records = live_records(msgs, t.message_options, t.file_listing, mapping, t.directory_entries,
-                           run_id, sender_name)
+    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries)
+    records = with_extras(msgs.filter("email_found"), extras, sender_name).select(
+        F.lit(run_id).alias("run_id"), F.lit("live").alias("mode"), "requester", "to_address", "cc", "attachments",
+        "sender_name", "subject", "body")
     return records if confirm == LIVE_CONFIRMATION else records.limit(0)
 
 
@@ -245,6 +255,19 @@ def _resolved_once(items: DataFrame, mapping: DataFrame, directory: DataFrame) -
     return reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, directory))
 
 
+def write_messages(items: DataFrame, resolved: DataFrame, out_dir: str, run_id: str, mode: str, run_ts: datetime,
+                   text: DigestText = DigestText(), extras: DataFrame | None = None, sender_name: str | None = None) -> None:
+    """Render the digests of all requesters with an address and make them the outbox of (run_id, mode).
+
+    CC and attachments are joined to the heads, so that no join but the last carries a body.
+    """
+    heads = message_heads(items, resolved).filter("email_found")
+    if extras is None:
+        extras = items.sparkSession.createDataFrame([], "requester string, cc string, attachments array<string>")
+    heads = with_extras(heads, extras, sender_name or text.team_name)
+    write_outbox(page_parts(items, heads, run_ts, text).select(*OUTBOX_COLUMNS), out_dir, run_id, mode)
+
+
 def run_preview(spark: SparkSession, base_dir: str, limit: int = 20) -> dict:
     """Dry run: prints the first ``limit`` messages and every requester without an
     address; returns how many messages there are, resolved and unresolved."""
@@ -268,12 +291,7 @@ def run_request_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts, text=text, resolved=resolved)
-    outbox = msgs.filter("email_found").select(
-        F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), "requester", "to_address",
-        F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
-        F.lit(text.team_name).alias("sender_name"), "subject", "body")
-    write_outbox(outbox, out_dir, run_id, mode)
+    write_messages(items, resolved, out_dir, run_id, mode, run_ts, text)
     report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
     return {"run_id": run_id, "mode": mode, "unmapped_report": report}
 
@@ -307,9 +325,8 @@ def run_live_dispatch(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
     resolved = _resolved_once(items, mapping, t.directory_entries)
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
-    write_outbox(live_records(msgs, t.message_options, t.file_listing, mapping, t.directory_entries,
-                              run_id, sender_name), out_dir, run_id, "live")
+    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries)
+    write_messages(items, resolved, out_dir, run_id, "live", run_ts, extras=extras, sender_name=sender_name)
     report = write_report(unmapped_report(unmapped(resolved), "live", run_ts), out_dir, "unmapped_users", run_ts,
                           "live")
     no_address = resolved.filter(F.col("email").isNull()).select(F.col("name").alias("requester"))
@@ -336,12 +353,7 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
     items = items.filter(F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.lit(high).cast("timestamp_ntz")))
     changed = reliable_checkpoint(changed_requesters(items, since))
     their_items = items.join(changed.select("requester"), "requester", "left_semi")
-    msgs = build_messages(their_items, mapping, t.directory_entries, run_ts)
-    outbox = msgs.filter("email_found").select(
-        F.lit(run_id).alias("run_id"), F.lit("refresh").alias("mode"), "requester", "to_address",
-        F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
-        F.lit(DigestText().team_name).alias("sender_name"), "subject", "body")
-    write_outbox(outbox, out_dir, run_id, "refresh")
+    write_messages(their_items, _resolved_once(their_items, mapping, t.directory_entries), out_dir, run_id, "refresh", run_ts)
     spark.createDataFrame([(high, run_id)], "high_water timestamp_ntz, run_id string").write.mode("append").parquet(marks_path)
     return {"run_id": run_id, "since": since}
 

@@ -13,16 +13,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MAPPING_PREFIX, DEFAULT_RUN_TS, DigestText
+from ..config import DEFAULT_MAPPING_PREFIX, DEFAULT_RUN_TS
 from ..operators import items as item_ops
 from ..operators.mapping import build_mapping, unmapped_report
 from ..operators.ordering import global_rank
 from ..session import reliable_checkpoint
-from ..sinks.outbox import write_outbox, write_report
+from ..sinks.outbox import write_report
 from ..sinks.versions import read_written
 from ..sources.tables import DIRECTORY_ENTRIES, Tables
 from ..sources.xlsx import DECODED_SCHEMA, decode_files, relative_path, split_decoded, workbook_files
-from .digest import MESSAGE_COLUMNS, build_messages
+from .digest import MESSAGE_COLUMNS, build_messages, write_messages
 from .resolution import resolve_items, unmapped
 from .workbooks import land_items, scan_mapping_sheets, validate_manifest
 
@@ -121,10 +121,7 @@ def run_folder_digest(spark: SparkSession, folder: str, out_dir: str, run_id: st
     item_ops.ensure_not_empty(items, lines)
     directory = spark.createDataFrame([], DIRECTORY_ENTRIES) if directory is None else directory
     resolved = reliable_checkpoint(resolve_items(items, mapping, directory))
-    msgs = build_messages(items, mapping, directory, run_ts, resolved=resolved)
-    write_outbox(msgs.filter("email_found").select(
-        "requester", "to_address", F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
-        F.lit(DigestText().team_name).alias("sender_name"), "subject", "body"), out_dir, run_id, mode)
+    write_messages(items, resolved, out_dir, run_id, mode, run_ts)
     no_address = resolved.filter("email is null").select(F.col("name").alias("requester"))
     total, found = resolved.agg(F.count(F.lit(1)), F.count("email")).first()
     return {"run_id": run_id, "mode": mode, "decoded_files": decoded, "total": total, "resolved": found, "unresolved": total - found,

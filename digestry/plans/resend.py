@@ -13,10 +13,10 @@ from ..operators import resolution as res
 from ..operators.dispatch import SENT, last_attempts
 from ..operators.render import digest_subject
 from ..session import reliable_checkpoint
-from ..sinks.outbox import write_outbox, write_report
+from ..sinks.outbox import write_report
 from ..sinks.versions import read_written
 from ..sources.tables import Tables
-from .digest import build_messages, live_records
+from .digest import live_extras, write_messages
 from .mapping import current_mapping
 from .resolution import item_names
 from .sql import CASCADE, ITEMS
@@ -85,9 +85,8 @@ def run_resend(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, se
     items = item_ops.digest_items(t.request_lines).join(due, "requester", "left_semi")
     mapping = reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
     resolved = reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, t.directory_entries))
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
-    write_outbox(live_records(msgs, t.message_options, t.file_listing, mapping, t.directory_entries, run_id, sender_name),
-                 out_dir, run_id, "live")
+    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries)
+    write_messages(items, resolved, out_dir, run_id, "live", run_ts, extras=extras, sender_name=sender_name)
     written = due.join(resolved.filter("email is not null").select(F.col("name").alias("requester")), "requester", "left_semi")
     written.select("requester", F.col("last_run_id").alias("answered_run_id"), F.lit(run_id).alias("run_id")).write.mode(
         "append").parquet(ledger_path)

@@ -15,7 +15,7 @@ from ..operators import items as item_ops
 from ..operators.mapping import build_mapping
 from ..session import reliable_checkpoint
 from ..sources.tables import Tables
-from .digest import MESSAGE_COLUMNS, build_messages
+from .digest import MESSAGE_COLUMNS, build_messages, write_messages
 from .mapping import current_mapping
 
 
@@ -615,7 +615,7 @@ def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id
     address (a rerun replaces it) and the unmapped-user report.
     """
     from ..operators.mapping import unmapped_report
-    from ..sinks.outbox import write_outbox, write_report
+    from ..sinks.outbox import write_report
     from .resolution import resolve_items, unmapped
 
     run_ts = run_ts or datetime.now().replace(microsecond=0)
@@ -631,10 +631,6 @@ def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id
     items = reliable_checkpoint(item_ops.digest_items(landed))
     mapping = reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
     resolved = reliable_checkpoint(resolve_items(items, mapping, t.directory_entries))
-    msgs = build_messages(items, mapping, t.directory_entries, run_ts, resolved=resolved)
-    write_outbox(msgs.filter("email_found").select(
-        F.lit(run_id).alias("run_id"), F.lit(mode).alias("mode"), "requester", "to_address",
-        F.lit(None).cast("string").alias("cc"), F.array().cast("array<string>").alias("attachments"),
-        F.lit(None).cast("string").alias("sender_name"), "subject", "body"), out_dir, run_id, mode)
+    write_messages(items, resolved, out_dir, run_id, mode, run_ts)
     report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
     return {"run_id": run_id, "mode": mode, "unmapped_report": report}

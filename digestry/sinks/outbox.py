@@ -11,11 +11,11 @@ from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.fmt import name_stamp
 
-OUTBOX_COLUMNS = ("run_id", "mode", "requester", "to_address", "cc", "attachments",
-                  "sender_name", "subject", "body")
+OUTBOX_COLUMNS = ("requester", "to_address", "cc", "attachments", "sender_name", "subject", "part_no", "body_part")
 
 
 def outbox_path(out_dir: str) -> str:
@@ -23,7 +23,13 @@ def outbox_path(out_dir: str) -> str:
 
 
 def write_outbox(records: DataFrame, out_dir: str, run_id: str, mode: str) -> None:
-    """Make ``records`` the messages of (run_id, mode), replacing all earlier ones."""
+    """Make ``records`` the messages of (run_id, mode), replacing all earlier ones.
+
+    Long messages come in parts: rows that differ in ``part_no`` and ``body_part`` alone, whose
+    bodies are to be joined in order. Records with a ``body`` are messages of one part.
+    """
+    if "body" in records.columns:
+        records = records.withColumn("part_no", F.lit(1).cast("long")).withColumnRenamed("body", "body_part")
     partition = f"run_id={quote(run_id, safe=' ')}/mode={quote(mode, safe=' ')}"
     records.drop("run_id", "mode").write.mode("overwrite").parquet(f"{outbox_path(out_dir)}/{partition}")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from digestry.config import LIVE_CONFIRMATION
 from digestry.operators.render import render_item_table
+from digestry.operators.items import digest_items, requester_counts
 from digestry.plans import digest, resolution
 from digestry.plans.sql import ITEMS
 from digestry.sinks.outbox import write_outbox
@@ -25,7 +26,11 @@ def test_message_fields_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     msgs = digest.request_digest_run(spark, base)
     _, expected = duck_rows(base, f"SELECT {', '.join(FIELDS)} FROM ({digest.DIGEST_MESSAGE_FIELDS_SQL})")
-    assert spark_rows(msgs.select(*FIELDS))[1] == expected
+    assert spark_rows(msgs.filter("part_no = 1").select(*FIELDS))[1] == expected
+    # Every part repeats the message's values, and parts are numbered without gaps.
+    assert spark_rows(msgs.select(*FIELDS).distinct())[1] == expected
+    parts = msgs.groupBy("requester", "item_count").agg(F.count("part_no").alias("n"), F.max("part_no").alias("last")).collect()
+    assert all(p.n == p.last == -(-p.item_count // 1000) for p in parts)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -52,11 +57,29 @@ def test_changed_requesters_since_cutoff(spark, small_dir):
         assert got[name].item_count == n and got[name].new_items == new
 
 
+def whole_bodies(parts) -> dict[str, str]:
+    """The body of each message from its parts."""
+    joined = {}
+    for row in sorted(parts.collect(), key=lambda r: r.part_no):
+        joined[row.requester] = joined.get(row.requester, "") + row.body_part
+    return joined
+
+
+@pytest.mark.parametrize("part_items", [1, 7, 1000])
+def test_parts_join_to_the_whole_page(spark, small_dir, part_items):
+    from digestry.operators.render import digest_page, digest_parts, page_parts
+
+    items, now = digest_items(read_table(spark, small_dir, "request_lines")), datetime(2026, 1, 1)
+    pages = {r.requester: r.body for r in digest_parts(items).select("requester", digest_page(now).alias("body")).collect()}
+    assert whole_bodies(page_parts(items, requester_counts(items), now, part_items=part_items)) == pages
+
+
 def test_bodies_list_every_item_in_order(spark, small_dir):
-    msgs = digest.request_digest_run(spark, small_dir).collect()
+    run = digest.request_digest_run(spark, small_dir)
+    bodies, msgs = whole_bodies(run), run.filter("part_no = 1").collect()
     assert msgs
     for m in msgs:
-        body = m.body
+        body = bodies[m.requester]
         rows = body[body.index("<tbody>"):body.index("</tbody>")]
         assert rows.count("<tr style=\"background-color:#") == m.item_count
         assert f"Items On Order: {m.on_order}" in body and f"Total Items: {m.item_count}" in body
@@ -95,7 +118,7 @@ def test_row_colours_alternate_for_other_statuses(spark, small_dir):
 
 
 def test_preview_cuts_bodies(spark, small_dir):
-    full = {r.requester: r.body for r in digest.request_digest_run(spark, small_dir).collect()}
+    full = whole_bodies(digest.request_digest_run(spark, small_dir))
     previews = digest.preview_run(spark, small_dir).collect()
     assert len({r.body_preview for r in previews}) == len(previews) == len(full)
     for r in previews:
@@ -107,7 +130,7 @@ def test_demo_fans_out_first_five(spark, small_dir):
     testers = ["t1@example.com", "t2@example.com"]
     demo = digest.demo_run(spark, small_dir, run_id="d1", testers=testers).collect()
     names = sorted({r.requester for r in demo})
-    all_names = sorted(r.requester for r in digest.request_digest_run(spark, small_dir).collect())
+    all_names = sorted(whole_bodies(digest.request_digest_run(spark, small_dir)))
     assert names == all_names[:5] and len(demo) == 10
     for r in demo:
         assert r.to_address in testers and r.mode == "demo"
