@@ -21,6 +21,8 @@ from .storage import scratch_path, stored
 
 # Bytes of an archive file that one leaf covers.
 LEAF_BYTES = 1 << 16
+# Compressed bytes read at a time, and bytes of records that leave a task together.
+PIECE_BYTES, BATCH_BYTES = 1 << 14, 16 << 20
 # Bits of children per node; LEVELS of nodes above the leaves reach over files of LEAF_BYTES * 256^3 bytes, 1 TB.
 FAN_BITS, LEVELS = 8, 3
 # Levels of groups of files, the root included: files are dealt to 256^2 groups.
@@ -38,7 +40,13 @@ def warc_records(files: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in (r for b in batches for r in zip(b["path"], b["content"])):
-            rows = [(path, at, record) for at, record in split_records(content or b"")]
+            rows, held = [], 0
+            for at, record in split_records(content or b""):
+                rows.append((path, at, record))
+                held += len(record)
+                if held > BATCH_BYTES:
+                    yield pd.DataFrame(rows, columns=["file", "offset", "record"])
+                    rows, held = [], 0
             yield pd.DataFrame(rows, columns=["file", "offset", "record"])
 
     return files.select("path", "content").mapInPandas(parse, "file string, offset long, record binary")
@@ -49,12 +57,15 @@ def split_records(content: bytes) -> Iterator[tuple[int, bytes]]:
     at = 0
     while at < len(content):
         if content[at:at + 2] == b"\x1f\x8b":
-            member = zlib.decompressobj(wbits=31)
+            member, parts, end = zlib.decompressobj(wbits=31), [], at
             try:
-                record = member.decompress(content[at:])
+                # In pieces, as whatever follows the record in a piece is copied.
+                while end < len(content) and not member.eof:
+                    parts.append(member.decompress(content[end:end + PIECE_BYTES]))
+                    end = min(end + PIECE_BYTES, len(content))
+                record, size = b"".join(parts), end - len(member.unused_data) - at
             except zlib.error:
-                record = content[at:]
-            size = len(content) - at - len(member.unused_data) if member.eof else len(content) - at
+                record, size = content[at:], len(content) - at
         else:
             head = content.find(b"\r\n\r\n", at)
             fields = dict(line.lower().split(b":", 1) for line in content[at:head].split(b"\r\n") if b":" in line)
@@ -85,15 +96,14 @@ def archive_files(pages: DataFrame, pages_per_file: int = 500, compressed: bool
             records += [gzip.compress(record, mtime=0) if compressed else record] * row.copies
         return pd.DataFrame({"path": [key[0]], "content": [b"".join(records)]})
 
-    part = F.coalesce(F.format_string("pages-%08d.warc", F.floor(F.col("page_id") / pages_per_file)), F.lit("pages-null.warc"))
+    part = F.when(F.col("page_id").isNull(), "pages-null.warc").otherwise(
+        F.format_string("pages-%08d.warc", F.floor(F.col("page_id") / pages_per_file)))
     pages = pages.select("page_id", "url", "html", part.alias("path"))
     dealt = pages.withColumn("copies", F.lit(1).cast("long"))
     crowded = stored(pages.groupBy("path").agg(F.ceil(F.count(F.lit(1)) / pages_per_file).alias("parts"))
                      .filter("parts > 1"), "crowded-ranges")
     if not crowded.isEmpty():
-        # One short row for each range with more pages than a file takes, so every task can hold them.
-        ranges = F.broadcast(crowded)
-        dealt = dealt.join(ranges, "path", "left_anti").unionByName(split_ranges(pages.join(ranges, "path"), pages_per_file))
+        dealt = dealt.join(crowded, "path", "left_anti").unionByName(split_ranges(pages.join(crowded, "path"), pages_per_file))
     return dealt.groupBy("path").applyInPandas(write, "path string, content binary")
 
 

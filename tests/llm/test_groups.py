@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import random
 from collections import Counter
 
 import numpy as np
@@ -120,3 +122,26 @@ def test_archive_splits_crowded_ranges(spark):
     assert urls == Counter(url for _, url, _ in rows)
     files = Counter(r["file"] for r in records)
     assert max(files.values()) <= 150 and files["pages-00000002.warc"] == 50
+
+
+def test_records_longer_than_a_piece_and_a_damaged_end():
+    draw = random.Random(3)
+    bodies = [draw.randbytes(n) for n in (10, fixity.PIECE_BYTES, 5 * fixity.PIECE_BYTES + 1, 0, 70)]
+    members = [gzip.compress(b, mtime=0) for b in bodies]
+    # The last record is cut off on purpose.
+    found = list(fixity.split_records(b"".join(members)[:-20]))
+    assert [at for at, _ in found] == [sum(map(len, members[:i])) for i in range(len(members))]
+    assert [record for _, record in found[:-1]] == bodies[:-1] and bodies[-1].startswith(found[-1][1])
+
+
+def test_pages_without_an_id_have_a_file_of_their_own(spark):
+    pages = spark.createDataFrame([(None, "u", "a"), (1, "u", "b")], "page_id long, url string, html string")
+    assert sorted(r["path"] for r in fixity.archive_files(pages).collect()) == ["pages-00000000.warc", "pages-null.warc"]
+
+
+def test_repeated_vectors_come_back_once_each(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, None), (3, None), (4, [0.0, 1.0])]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True), (4, 0, 4, True)]
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert embedding_dedup.near_vectors(empty).count() == 0
