@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -26,11 +26,15 @@ BLOCK_ROWS = 1024
 CROWD = 32
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding of the rows whose vector has a direction: not null, empty or
-    zero, and without null or non-finite components."""
+def has_direction() -> Column:
+    """True if ``embedding`` is not null, empty or zero, and has no null or non-finite components; else false."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return vectors.select("vec_id", "embedding").filter(finite & F.exists("embedding", lambda x: x != 0))
+    return F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+
+
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id and embedding of the rows whose vector has a direction."""
+    return vectors.select("vec_id", "embedding").filter(has_direction())
 
 
 def table_plan(rows: int, cosine: float, missed: float) -> tuple[int, int]:
@@ -104,7 +108,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, missed: float = 0.005,
 
     Equal vectors are grouped first and cost one comparison. Null, empty and zero
     vectors, and those with null or non-finite components, link with nothing, and
-    neither do vectors of different lengths. Other columns are ignored, vec_id must be unique.
+    neither do vectors of different lengths. Repeated rows link like other equal vectors and
+    each come back; different vectors must not share a vec_id. Other columns are ignored.
     """
     good = usable_vectors(vectors).withColumn("embedding", F.col("embedding").cast("array<double>"))
     distinct = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
@@ -140,9 +145,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, missed: float = 0.005,
               .select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "vec_id").alias("component_id")))
     named = good.join(linked, "embedding").select("vec_id", "n_links", "component_id")
-    return (vectors.select("vec_id").join(named, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
+    alone = vectors.filter(~has_direction()).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return (named.unionByName(alone)
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
