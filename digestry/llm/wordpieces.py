@@ -70,6 +70,10 @@ def is_latin(text: str) -> bool:
         return False
 
 
+def is_folded(text: str) -> bool:
+    return is_latin(text) and text == text.lower()
+
+
 class WordEncoder:
     """Encodes whole texts to packed ids with a tokenizer file."""
 
@@ -87,9 +91,7 @@ class WordEncoder:
         self.memory = PieceMemory(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        together = "".join(pieces)
-        folded = self.folds and is_latin(together) and together == together.lower()
-        tokenizer = self.unfolding if folded else self.tokenizer
+        tokenizer = self.unfolding if self.folds and is_folded("".join(pieces)) else self.tokenizer
         for at in range(0, len(pieces), 20_000):
             for found in tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
                 ids = found.ids
