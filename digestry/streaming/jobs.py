@@ -1,12 +1,11 @@
 """Structured Streaming jobs that keep per-requester and per-run counts current.
 
-Both jobs read their table as a file stream, keep running aggregates in
-Spark's checkpointed state store and publish the whole current result each
-micro-batch with an idempotent overwrite, so a restart (or a re-delivered
-batch) resumes from the checkpoint without double counting. No watermark
-limits the aggregates, so lines arriving long after they changed still count.
-The delivery log is de-duplicated on ``log_id`` over its whole history, so a record
-counts once however late it or its copy arrives.
+Both jobs read their table as a file stream, count each micro-batch by itself and merge
+the counts into a table, of which only the touched buckets are rewritten. A batch that is
+delivered again after a restart is recognised and counts once. Nothing expires, so
+lines arriving long after they changed still count.
+The delivery log is de-duplicated on ``log_id`` over its whole history. Ids seen so far
+are kept as bitmaps, one bit each, so a record counts once however late it or its copy arrives.
 """
 
 from __future__ import annotations
@@ -14,15 +13,24 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import TARGET_STATUSES
 from ..operators import dispatch as dispatch_ops
 from ..operators import items as item_ops
 from ..session import checkpoint_root
+from ..sinks.merged import merge_batch, read_merged, touched_rows
 from ..sources.tables import SCHEMAS
 
+REQUESTER_COUNTS = "requester string, on_order bigint, received bigint, total bigint"
+DELIVERY_COUNTS = "run_id string, mode string, requester string, sent bigint, failed bigint, bounced bigint, total bigint"
+SEEN_IDS = "block bigint, bits binary"
+# Buckets of the count tables. One holds the counts of all requesters that hash to it.
+COUNT_BUCKETS = 64
+# Bitmaps in one bucket of the seen ids: 4 MB before compression, for 33 million ids in a row.
+BUCKET_BLOCKS = 1024
+
 
 def table_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the parquet files of ``table`` at ``source``.
@@ -42,7 +50,7 @@ def table_glob(base_dir: str, table: str) -> str:
 
 # Layout version of the stream state; a change to an aggregation bumps it so
 # a new layout never resumes from an incompatible checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def job_state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -55,76 +63,98 @@ def _fresh_state_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{job}/{uuid.uuid4().hex}"
 
 
-def _publish(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _count_bucket(*key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(COUNT_BUCKETS))
+
+
+def _summed(*key: str):
+    """Adds up all columns outside ``key``."""
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key).agg(*(F.sum(c).alias(c) for c in counts.columns if c not in key))
+    return combine
+
+
+def _start(stream: DataFrame, state_dir: str, merge, available_now: bool):
+    writer = stream.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(merge)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_requester_counts(spark: SparkSession, source: str, state_dir: str,
                            targets=TARGET_STATUSES, max_files_per_trigger: int | None = None,
                            available_now: bool = True):
-    """Start the per-requester counts stream; the result table is ``{state_dir}/result``."""
+    """Start the per-requester counts stream; ``read_requester_counts`` gives its result."""
     lines = table_stream(spark, source, "request_lines", max_files_per_trigger)
-    counts = item_ops.requester_counts(item_ops.digest_items(lines, targets))
-    writer = (counts.writeStream.outputMode("complete")
-              .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(_publish(f"{state_dir}/result")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def merge(items: DataFrame, batch: int) -> None:
+        merge_batch(item_ops.requester_counts(items), f"{state_dir}/counts", batch, _count_bucket("requester"), _summed("requester"))
+
+    return _start(item_ops.digest_items(lines, targets), state_dir, merge, available_now)
+
+
+def read_requester_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """On-order, received and total items per requester as of the last batch; empty before the first."""
+    return read_merged(spark, f"{state_dir}/counts", REQUESTER_COUNTS)
+
+
+def id_bitmaps(records: DataFrame) -> DataFrame:
+    """The ids in ``log_id`` as bitmaps of 32,768 neighbouring ids; null is an id of its own."""
+    return (records.groupBy(F.bitmap_bucket_number("log_id").alias("block"))
+            .agg(F.bitmap_construct_agg(F.coalesce(F.bitmap_bit_position("log_id"), F.lit(0))).alias("bits")))
+
+
+def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """One record per ``log_id`` that the bitmaps ``seen`` don't hold."""
+    position = F.coalesce(F.bitmap_bit_position("log_id"), F.lit(0)).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(F.getbit(byte, position % 8), F.lit(0)) == 1
+    unique = dispatch_ops.unique_records(records)
+    return (unique.join(seen, F.bitmap_bucket_number("log_id").eqNullSafe(F.col("block")), "left")
+            .filter(~known).select(*records.columns))
 
 
 def start_dispatch_counts(spark: SparkSession, source: str, state_dir: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the per-run delivery counts stream; the result table is ``{state_dir}/result``.
+    """Start the per-run delivery counts stream; ``read_dispatch_counts`` gives its result.
 
-    State is kept per (run_id, mode, requester), so the number of distinct
-    requesters per run is exact; each published batch folds it per run.
+    Counts are kept per (run_id, mode, requester), so the number of distinct requesters
+    per run is exact. A batch is counted before its ids are marked as seen, and both steps look
+    only at what earlier batches left, so a batch that broke off between them is finished right.
     """
-    log = table_stream(spark, source, "dispatch_log", max_files_per_trigger)
-    unique = log.dropDuplicates(["log_id"])
-    o = F.col("outcome")
-    per_requester = unique.groupBy("run_id", "mode", "requester").agg(
-        F.count_if(o == dispatch_ops.SENT).alias("sent"), F.count_if(o == dispatch_ops.FAILED).alias("failed"),
-        F.count_if(o == dispatch_ops.BOUNCED).alias("bounced"), F.count(F.lit(1)).alias("total"))
-    result_path = f"{state_dir}/result"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("run_id", "mode")
-         .agg(F.sum("sent").alias("sent"), F.sum("failed").alias("failed"), F.sum("bounced").alias("bounced"),
-              F.sum("total").alias("total"), F.count(F.lit(1)).alias("requesters"))
-         .write.mode("overwrite").parquet(result_path))
-
-    writer = (per_requester.writeStream.outputMode("complete")
-              .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_result(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """The published result of a stream; empty until its first batch has run."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.parquet(f"{state_dir}/result")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-    return df.select(*[f.split()[0] for f in schema.split(",")])
+    log = table_stream(spark, source, "dispatch_log", max_files_per_trigger).select(
+        "log_id", "run_id", "mode", "requester", "outcome")
+    key = ("run_id", "mode", "requester")
+    outcome = F.col("outcome")
+    id_bucket = F.coalesce(F.floor(F.col("block") / BUCKET_BLOCKS), F.lit(0))
+
+    def merge(records: DataFrame, batch: int) -> None:
+        ids = id_bitmaps(records)
+        seen = touched_rows(ids, f"{state_dir}/ids", batch, id_bucket, SEEN_IDS)
+        counts = unseen_records(records, seen).groupBy(*key).agg(
+            F.count_if(outcome == dispatch_ops.SENT).alias("sent"), F.count_if(outcome == dispatch_ops.FAILED).alias("failed"),
+            F.count_if(outcome == dispatch_ops.BOUNCED).alias("bounced"), F.count(F.lit(1)).alias("total"))
+        merge_batch(counts, f"{state_dir}/counts", batch, _count_bucket(*key), _summed(*key))
+        merge_batch(ids, f"{state_dir}/ids", batch, id_bucket,
+                    lambda maps: maps.groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits")))
+
+    return _start(log, state_dir, merge, available_now)
+
+
+def read_dispatch_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Outcomes, records and distinct requesters per run and mode as of the last batch; empty before the first."""
+    return (read_merged(spark, f"{state_dir}/counts", DELIVERY_COUNTS).groupBy("run_id", "mode")
+            .agg(*(F.sum(c).alias(c) for c in ("sent", "failed", "bounced", "total")), F.count("requester").alias("requesters")))
 
 
 def requester_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-requester on-order, received and total counts kept by a stream over request_lines.
 
-    Reads the table as it is now from the start and returns the published result;
+    Reads the table as it is now from the start and returns the result;
     jobs that resume pass ``job_state_dir`` to ``start_requester_counts``.
     """
     source = table_glob(base_dir, "request_lines")
     state = _fresh_state_dir(spark, "requester_counts")
     start_requester_counts(spark, source, state).awaitTermination()
-    return read_result(spark, state, "requester string, on_order bigint, received bigint, total bigint")
+    return read_requester_counts(spark, state)
 
 
 def dispatch_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,5 +162,4 @@ def dispatch_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_glob(base_dir, "dispatch_log")
     state = _fresh_state_dir(spark, "dispatch_counts")
     start_dispatch_counts(spark, source, state).awaitTermination()
-    return read_result(spark, state, "run_id string, mode string, sent bigint, failed bigint, bounced bigint, "
-                                     "total bigint, requesters bigint")
+    return read_dispatch_counts(spark, state)

@@ -7,11 +7,13 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from digestry.operators import dispatch as dispatch_ops
 from digestry.operators import items as item_ops
+from digestry.sinks.merged import merge_batch, read_merged
 from digestry.sources.tables import SCHEMAS, read_table
 from digestry.streaming import jobs
 
@@ -51,8 +53,7 @@ def test_requester_counts_survive_restart(spark, odd_dir):
     jobs.start_requester_counts(spark, source + "/*", state, max_files_per_trigger=1).awaitTermination()
     # A rerun with nothing new leaves the published result unchanged.
     jobs.start_requester_counts(spark, source + "/*", state).awaitTermination()
-    got = spark.read.parquet(os.path.join(state, "result"))
-    _same(got.select("requester", "on_order", "received", "total"),
+    _same(jobs.read_requester_counts(spark, state),
           item_ops.requester_counts(item_ops.digest_items(lines)))
 
 
@@ -66,5 +67,38 @@ def test_late_first_record_counts_once(spark):
     for i, rows in enumerate(([record(1, 5)], [record(2, 6)], [record(3, 2), record(1, 5)])):
         spark.createDataFrame(rows, SCHEMAS["dispatch_log"]).coalesce(1).write.parquet(f"{work}/log/part{i}")
         jobs.start_dispatch_counts(spark, f"{work}/log/*", f"{work}/state").awaitTermination()
-    (row,) = spark.read.parquet(f"{work}/state/result").collect()
+    (row,) = jobs.read_dispatch_counts(spark, f"{work}/state").collect()
     assert (row.total, row.sent, row.requesters) == (3, 3, 3)
+
+
+def test_known_ids_are_left_out(spark):
+    ids = [None, None, -32769, -1, 0, 1, 2, 32768, 32769, 10**12, 10**12]
+    old = spark.createDataFrame([(i,) for i in ids], "log_id long")
+    new = spark.createDataFrame([(i,) for i in [*ids, -2, 3, 8, 9, 32767, 10**12 + 1, 3]], "log_id long")
+    fresh = jobs.unseen_records(new, jobs.id_bitmaps(old)).collect()
+    assert sorted(r.log_id for r in fresh) == [-2, 3, 8, 9, 32767, 10**12 + 1]
+    nothing = jobs.id_bitmaps(old.limit(0))
+    assert jobs.unseen_records(new, nothing).count() == new.distinct().count()
+
+
+def test_merge_rewrites_touched_buckets_and_counts_a_batch_once(spark):
+    folder = tempfile.mkdtemp(prefix="merged-")
+    bucket = F.col("k") % 4
+
+    def merge(rows, batch, combine=lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))):
+        merge_batch(spark.createDataFrame(rows, "k long, n long"), folder, batch, bucket, combine)
+
+    def broken(df):
+        return df.select("k", F.raise_error(F.lit("lost")).cast("long").alias("n"))
+
+    assert read_merged(spark, folder, "k long, n long").count() == 0
+    merge([(k, 1) for k in range(8)], 0)
+    with pytest.raises(Exception, match="lost"):
+        merge([(5, 10)], 1, broken)
+    merge([(5, 10)], 1)
+    merge([(5, 10)], 1)
+    merge([], 2)
+    got = {r.k: r.n for r in read_merged(spark, folder, "k long, n long").collect()}
+    assert got == {k: 11 if k == 5 else 1 for k in range(8)}
+    marks = spark.read.parquet(f"{folder}/marks")
+    assert [r.bucket for r in marks.filter("batch = 1").collect()] == [1]
