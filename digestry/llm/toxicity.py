@@ -51,8 +51,6 @@ TRIGGERS = frozenset(w for w, s in SYMBOL_OF.items() if s in (INSULT, THREAT))
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 # Words a negation reaches.
 NEGATION_SCOPE = 3
-# Clauses of one kind beyond this many do not raise a score further.
-MOST_COUNTED = 3
 
 # What a clause can say, with the weight it has before any label is seen.
 CLAUSES = {"threat_at_target": 4.0, "threat": 0.5, "insult_at_target": 4.0, "insult": 3.5, "likely_insult": 1.5,
@@ -65,7 +63,8 @@ STEM_LETTERS = range(4, 9)
 # evidence for it: the natural logarithm of the odds against a chance finding.
 STEM_RATIO, STEM_EVIDENCE = 50, 16
 # A text keeps using a stem if it begins two of its different words at least, and one in this many.
-# Such a stem is written with the mark behind it.
+# Such a stem is written with the mark behind it. Cross-validation inside the training rows gave equal
+# and lowest losses from 100 to 250; without a limit by length, or without such stems, losses were higher.
 REPEATED_WORDS, REPEATED = 200, "*"
 # Tasks that the drawn documents are dealt to.
 SAMPLE_TASKS = 24
@@ -230,16 +229,24 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int) -> list[st
     return sorted(chosen_stems)
 
 
+def strength(clause: str) -> Column:
+    """How much the clauses of one kind in a text weigh together: the binary digits of their number.
+
+    Each doubling adds as much as the first clause did, without an end.
+    """
+    return F.when(F.col(clause) > 0, F.length(F.bin(clause))).otherwise(0)
+
+
 def fit_clause_weights(counts: DataFrame, labels: DataFrame) -> list[float]:
     """Bias and clause weights by logistic regression on all labelled documents.
 
     ``labels`` has doc_id and ``label`` (0 or 1; null labels are ignored).
-    Documents with equal capped counts are summed first, so the session receives
-    at most one row for each possible combination. Weights are drawn towards the
+    Documents whose clauses are equally strong are summed first, so the session receives
+    at most one row for each combination of these small numbers. Weights are drawn towards the
     grammar's own, which stay as they are without labels.
     """
-    capped = [F.least(c, F.lit(MOST_COUNTED)).alias(c) for c in CLAUSES]
-    rows = (counts.join(labels.filter("label is not null").select("doc_id", "label"), "doc_id").select(*capped, "label")
+    strengths = [strength(c).alias(c) for c in CLAUSES]
+    rows = (counts.join(labels.filter("label is not null").select("doc_id", "label"), "doc_id").select(*strengths, "label")
             .groupBy(*CLAUSES).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).collect())
     prior = np.array([BIAS, *CLAUSES.values()])
     weights = prior.copy()
@@ -260,7 +267,7 @@ def fit_clause_weights(counts: DataFrame, labels: DataFrame) -> list[float]:
 def toxicity(weights: Iterable[float]) -> Column:
     """The score, 0 to 1, of a row of ``clause_counts``."""
     bias, *each = weights
-    total = sum((F.least(c, F.lit(MOST_COUNTED)) * F.lit(w) for c, w in zip(CLAUSES, each)), F.lit(bias))
+    total = sum((strength(c) * F.lit(w) for c, w in zip(CLAUSES, each)), F.lit(bias))
     return 1 / (1 + F.exp(-total))
 
 

@@ -23,6 +23,36 @@ def test_clauses(text, clause):
     assert {c for c, n in counts.items() if n} == ({clause} if clause else set())
 
 
+def test_composed_grammar_equals_its_parts_in_turn():
+    parts = [(0, toxicity._negation), (False, toxicity._reported), ((toxicity.OTHER, False), toxicity._clause)]
+    draw = random.Random(8)
+    for _ in range(300):
+        symbols = draw.choices(toxicity.SYMBOLS, k=30)
+        expected = symbols
+        for state, step in parts:
+            out = []
+            for symbol in expected:
+                state, symbol = step(state, symbol)
+                out.append(symbol)
+            expected = out
+        state, got = toxicity.GRAMMAR.start, []
+        for symbol in symbols:
+            state, clause = toxicity.TRANSITIONS[state, symbol]
+            got.append(clause)
+        assert got == expected
+
+
+def test_every_doubling_of_insults_raises_the_score(spark):
+    # Made-up insults. The last row repeats the one before it; a column of the input has the name of a result.
+    texts = [" ".join(["What an idiot!"] * n) for n in (1, 2, 4, 300, 60_000, 60_000)]
+    docs = spark.createDataFrame([(min(i, 4), t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
+    counts = toxicity.clause_counts(docs)
+    weak = toxicity.toxicity([-9.0, *[0.5] * len(toxicity.CLAUSES)])
+    scores = [r.s for r in counts.select(weak.alias("s")).orderBy("s").collect()]
+    assert len(scores) == 6 and scores[4] == scores[5] and len(set(scores)) == 5
+    assert counts.agg(F.sum("insult")).first()[0] == 120_307
+
+
 def plain_text(draw: random.Random) -> str:
     syllables = "ba ce di fo gu ha je ki lo mu".split()
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(80)).capitalize() + "."
