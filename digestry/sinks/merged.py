@@ -10,29 +10,38 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .versions import read_written
-
 MARK = "batch long, bucket long, path string"
 
 
-def _newest_paths(marks: DataFrame) -> list[str]:
-    rows = marks.groupBy("bucket").agg(F.max_by("path", "batch").alias("path")).collect()
-    return [row["path"] for row in rows]
+def _marks(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The marks of all batches so far, or None before the first."""
+    try:
+        return spark.read.schema(MARK).parquet(f"{folder}/marks")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def _rows(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def _newest_rows(marks: DataFrame | None, schema) -> DataFrame | None:
+    """The rows of the newest folder of each bucket in ``marks``; None if there is none."""
+    newest = marks.groupBy("bucket").agg(F.max_by("path", "batch").alias("path")).collect() if marks else []
+    return marks.sparkSession.read.schema(schema).parquet(*(row["path"] for row in newest)) if newest else None
 
 
-def touched_rows(changes: DataFrame, folder: str, batch: int, bucket: Column, schema) -> DataFrame:
-    """The rows that the buckets of ``changes`` held before ``batch``."""
-    spark = changes.sparkSession
-    touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-    marks = read_written(spark, f"{folder}/marks", MARK)
-    return _rows(spark, _newest_paths(marks.filter((F.col("batch") < batch) & F.col("bucket").isin(touched))), schema)
+def buckets_of(changes: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that ``changes`` touch."""
+    return [row[0] for row in changes.select(bucket).distinct().collect()]
+
+
+def rows_before(spark: SparkSession, folder: str, batch: int, buckets: list[int], schema) -> DataFrame | None:
+    """The rows that ``buckets`` held before ``batch``; None if nothing was written to them."""
+    marks = _marks(spark, folder)
+    return _newest_rows(marks and marks.filter((F.col("batch") < batch) & F.col("bucket").isin(buckets)), schema)
 
 
 def merge_batch(changes: DataFrame, folder: str, batch: int, bucket: Column,
@@ -45,19 +54,21 @@ def merge_batch(changes: DataFrame, folder: str, batch: int, bucket: Column,
     names as newest any more can be deleted once no reader uses them.
     """
     spark = changes.sparkSession
-    marks = read_written(spark, f"{folder}/marks", MARK)
-    if not marks.filter(F.col("batch") == batch).isEmpty():
+    marks = _marks(spark, folder)
+    if marks and not marks.filter(F.col("batch") == batch).isEmpty():
         return
     changes = changes.persist()
-    merged = combine(changes.unionByName(touched_rows(changes, folder, batch, bucket, changes.schema)))
+    touched = buckets_of(changes, bucket)
+    before = rows_before(spark, folder, batch, touched, changes.schema)
+    merged = combine(changes.unionByName(before) if before else changes)
     path = f"{folder}/parts/{uuid.uuid4().hex}"
     merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
-    written = changes.select(F.lit(batch).cast("long").alias("batch"), bucket.cast("long").alias("bucket")).distinct()
-    (written.withColumn("path", F.concat(F.lit(f"{path}/bucket="), F.col("bucket").cast("string")))
-     .coalesce(1).write.mode("append").parquet(f"{folder}/marks"))
+    written = [(batch, b, f"{path}/bucket={b}") for b in touched]
+    spark.createDataFrame(written, MARK).coalesce(1).write.mode("append").parquet(f"{folder}/marks")
     changes.unpersist()
 
 
 def read_merged(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The table in ``folder`` after its last merged batch; empty before the first."""
-    return _rows(spark, _newest_paths(read_written(spark, f"{folder}/marks", MARK)), schema)
+    rows = _newest_rows(_marks(spark, folder), schema)
+    return rows if rows else spark.createDataFrame([], schema)

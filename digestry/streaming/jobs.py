@@ -20,14 +20,14 @@ from ..config import TARGET_STATUSES
 from ..operators import dispatch as dispatch_ops
 from ..operators import items as item_ops
 from ..session import checkpoint_root
-from ..sinks.merged import merge_batch, read_merged, touched_rows
+from ..sinks.merged import buckets_of, merge_batch, read_merged, rows_before
 from ..sources.tables import SCHEMAS
 
 REQUESTER_COUNTS = "requester string, on_order bigint, received bigint, total bigint"
 DELIVERY_COUNTS = "run_id string, mode string, requester string, sent bigint, failed bigint, bounced bigint, total bigint"
 SEEN_IDS = "block bigint, bits binary"
 # Buckets of the count tables. One holds the counts of all requesters that hash to it.
-COUNT_BUCKETS = 64
+COUNT_BUCKETS = 16
 # Bitmaps in one bucket of the seen ids: 4 MB before compression, for 33 million ids in a row.
 BUCKET_BLOCKS = 1024
 
@@ -102,12 +102,14 @@ def id_bitmaps(records: DataFrame) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.coalesce(F.bitmap_bit_position("log_id"), F.lit(0))).alias("bits")))
 
 
-def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen_records(records: DataFrame, seen: DataFrame | None) -> DataFrame:
     """One record per ``log_id`` that the bitmaps ``seen`` don't hold."""
     position = F.coalesce(F.bitmap_bit_position("log_id"), F.lit(0)).cast("int")
     byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     known = F.coalesce(F.getbit(byte, position % 8), F.lit(0)) == 1
     unique = dispatch_ops.unique_records(records)
+    if seen is None:
+        return unique
     return (unique.join(seen, F.bitmap_bucket_number("log_id").eqNullSafe(F.col("block")), "left")
             .filter(~known).select(*records.columns))
 
@@ -128,7 +130,7 @@ def start_dispatch_counts(spark: SparkSession, source: str, state_dir: str,
 
     def merge(records: DataFrame, batch: int) -> None:
         ids = id_bitmaps(records)
-        seen = touched_rows(ids, f"{state_dir}/ids", batch, id_bucket, SEEN_IDS)
+        seen = rows_before(spark, f"{state_dir}/ids", batch, buckets_of(ids, id_bucket), SEEN_IDS)
         counts = unseen_records(records, seen).groupBy(*key).agg(
             F.count_if(outcome == dispatch_ops.SENT).alias("sent"), F.count_if(outcome == dispatch_ops.FAILED).alias("failed"),
             F.count_if(outcome == dispatch_ops.BOUNCED).alias("bounced"), F.count(F.lit(1)).alias("total"))
