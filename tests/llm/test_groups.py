@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from digestry.llm import embedding_dedup, fixity, nearest, simhash
 from digestry.llm.components import connected_components
@@ -145,3 +147,13 @@ def test_repeated_vectors_come_back_once_each(spark):
     assert sorted(map(tuple, found)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True), (4, 0, 4, True)]
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_vectors(empty).count() == 0
+
+
+@pytest.mark.parametrize("text", [None, "", " \t\n", "One", "one TWO", "a b c", "Äpfel ÄPFEL\u00a0x y\x0bz \U0001f600 end",
+                                  "again and again and again and again", "word " * 70_000 + "end"])
+def test_fingerprint_equals_a_vote_bit_by_bit(text):
+    words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(text, 3) == expected
