@@ -11,11 +11,14 @@ with the data and lets Spark pick broadcast or sort-merge per side size
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_address, normalize_key, strip_ws
 from ..session import reliable_checkpoint
+from .substrings import distinct_lengths, first_holders, first_per_substring, narrowed, substrings_of_lengths
 
 PASSTHROUGH = "passthrough"
 EXACT = "exact"
@@ -24,21 +27,22 @@ DIRECTORY = "directory"
 UNRESOLVED = "unresolved"
 
 
-def substrings_of_lengths(df: DataFrame, text: str, lengths: DataFrame, out: str = "sub") -> DataFrame:
-    """Every distinct substring of each ``text`` whose length occurs in ``lengths`` (column ``len``).
+class SubstringIndexes(NamedTuple):
+    """Stored indexes of a mapping's keys and of an address book's lower-cased display names."""
+
+    keys: DataFrame
+    display_names: DataFrame
 
-    ``lengths`` holds distinct string lengths, so its size is bounded by the
-    longest string on the other side; it is broadcast.
-    """
-    n = F.length(F.col(text))
-    joined = df.join(F.broadcast(lengths), F.col("len") <= n)
-    starts = F.sequence(F.lit(1), n - F.col("len") + F.lit(1))
-    cut = F.transform(starts, lambda start: F.substring(F.col(text), start, F.col("len")))
-    return joined.withColumn(out, F.explode(F.array_distinct(cut))).drop("len")
 
+def key_texts(mapping: DataFrame) -> DataFrame:
+    """The mapping's keys, in the order in which they are tried."""
+    return mapping.select(F.col("user_key").alias("text"), F.struct("pos", "user_key", "email").alias("entry"))
 
-def _lengths(df: DataFrame, text: str) -> DataFrame:
-    return df.select(F.length(F.col(text)).alias("len")).filter(F.col("len") > 0).distinct()
+
+def display_texts(directory: DataFrame) -> DataFrame:
+    """The distinct lower-cased display names, each with its first entry."""
+    return (directory.groupBy(F.lower("display_name").alias("text")).agg(F.min(F.struct("pos", "smtp")).alias("entry"))
+            .filter("text is not null"))
 
 
 def resolve_exact(names: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -51,24 +55,22 @@ def resolve_exact(names: DataFrame, mapping: DataFrame) -> DataFrame:
                     "email"))
 
 
-def resolve_partial(names: DataFrame, mapping: DataFrame) -> DataFrame:
+def resolve_partial(names: DataFrame, mapping: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Earliest mapping entry whose key contains norm(name) or is contained in it.
 
     ``candidates`` counts all such entries. ``names`` has ``name``; ``mapping`` has
     user_key (unique), email, pos. Entries are reduced to one row per substring of
     their keys before names are looked up, so a one-letter name that fits nearly
-    every entry still costs one row.
+    every entry still costs one row. A stored ``index`` of the keys saves cutting them again.
     """
     keyed = names.select("name", normalize_key("name").alias("nkey")).filter(F.col("nkey") != "")
     wanted = keyed.select("nkey").distinct()
-    entry = F.struct("pos", "user_key", "email")
-    holders = (substrings_of_lengths(mapping, "user_key", _lengths(wanted, "nkey"), "nkey")
-               .groupBy("nkey").agg(F.min(entry).alias("_b"), F.count(F.lit(1)).alias("n")))
-    containing = wanted.join(holders, "nkey")
+    containing = (first_holders(wanted.withColumnRenamed("nkey", "sub"), key_texts(mapping), index)
+                  .select(F.col("sub").alias("nkey"), F.col("entry").alias("_b"), "n"))
     # Equal keys are counted above, so only shorter ones are looked for inside a name.
-    contained = (substrings_of_lengths(wanted, "nkey", _lengths(mapping, "user_key"), "user_key")
+    contained = (substrings_of_lengths(wanted, "nkey", distinct_lengths(mapping, "user_key"), "user_key")
                  .filter(F.length("user_key") < F.length("nkey")).join(mapping, "user_key")
-                 .select("nkey", entry.alias("_b"), F.lit(1).cast("long").alias("n")))
+                 .select("nkey", F.struct("pos", "user_key", "email").alias("_b"), F.lit(1).cast("long").alias("n")))
     best = containing.unionByName(contained).groupBy("nkey").agg(
         F.min("_b").alias("_b"), F.sum("n").alias("candidates"))
     return keyed.join(best, "nkey").select(
@@ -76,29 +78,34 @@ def resolve_partial(names: DataFrame, mapping: DataFrame) -> DataFrame:
         F.col("_b.email").alias("email"), "candidates")
 
 
-def resolve_directory(names: DataFrame, directory: DataFrame) -> DataFrame:
+def resolve_directory(names: DataFrame, directory: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """First address-book entry whose lower-cased display name contains the
     lower-cased, untrimmed name: (name, entry_pos, email).
 
     email is that first entry's smtp, null when it has none (later entries
     are not tried). Entries are reduced to the first one per substring before
-    names are looked up.
+    names are looked up. A stored ``index`` of the display names saves cutting them again.
     """
     lowered = names.select("name", F.lower("name").alias("lname")).filter(F.col("lname") != "")
-    entries = directory.select("pos", "smtp", F.lower("display_name").alias("ldisplay"))
-    first = (substrings_of_lengths(entries, "ldisplay", _lengths(lowered, "lname"), "lname")
-             .groupBy("lname").agg(F.min(F.struct("pos", "smtp")).alias("_b")))
-    return lowered.join(first, "lname").select(
-        "name", F.col("_b.pos").alias("entry_pos"), F.col("_b.smtp").alias("email"))
-
-
-def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame) -> DataFrame:
+    wanted = lowered.select(F.col("lname").alias("sub")).distinct()
+    if index is None:
+        entries = directory.select(F.lower("display_name").alias("text"), F.struct("pos", "smtp").alias("entry"))
+        first = first_per_substring(entries, distinct_lengths(wanted, "sub"))
+    else:
+        first = first_holders(wanted, display_texts(directory), index)
+    return lowered.join(first.withColumnRenamed("sub", "lname"), "lname").select(
+        "name", F.col("entry.pos").alias("entry_pos"), F.col("entry.smtp").alias("email"))
+
+
+def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame,
+                    indexes: SubstringIndexes | None = None) -> DataFrame:
     """Resolve distinct names through the tiers; first fitting rule wins.
 
     1 blank -> unresolved; 2 holds '@' and '.' -> passthrough (unchanged);
     3 exact; 4 partial; 5 directory with an smtp; 6 unresolved.
     Returns (name, method, email, matched_key): one branch per tier, unioned,
-    each tier fed only by the names the earlier tiers missed.
+    each tier fed only by the names the earlier tiers missed. ``indexes`` must be of this
+    mapping and directory; they change the plan, not the rows.
     """
     # Every tier reads the distinct names and the mapping. Checkpointing both
     # (small tables) keeps the tiers from each re-scanning the lines they came
@@ -106,6 +113,10 @@ def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame)
     # Spark could not reuse one for the others.
     names = reliable_checkpoint(names.select("name").distinct())
     mapping = reliable_checkpoint(mapping).select("user_key", "email", "pos")
+    keys = display_names = None
+    if indexes:
+        keys = narrowed(indexes.keys, names.select(normalize_key("name").alias("sub")).distinct())
+        display_names = narrowed(indexes.display_names, names.select(F.lower("name").alias("sub")).distinct())
     blank = strip_ws("name") == ""
     none = F.lit(None).cast("string")
     unresolved_blank = names.filter(blank).select("name", F.lit(UNRESOLVED).alias("method"),
@@ -117,10 +128,10 @@ def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame)
     exact_hits = exact.filter(F.col("email").isNotNull()).select(
         "name", F.lit(EXACT).alias("method"), "email", "matched_key")
     exact_miss = exact.filter(F.col("email").isNull()).select("name")
-    partial = resolve_partial(exact_miss, mapping)
+    partial = resolve_partial(exact_miss, mapping, keys)
     partial_hits = partial.select("name", F.lit(PARTIAL).alias("method"), "email", "matched_key")
     partial_miss = exact_miss.join(partial.select("name"), "name", "left_anti")
-    last = partial_miss.join(resolve_directory(partial_miss, directory), "name", "left").select(
+    last = partial_miss.join(resolve_directory(partial_miss, directory, display_names), "name", "left").select(
         "name", F.when(F.col("email").isNotNull(), F.lit(DIRECTORY)).otherwise(F.lit(UNRESOLVED)).alias("method"),
         "email", none.alias("matched_key"))
     return (unresolved_blank.unionByName(passthrough).unionByName(exact_hits)
@@ -128,7 +139,7 @@ def resolve_cascade(names: DataFrame, mapping: DataFrame, directory: DataFrame)
 
 
 def resolve_lists(lists: DataFrame, list_col: str, key_cols: list[str],
-                  mapping: DataFrame, directory: DataFrame) -> DataFrame:
+                  mapping: DataFrame, directory: DataFrame, indexes: SubstringIndexes | None = None) -> DataFrame:
     """Resolve every element of an array column by the cascade, keeping list order.
 
     Returns key_cols + (pos, element, email): one row per non-null element.
@@ -136,5 +147,5 @@ def resolve_lists(lists: DataFrame, list_col: str, key_cols: list[str],
     """
     elements = lists.select(*key_cols, F.posexplode(list_col).alias("pos", "element")).filter(
         F.col("element").isNotNull())
-    resolved = resolve_cascade(elements.select(F.col("element").alias("name")), mapping, directory)
+    resolved = resolve_cascade(elements.select(F.col("element").alias("name")), mapping, directory, indexes)
     return elements.join(resolved.select(F.col("name").alias("element"), "email"), "element", "left")

@@ -29,7 +29,7 @@ from ..session import reliable_checkpoint
 from ..sinks.outbox import OUTBOX_COLUMNS, write_outbox, write_report
 from ..sources.tables import Tables, table_path
 from .mapping import current_mapping, run_mapping_refresh
-from .resolution import existing_attachments, item_names, unmapped
+from .resolution import existing_attachments, item_names, stored_indexes, unmapped
 
 MESSAGE_COLUMNS = ("requester", "to_address", "email_found", "item_count", "on_order", "received",
                    "subject", "body")
@@ -150,10 +150,11 @@ def latest_options(options: DataFrame) -> DataFrame:
             .select("requester", "_o.opt_id", "_o.cc", "_o.attachments"))
 
 
-def live_extras(options: DataFrame, listing: DataFrame, mapping: DataFrame, directory: DataFrame) -> DataFrame:
+def live_extras(options: DataFrame, listing: DataFrame, mapping: DataFrame, directory: DataFrame,
+                indexes: res.SubstringIndexes | None = None) -> DataFrame:
     """The CC line and the attachments of each requester that has options: (requester, cc, attachments)."""
     chosen = latest_options(options)
-    cc_elems = res.resolve_lists(chosen, "cc", ["opt_id"], mapping, directory)
+    cc_elems = res.resolve_lists(chosen, "cc", ["opt_id"], mapping, directory, indexes)
     cc = (cc_elems.filter(F.col("email").isNotNull()).groupBy("opt_id")
           .agg(F.expr("listagg(email, '; ') WITHIN GROUP (ORDER BY pos)").alias("cc")))
     files = existing_attachments(chosen, listing).select("opt_id", "attachments")
@@ -250,9 +251,9 @@ def body_to_html_query(spark: SparkSession, base_dir: str, run_ts: datetime = DE
 # ---------------------------------------------------------------- jobs with outputs
 
 
-def _resolved_once(items: DataFrame, mapping: DataFrame, directory: DataFrame) -> DataFrame:
+def _resolved_once(items: DataFrame, mapping: DataFrame, directory: DataFrame, indexes: res.SubstringIndexes) -> DataFrame:
     """Cascade result shared by the messages and the unmapped report, checkpointed."""
-    return reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, directory))
+    return reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, directory, indexes))
 
 
 def write_messages(items: DataFrame, resolved: DataFrame, out_dir: str, run_id: str, mode: str, run_ts: datetime,
@@ -290,7 +291,8 @@ def run_request_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
-    resolved = _resolved_once(items, mapping, t.directory_entries)
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    resolved = _resolved_once(items, mapping, t.directory_entries, indexes)
     write_messages(items, resolved, out_dir, run_id, mode, run_ts, text)
     report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
     return {"run_id": run_id, "mode": mode, "unmapped_report": report}
@@ -303,7 +305,8 @@ def run_demo(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, test
     testers = check_testers(testers)
     t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
-    resolved = _resolved_once(items, mapping, t.directory_entries)
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    resolved = _resolved_once(items, mapping, t.directory_entries, indexes)
     msgs = build_messages(first_requesters(items), mapping, t.directory_entries, run_ts, resolved=resolved)
     demo = demo_messages(msgs, testers, run_id)
     write_outbox(demo.select("run_id", "mode", "requester", "to_address",
@@ -324,8 +327,9 @@ def run_live_dispatch(spark: SparkSession, base_dir: str, out_dir: str, run_id:
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     t, items, mapping = _run_inputs(spark, base_dir, out_dir)
     item_ops.ensure_not_empty(items, t.request_lines)
-    resolved = _resolved_once(items, mapping, t.directory_entries)
-    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries)
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    resolved = _resolved_once(items, mapping, t.directory_entries, indexes)
+    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries, indexes)
     write_messages(items, resolved, out_dir, run_id, "live", run_ts, extras=extras, sender_name=sender_name)
     report = write_report(unmapped_report(unmapped(resolved), "live", run_ts), out_dir, "unmapped_users", run_ts,
                           "live")
@@ -353,7 +357,8 @@ def run_changed_refresh(spark: SparkSession, base_dir: str, out_dir: str, run_id
     items = items.filter(F.col("loaded_at").isNull() | (F.col("loaded_at") <= F.lit(high).cast("timestamp_ntz")))
     changed = reliable_checkpoint(changed_requesters(items, since))
     their_items = items.join(changed.select("requester"), "requester", "left_semi")
-    write_messages(their_items, _resolved_once(their_items, mapping, t.directory_entries), out_dir, run_id, "refresh", run_ts)
+    resolved = _resolved_once(their_items, mapping, t.directory_entries, stored_indexes(mapping, t.directory_entries, out_dir))
+    write_messages(their_items, resolved, out_dir, run_id, "refresh", run_ts)
     spark.createDataFrame([(high, run_id)], "high_water timestamp_ntz, run_id string").write.mode("append").parquet(marks_path)
     return {"run_id": run_id, "since": since}
 
@@ -380,7 +385,8 @@ def write_unmapped_outputs(spark: SparkSession, base_dir: str, out_dir: str, mod
 
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     t, items, mapping = _run_inputs(spark, base_dir, out_dir)
-    resolved = _resolved_once(items, mapping, t.directory_entries)
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    resolved = _resolved_once(items, mapping, t.directory_entries, indexes)
     un = unmapped(resolved)
     return {"report": write_report(unmapped_report(un, mode, run_ts), out_dir, "unmapped_users", run_ts, mode),
             "template": write_report(unmapped_template(un), out_dir, "unmapped_template", run_ts)}

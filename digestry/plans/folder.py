@@ -23,7 +23,7 @@ from ..sinks.versions import read_written
 from ..sources.tables import DIRECTORY_ENTRIES, Tables
 from ..sources.xlsx import DECODED_SCHEMA, decode_files, relative_path, split_decoded, workbook_files
 from .digest import MESSAGE_COLUMNS, build_messages, write_messages
-from .resolution import resolve_items, unmapped
+from .resolution import resolve_items, stored_indexes, unmapped
 from .workbooks import land_items, scan_mapping_sheets, validate_manifest
 
 FILE = "workbook string, size_bytes long, modified_at timestamp"
@@ -116,11 +116,13 @@ def run_folder_digest(spark: SparkSession, folder: str, out_dir: str, run_id: st
     write_report(verdicts, out_dir, "workbook_verdicts", run_ts, mode)
     write_report(sheets.filter("read_error is not null"), out_dir, "unreadable_sheets", run_ts, mode)
     lines, mapping = folder_lines(verdicts, sheets, cells)
-    lines = reliable_checkpoint(lines)
+    lines, mapping = reliable_checkpoint(lines), reliable_checkpoint(mapping)
     items = item_ops.digest_items(lines)
     item_ops.ensure_not_empty(items, lines)
     directory = spark.createDataFrame([], DIRECTORY_ENTRIES) if directory is None else directory
-    resolved = reliable_checkpoint(resolve_items(items, mapping, directory))
+    # These runs take their mapping from the workbooks, so they keep indexes of their own.
+    indexes = stored_indexes(mapping, directory, f"{out_dir.rstrip('/')}/workbooks")
+    resolved = reliable_checkpoint(resolve_items(items, mapping, directory, indexes))
     write_messages(items, resolved, out_dir, run_id, mode, run_ts)
     no_address = resolved.filter("email is null").select(F.col("name").alias("requester"))
     total, found = resolved.agg(F.count(F.lit(1)), F.count("email")).first()

@@ -16,7 +16,7 @@ from ..session import reliable_checkpoint
 from ..sinks.outbox import write_report
 from ..sinks.versions import newest_version, write_version
 from ..sources.tables import Tables
-from .resolution import resolve_items, unmapped
+from .resolution import resolve_items, stored_indexes, unmapped
 from .resolution import UNMAPPED_USERS_SQL
 from .sql import MAPPING, norm, round1, trim
 
@@ -244,7 +244,9 @@ def run_mapping_refresh(spark: SparkSession, base_dir: str, out_dir: str, overri
     corrections = reliable_checkpoint(all_corrections(spark, base_dir, out_dir, overrides))
     path = write_version(ops.refresh_mapping(ops.build_mapping(t.user_map), corrections, detailed), mapping_folder(out_dir))
     mapping = current_mapping(spark, base_dir, out_dir)
-    missing = reliable_checkpoint(unmapped(resolve_items(item_ops.digest_items(t.request_lines), mapping, t.directory_entries)))
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    items = item_ops.digest_items(t.request_lines)
+    missing = reliable_checkpoint(unmapped(resolve_items(items, mapping, t.directory_entries, indexes)))
     return {"mapping": path, "sources": {r["source"]: r["count"] for r in mapping.groupBy("source").count().collect()},
             "unmapped_report": write_report(ops.unmapped_report(missing, "refresh", run_ts), out_dir, "unmapped_users", run_ts, "refresh"),
             "template": write_report(ops.unmapped_template(missing), out_dir, "unmapped_template", run_ts)}

@@ -18,7 +18,7 @@ from ..sinks.versions import read_written
 from ..sources.tables import Tables
 from .digest import live_extras, write_messages
 from .mapping import current_mapping
-from .resolution import item_names
+from .resolution import item_names, stored_indexes
 from .sql import CASCADE, ITEMS
 
 # Which attempt a resent message answers.
@@ -84,8 +84,9 @@ def run_resend(spark: SparkSession, base_dir: str, out_dir: str, run_id: str, se
                               .join(waiting, ["requester", "last_run_id", "last_outcome"], "left_anti"))
     items = item_ops.digest_items(t.request_lines).join(due, "requester", "left_semi")
     mapping = reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
-    resolved = reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, t.directory_entries))
-    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries)
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    resolved = reliable_checkpoint(res.resolve_cascade(item_names(items), mapping, t.directory_entries, indexes))
+    extras = live_extras(t.message_options, t.file_listing, mapping, t.directory_entries, indexes)
     write_messages(items, resolved, out_dir, run_id, "live", run_ts, extras=extras, sender_name=sender_name)
     written = due.join(resolved.filter("email is not null").select(F.col("name").alias("requester")), "requester", "left_semi")
     written.select("requester", F.col("last_run_id").alias("answered_run_id"), F.lit(run_id).alias("run_id")).write.mode(

@@ -11,6 +11,7 @@ from ..operators import items as item_ops
 from ..operators import resolution as res
 from ..operators.mapping import build_mapping
 from ..session import reliable_checkpoint
+from ..sinks.substring_index import refreshed_index
 from ..sources.tables import Tables
 from .sql import CASCADE, ITEMS, MAPPING, norm, round1, trim
 
@@ -25,9 +26,17 @@ def item_names(items: DataFrame) -> DataFrame:
     return items.select(F.col("requester").alias("name")).distinct()
 
 
-def resolve_items(items: DataFrame, mapping: DataFrame, directory: DataFrame) -> DataFrame:
+def resolve_items(items: DataFrame, mapping: DataFrame, directory: DataFrame,
+                  indexes: res.SubstringIndexes | None = None) -> DataFrame:
     """Cascade resolution of the requesters of ``items``: (name, method, email, matched_key)."""
-    return res.resolve_cascade(item_names(items), mapping, directory)
+    return res.resolve_cascade(item_names(items), mapping, directory, indexes)
+
+
+def stored_indexes(mapping: DataFrame, directory: DataFrame, out_dir: str) -> res.SubstringIndexes:
+    """The substring indexes that runs with this ``out_dir`` share, brought up to date with ``mapping`` and ``directory``."""
+    folder = f"{out_dir.rstrip('/')}/substrings"
+    return res.SubstringIndexes(refreshed_index(res.key_texts(mapping), f"{folder}/keys"),
+                                refreshed_index(res.display_texts(directory), f"{folder}/display_names"))
 
 
 def unmapped(resolved: DataFrame) -> DataFrame:

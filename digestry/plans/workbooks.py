@@ -616,7 +616,7 @@ def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id
     """
     from ..operators.mapping import unmapped_report
     from ..sinks.outbox import write_report
-    from .resolution import resolve_items, unmapped
+    from .resolution import resolve_items, stored_indexes, unmapped
 
     run_ts = run_ts or datetime.now().replace(microsecond=0)
     t = Tables(spark, base_dir)
@@ -630,7 +630,8 @@ def run_workbook_digest(spark: SparkSession, base_dir: str, out_dir: str, run_id
                         t.sheet_cells.join(books, "workbook", "left_semi"))
     items = reliable_checkpoint(item_ops.digest_items(landed))
     mapping = reliable_checkpoint(current_mapping(spark, base_dir, out_dir))
-    resolved = reliable_checkpoint(resolve_items(items, mapping, t.directory_entries))
+    indexes = stored_indexes(mapping, t.directory_entries, out_dir)
+    resolved = reliable_checkpoint(resolve_items(items, mapping, t.directory_entries, indexes))
     write_messages(items, resolved, out_dir, run_id, mode, run_ts)
     report = write_report(unmapped_report(unmapped(resolved), mode, run_ts), out_dir, "unmapped_users", run_ts, mode)
     return {"run_id": run_id, "mode": mode, "unmapped_report": report}
