@@ -75,5 +75,6 @@ def test_a_new_address_needs_no_new_index(spark, small_dir):
     t, out = Tables(spark, small_dir), tempfile.mkdtemp(prefix="substrings-")
     mapping = build_mapping(t.user_map)
     before = stored_indexes(mapping, t.directory_entries, out).keys.inputFiles()
+    # A made-up address.
     moved = mapping.withColumn("email", F.lit("moved@example.com"))
     assert sorted(stored_indexes(moved, t.directory_entries, out).keys.inputFiles()) == sorted(before)
