@@ -232,3 +232,20 @@ def test_hot_requester_spread_over_blocks(spark):
         assert re.findall(r">(r\d+)<", html) == [rid for _, _, rid, _ in mine]
         assert got[who].total == len(mine)
         assert got[who].on_order == sum(1 for *_, st in mine if st == "On order")
+
+
+@pytest.mark.parametrize("split_items", [0, 50, 1000])
+def test_tables_are_the_same_however_groups_are_split(spark, split_items):
+    from digestry.operators.render import digest_parts
+
+    # Made-up lines, in the order in which a table lists them.
+    rows = [(f"wb{i // 40}", i % 40, "many" if i % 5 else "few", "On order", f"r{i}") for i in range(120)]
+    items = spark.createDataFrame(rows, "workbook string, row_idx bigint, requester string, status string, request_id string")
+    heads = spark.createDataFrame([("many", "m@example.com", 96, 0, 96), ("few", None, 24, 0, 24)],
+                                  "requester string, to_address string, on_order long, received long, total long")
+    got = {r.requester: r for r in digest_parts(items.repartition(5), block_rows=4, heads=heads, split_items=split_items).collect()}
+    for who, address in (("many", "m@example.com"), ("few", None)):
+        assert re.findall(r">(r\d+)<", got[who].table_html) == [r[4] for r in rows if r[2] == who]
+        assert got[who].to_address == address
+    only = digest_parts(items, heads=heads.filter("to_address is not null"), split_items=split_items)
+    assert [r.requester for r in only.select("requester").collect()] == ["many"]
