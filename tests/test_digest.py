@@ -249,3 +249,8 @@ def test_tables_are_the_same_however_groups_are_split(spark, split_items):
         assert got[who].to_address == address
     only = digest_parts(items, heads=heads.filter("to_address is not null"), split_items=split_items)
     assert [r.requester for r in only.select("requester").collect()] == ["many"]
+
+
+def test_no_join_carries_a_body(spark, small_dir):
+    plan = digest.live_dispatch_run(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan[:plan.index("Aggregate")]
