@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
+from .wordcodes import chunks
 from .wordpieces import word_encoder
 
 ENCODED = "doc_id long, part int, before long, doc_tokens long, ids binary"
@@ -29,19 +30,17 @@ def encode_partitions(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer_path), struct.pack("<I", end_id)
         part, total = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                rows = batch.slice(low, 1000)
-                ids = [encoder.encode(t.as_py()) + end for t in rows["text"]]
-                sizes = [len(i) // 4 for i in ids]
-                before = []
-                for n in sizes:
-                    before.append(total)
-                    total += n
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"].cast(pa.int64()), pa.array([part] * len(ids), pa.int32()),
-                     pa.array(before, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "part", "before", "doc_tokens", "ids"])
+        for rows in chunks(batches, "text"):
+            ids = [i + end for i in encoder.encode_all(rows["text"].to_pylist())]
+            sizes = [len(i) // 4 for i in ids]
+            before = []
+            for n in sizes:
+                before.append(total)
+                total += n
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc_id"].cast(pa.int64()), pa.array([part] * len(ids), pa.int32()),
+                 pa.array(before, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                names=["doc_id", "part", "before", "doc_tokens", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
 

@@ -18,6 +18,8 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+
 # White space as Unicode defines it: what Python's \s matches, without U+001C to U+001F.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WORDS = re.compile(r"[\S\x1c-\x1f]+")
@@ -26,6 +28,8 @@ LATIN_SIGNS = "".join(chr(c) for c in range(33, 256) if not chr(c).isspace())
 MEMORY_BYTES = 90_000_000
 # What a remembered piece takes besides its text and ids.
 ENTRY_BYTES = 180
+# New words that are encoded as one text.
+JOINED_WORDS = 1000
 
 
 class PieceMemory:
@@ -36,24 +40,22 @@ class PieceMemory:
     stay, rare ones go, and the memory never exceeds its bound.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = MEMORY_BYTES):
+        self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.held = 0
 
     def packed(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts that are given in pieces."""
-        found = [[*map(self.known.get, pieces)] for pieces in texts]
-        fresh = {p for pieces, ids in zip(texts, found) if None in ids for p, i in zip(pieces, ids) if i is None}
+        fresh = set().union(*texts).difference(self.known)
         if fresh:
             met = [p for p in fresh if p in self.earlier]
             self._keep(met, map(self.earlier.__getitem__, met))
             fresh = list(fresh.difference(met))
             self._keep(fresh, self.encode(fresh))
-            found = [map(self.known.__getitem__, pieces) if None in ids else ids for pieces, ids in zip(texts, found)]
-        ids = [b"".join(i) for i in found]
-        if self.held > MEMORY_BYTES:
+        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
+        if self.held > self.most:
             self.earlier, self.known, self.held = self.known, {}, 0
         return ids
 
@@ -88,7 +90,38 @@ class WordEncoder:
                       and not self.tokenizer.encode(" \t\n", add_special_tokens=False).ids)
         if self.folds:
             self.unfolding.normalizer = None
-        self.memory = PieceMemory(self._encode_pieces)
+        self.token_bytes = self._token_bytes()
+        self.memory = PieceMemory(self._encode_pieces if self.token_bytes is None else self._encode_joined)
+
+    def _token_bytes(self) -> np.ndarray | None:
+        """Bytes of text that each id stands for, if the tokenizer writes every byte as one character."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        split = self.tokenizer.pre_tokenizer
+        vocabulary = self.tokenizer.get_vocab()
+        if (self.tokenizer.normalizer is not None or not isinstance(split, ByteLevel) or split.add_prefix_space
+                or not vocabulary.keys() >= set(ByteLevel.alphabet())):
+            return None
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = [*map(len, vocabulary)]
+        return sizes
+
+    def _encode_joined(self, pieces: list[str]) -> Iterator[bytes]:
+        """Encodes words that follow white space as one text, and finds each one's ids by the bytes they cover."""
+        found = {}
+        words = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at:at + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            covered = np.cumsum(self.token_bytes[ids])
+            ends = np.cumsum([len(p.encode()) for p in part])
+            last = np.searchsorted(covered, ends)
+            if covered[-1] == ends[-1] and (covered[last] == ends).all():
+                packed, cuts = ids.tobytes(), [0, *(4 * last + 4).tolist()]
+                found.update(zip(part, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+        others = [p for p in pieces if p not in found]
+        found.update(zip(others, self._encode_pieces(others)))
+        return map(found.__getitem__, pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         tokenizer = self.unfolding if self.folds and is_folded("".join(pieces)) else self.tokenizer
@@ -99,8 +132,12 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text has none."""
-        text = text or ""
-        return self.memory.packed([WORDS.findall(text.lower()) if self.folds and is_latin(text) else PIECES.findall(text)])[0]
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text. New words of all ``texts`` are encoded together."""
+        return self.memory.packed([WORDS.findall(t.lower()) if self.folds and is_latin(t) else PIECES.findall(t)
+                                   for t in (t or "" for t in texts)])
 
 
 @functools.lru_cache(maxsize=2)

@@ -12,7 +12,7 @@ import tiktoken
 import zstandard
 from tokenizers import Tokenizer
 
-from digestry.llm import byte_pairs, packing, token_files
+from digestry.llm import byte_pairs, packing, token_files, wordpieces
 
 # Made-up texts, odd ones among them.
 TEXTS = {
@@ -121,3 +121,12 @@ def test_byte_pairs_encode_like_tiktoken_and_decode_exactly(spark, docs):
         assert row["ids"] == reference.encode_ordinary(text)
         assert bytes(row["content"]) == text.encode()
     assert byte_pairs.encode_texts(docs.limit(0), path).count() == 0
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    encoder = wordpieces.WordEncoder(tokenizer_path("byte_bpe_50k.json"))
+    alone, each = [], encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: alone.extend(pieces) or each(pieces))
+    found = encoder.encode_all(list(TEXTS.values()))
+    assert [[*np.frombuffer(ids, "<u4"), 1] for ids in found] == list(expected_ids("byte_bpe_50k.json").values())
+    assert not {" quick", " brown", " 3.14", " 漢字漢字", " word"} & {*alone}
