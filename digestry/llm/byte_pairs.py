@@ -19,7 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from .wordpieces import PieceMemory
+from .wordcodes import chunks
+from .wordpieces import MEMORY_BYTES, PieceMemory
 
 # How texts are split before merging: contractions, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,25 +64,20 @@ DECODE = """
 LONG_WORD = 400
 WORDS_PER_QUERY = 20_000
 TOKENS_PER_QUERY = 500_000
+# Encoders run beside decoders, so their words may take half of what other encoders give them.
+WORD_MEMORY_BYTES = MEMORY_BYTES // 2
 
 
-class BytePairs:
-    """The vocabulary and merges of a rank file, as tables of a private in-memory database."""
+def read_ranks(rank_path: str) -> dict[bytes, int]:
+    with open(rank_path, "rb") as lines:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
-    def __init__(self, rank_path: str, pattern: str = SPLIT):
-        with open(rank_path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.split = regex.compile(pattern).findall
-        self.ranks = ranks
-        self.letter = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.memory = PieceMemory(self._encode_words)
-        merges = [(ranks[b[:i]], ranks[b[i:]], rank) for b, rank in ranks.items()
-                  for i in range(1, len(b)) if b[:i] in ranks and b[i:] in ranks]
+
+class TokenTables:
+    """Tables of a private in-memory database."""
+
+    def __init__(self):
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self._table("merges", **dict(zip(("first", "second", "merged"), np.array(merges, np.int32).reshape(-1, 3).T)))
-        # Bytes are written as the characters U+0100 to U+01FF, which text functions leave alone.
-        pieces = ["".join(chr(256 + c) for c in b) for b in ranks]
-        self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), piece=pieces)
 
     def _table(self, name: str, **columns) -> None:
         given = pa.table(columns)
@@ -89,6 +85,20 @@ class BytePairs:
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
+
+class BytePairs(TokenTables):
+    """Encodes with the merges of a rank file."""
+
+    def __init__(self, rank_path: str, pattern: str = SPLIT):
+        super().__init__()
+        self.ranks = ranks = read_ranks(rank_path)
+        self.split = regex.compile(pattern).findall
+        self.letter = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.memory = PieceMemory(self._encode_words, WORD_MEMORY_BYTES)
+        merges = np.fromiter((part for b, rank in ranks.items() for i in range(1, len(b)) if b[:i] in ranks and b[i:] in ranks
+                              for part in (ranks[b[:i]], ranks[b[i:]], rank)), np.int32)
+        self._table("merges", **dict(zip(("first", "second", "merged"), merges.reshape(-1, 3).T)))
+
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Ids of each word."""
         sizes = np.array([len(w) for w in words])
@@ -121,6 +131,17 @@ class BytePairs:
         """Ids of whole texts; a null text has none."""
         return [np.frombuffer(ids, "<i4") for ids in self.memory.packed([self.split(t or "") for t in texts])]
 
+
+class Vocabulary(TokenTables):
+    """Decodes with the byte strings of a rank file."""
+
+    def __init__(self, rank_path: str):
+        super().__init__()
+        ranks = read_ranks(rank_path)
+        # Bytes are written as the characters U+0100 to U+01FF, which text functions leave alone.
+        pieces = ["".join(chr(256 + c) for c in b) for b in ranks]
+        self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), piece=pieces)
+
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that each sequence of ids stands for."""
         sizes = np.array([len(i) for i in ids], np.int64)
@@ -136,10 +157,16 @@ class BytePairs:
 
 @functools.lru_cache(maxsize=1)
 def byte_pairs(rank_path: str, pattern: str) -> BytePairs:
-    """One database per worker process and rank file."""
+    """One encoder per worker process and rank file."""
     return BytePairs(rank_path, pattern)
 
 
+@functools.lru_cache(maxsize=1)
+def vocabulary(rank_path: str) -> Vocabulary:
+    """One decoder per worker process and rank file."""
+    return Vocabulary(rank_path)
+
+
 def portions(sizes: list[int], most: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to about ``most``; a larger item stands alone."""
     start, total = 0, 0
@@ -162,7 +189,7 @@ def encode_texts(docs: DataFrame, rank_path: str, pattern: str = SPLIT) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(rank_path, pattern)
-        for batch in batches:
+        for batch in chunks(batches, "text"):
             texts = batch["text"].to_pylist()
             for part in portions([len(t or "") for t in texts], 4 * TOKENS_PER_QUERY):
                 ids = pairs.encode(texts[part])
@@ -177,11 +204,12 @@ def encode_texts(docs: DataFrame, rank_path: str, pattern: str = SPLIT) -> DataF
 def decode_ids(encoded: DataFrame, rank_path: str, pattern: str = SPLIT) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``content``, the bytes its ids stand for.
 
-    Null or empty ids give no bytes. Ids outside the vocabulary stand for nothing.
+    Null or empty ids give no bytes. Ids outside the vocabulary stand for nothing. However texts
+    were split, their ids decode alike, so ``pattern`` changes nothing.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(rank_path, pattern)
+        known = vocabulary(rank_path)
         for batch in batches:
             lists = batch["ids"].fill_null([])
             sizes = lists.value_lengths().to_pylist()
@@ -190,7 +218,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, pattern: str = SPLIT) -> Data
                 offsets = mine.offsets.to_numpy()
                 ids = np.split(mine.values.to_numpy(zero_copy_only=False), offsets)[1:-1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][part], batch["ids"][part], pa.array(pairs.decode(ids), pa.binary())],
+                    [batch["doc_id"][part], batch["ids"][part], pa.array(known.decode(ids), pa.binary())],
                     names=["doc_id", "ids", "content"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, content binary")

@@ -130,3 +130,13 @@ def test_new_words_are_encoded_together(monkeypatch):
     found = encoder.encode_all(list(TEXTS.values()))
     assert [[*np.frombuffer(ids, "<u4"), 1] for ids in found] == list(expected_ids("byte_bpe_50k.json").values())
     assert not {" quick", " brown", " 3.14", " 漢字漢字", " word"} & {*alone}
+
+
+def test_a_decoder_keeps_no_words_and_an_encoder_few(monkeypatch):
+    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    monkeypatch.setattr(byte_pairs, "WORD_MEMORY_BYTES", 2000)
+    encoder, decoder = byte_pairs.BytePairs(path), byte_pairs.Vocabulary(path)
+    for text in TEXTS.values():
+        assert decoder.decode(encoder.encode([text])) == [(text or "").encode()]
+        assert encoder.memory.held <= 2000
+    assert not hasattr(decoder, "memory")
