@@ -1,16 +1,17 @@
 """Byte-pair encoding and decoding with DuckDB inside Spark tasks.
 
 A rank file lists a vocabulary of byte strings in merge order. In each task a
-DuckDB query holds one row per token of every distinct word, joins neighbouring
-tokens with the table of merges, and contracts each word's leftmost pair of
-lowest rank until no pair is left. Decoding joins ids with the vocabulary and
-puts the pieces together in order.
+DuckDB query holds one row per distinct word, joins its neighbouring tokens with
+the table of merges, and contracts each word's leftmost pair of lowest rank until
+no pair is left. Decoding joins ids with the vocabulary and puts the pieces
+together in order.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import itertools
 from collections.abc import Iterator
 
 import duckdb
@@ -25,25 +26,25 @@ from .wordpieces import MEMORY_BYTES, PieceMemory
 # How texts are split before merging: contractions, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# One contraction of the table ``parts`` (word, round, pos, id): the hit is the leftmost pair
-# of lowest rank, and the token that follows it disappears into it.
-CONTRACT = """
-    SELECT word, round + 1 AS round, pos, CASE WHEN pos = hit & 4294967295 THEN (hit >> 32)::INTEGER ELSE id END AS id
-    FROM (SELECT p.*, min((m.merged::BIGINT << 32) | pos) OVER (PARTITION BY word) AS hit
-          FROM (SELECT *, lead(id) OVER line AS follower, lag(pos) OVER line AS before
-                FROM parts WINDOW line AS (PARTITION BY word ORDER BY pos)) p
-          LEFT JOIN merges m ON m.first = p.id AND m.second = p.follower)
-    WHERE hit IS NOT NULL AND before IS DISTINCT FROM hit & 4294967295
-"""
+# While words are merged, a token is written as one character, so a word is a short text. These start at U+E000.
+FIRST_SIGN = 0xE000
 
+# Each round contracts every word's leftmost pair of lowest rank; only a word's last text is kept.
 ENCODE_WORDS = f"""
-    WITH RECURSIVE parts AS (SELECT word, 0 AS round, pos, id FROM letters UNION ALL ({CONTRACT})),
-    done AS (SELECT word, max(round) AS round FROM parts GROUP BY word)
-    SELECT word, list(id ORDER BY pos) AS ids FROM parts JOIN done USING (word, round) GROUP BY word ORDER BY word
+    WITH RECURSIVE parts(word, tokens) USING KEY (word) AS (
+        SELECT word, tokens FROM letters
+        UNION
+        SELECT word, left(tokens, (hit & 4294967295) - 1) || chr((hit >> 32)::INTEGER + {FIRST_SIGN}) || substring(tokens, (hit & 4294967295) + 2)
+        FROM parts JOIN (
+            SELECT word, min((merged::BIGINT << 32) | pos) AS hit
+            FROM (SELECT word, unnest(signs[:-2]) AS sign, unnest(signs[2:]) AS follower, unnest(range(1, len(signs))) AS pos
+                  FROM (SELECT word, string_split(tokens, '') AS signs FROM parts))
+            JOIN merges ON pair = sign || follower GROUP BY word) USING (word))
+    SELECT tokens FROM parts ORDER BY word
 """
 
-# The same contraction for one very long word, whose rounds would fill memory if all were kept:
-# each round replaces the one before and contracts every separate occurrence of the lowest pair.
+# The same for one very long word, with a row per token: each round contracts every separate
+# occurrence of the lowest pair.
 CONTRACT_LONG = """
     CREATE OR REPLACE TEMP TABLE parts AS
     WITH paired AS (SELECT pos, id, lead(id) OVER (ORDER BY pos) AS follower, lag(id) OVER (ORDER BY pos) AS leader FROM parts),
@@ -57,9 +58,7 @@ CONTRACT_LONG = """
     FROM (SELECT *, lag(hit) OVER (ORDER BY pos) AS absorbed FROM hits) WHERE absorbed IS NOT TRUE
 """
 
-DECODE = """
-    SELECT doc, string_agg(piece, '' ORDER BY pos) AS text FROM tokens JOIN vocabulary USING (id) GROUP BY doc ORDER BY doc
-"""
+DECODE = "SELECT piece FROM tokens LEFT JOIN vocabulary USING (id) ORDER BY pos"
 
 LONG_WORD = 400
 WORDS_PER_QUERY = 20_000
@@ -94,29 +93,32 @@ class BytePairs(TokenTables):
         self.ranks = ranks = read_ranks(rank_path)
         self.split = regex.compile(pattern).findall
         self.letter = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.signs = "".join(chr(FIRST_SIGN + i) for i in self.letter.tolist())
         self.memory = PieceMemory(self._encode_words, WORD_MEMORY_BYTES)
         merges = np.fromiter((part for b, rank in ranks.items() for i in range(1, len(b)) if b[:i] in ranks and b[i:] in ranks
                               for part in (ranks[b[:i]], ranks[b[i:]], rank)), np.int32)
-        self._table("merges", **dict(zip(("first", "second", "merged"), merges.reshape(-1, 3).T)))
-
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word."""
-        sizes = np.array([len(w) for w in words])
-        octets = np.frombuffer(b"".join(words), np.uint8)
-        starts = np.cumsum(sizes) - sizes
-        self._table("letters", word=np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-                    pos=np.arange(len(octets)) - np.repeat(starts, sizes), id=self.letter[octets])
-        ids = self.db.sql(ENCODE_WORDS).to_arrow_table()["ids"].combine_chunks()
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
-
-    def merge_long(self, word: bytes) -> np.ndarray:
+        first, second, merged = merges.reshape(-1, 3).T
+        pairs = (merges.reshape(-1, 3)[:, :2] + FIRST_SIGN).astype("<u4").tobytes().decode("utf-32-le")
+        self._table("merges", first=first, second=second, merged=merged, pair=[pairs[i:i + 2] for i in range(0, len(pairs), 2)])
+
+    def merge(self, words: list[bytes]) -> Iterator[bytes]:
+        """Packed ids of each word."""
+        self._table("letters", word=np.arange(len(words), dtype=np.int32),
+                    tokens=[w.decode("latin-1").translate(self.signs) for w in words])
+        merged = self.db.sql(ENCODE_WORDS).to_arrow_table()["tokens"].to_pylist()
+        packed = (np.frombuffer("".join(merged).encode("utf-32-le"), "<i4") - FIRST_SIGN).tobytes()
+        ends = [*itertools.accumulate(map(len, merged), initial=0)]
+        return (packed[4 * a:4 * b] for a, b in itertools.pairwise(ends))
+
+    def merge_long(self, word: bytes) -> bytes:
+        """Packed ids of one very long word."""
         octets = np.frombuffer(word, np.uint8)
         self._table("parts", pos=np.arange(len(octets)), id=self.letter[octets])
         count, before = len(octets), None
         while count != before:
             self.db.execute(CONTRACT_LONG)
             before, count = count, self.db.sql("SELECT count(*) FROM parts").fetchall()[0][0]
-        return self.db.sql("SELECT id FROM parts ORDER BY pos").to_arrow_table()["id"].to_numpy()
+        return self.db.sql("SELECT id FROM parts ORDER BY pos").to_arrow_table()["id"].to_numpy().astype("<i4").tobytes()
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), WORDS_PER_QUERY):
@@ -124,8 +126,7 @@ class BytePairs(TokenTables):
             short = [b for b in octets if b not in self.ranks and len(b) <= LONG_WORD]
             merged = dict(zip(short, self.merge(short))) if short else {}
             for b in octets:
-                ids = [self.ranks[b]] if b in self.ranks else merged[b] if b in merged else self.merge_long(b)
-                yield np.asarray(ids, "<i4").tobytes()
+                yield self.ranks[b].to_bytes(4, "little") if b in self.ranks else merged[b] if b in merged else self.merge_long(b)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; a null text has none."""
@@ -138,21 +139,19 @@ class Vocabulary(TokenTables):
     def __init__(self, rank_path: str):
         super().__init__()
         ranks = read_ranks(rank_path)
-        # Bytes are written as the characters U+0100 to U+01FF, which text functions leave alone.
-        pieces = ["".join(chr(256 + c) for c in b) for b in ranks]
-        self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), piece=pieces)
+        self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), piece=pa.array(list(ranks), pa.binary()))
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that each sequence of ids stands for."""
-        sizes = np.array([len(i) for i in ids], np.int64)
-        if not sizes.sum():
+        ends = np.cumsum([0, *map(len, ids)])
+        if not ends[-1]:
             return [b""] * len(ids)
-        self._table("tokens", doc=np.repeat(np.arange(len(ids), dtype=np.int32), sizes),
-                    pos=np.arange(sizes.sum(), dtype=np.int32), id=np.concatenate(ids))
-        found = self.db.sql(DECODE).to_arrow_table()
-        texts = dict(zip(found["doc"].to_pylist(), found["text"].to_pylist()))
-        # Characters U+0100 to U+01FF in UTF-16 are their byte followed by the byte 1.
-        return [texts.get(i, "").encode("utf-16-le")[::2] for i in range(len(ids))]
+        self._table("tokens", pos=np.arange(ends[-1], dtype=np.int32), id=np.concatenate(ids))
+        pieces = self.db.sql(DECODE).to_arrow_table()["piece"].combine_chunks()
+        # The pieces lie in one buffer, one after the other.
+        _, offsets, content = pieces.buffers()
+        cuts = np.frombuffer(offsets, np.int32)[pieces.offset + ends].tolist()
+        return [content[a:b].to_pybytes() for a, b in itertools.pairwise(cuts)]
 
 
 @functools.lru_cache(maxsize=1)

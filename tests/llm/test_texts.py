@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import io
 import os
+import random
 
 import numpy as np
 import pytest
@@ -140,3 +141,22 @@ def test_a_decoder_keeps_no_words_and_an_encoder_few(monkeypatch):
         assert decoder.decode(encoder.encode([text])) == [(text or "").encode()]
         assert encoder.memory.held <= 2000
     assert not hasattr(decoder, "memory")
+
+
+def test_merging_holds_no_earlier_rounds():
+    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    encoder = byte_pairs.BytePairs(path)
+    reference = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=encoder.ranks, special_tokens={})
+    encoder.db.execute("SET temp_directory = ''")
+    encoder.db.execute("SET memory_limit = '60MB'")
+    # Made-up words: long ones take hundreds of rounds, and short ones repeat pairs that overlap.
+    letters = random.Random(1)
+    words = ["".join(letters.choices(signs, k=size)) for signs, size, count in [("etaoinshr", 390, 60), ("xyx", 30, 300), ("-=", 30, 300)]
+             for _ in range(count)]
+    assert [ids.tolist() for ids in encoder.encode(words)] == [reference.encode_ordinary(w) for w in words]
+
+
+def test_unknown_ids_stand_for_nothing():
+    decoder = byte_pairs.Vocabulary(tokenizer_path("byte_bpe_50k.tiktoken"))
+    found = decoder.decode([np.array(ids, np.int32) for ids in ([], [64, 99999, 65], [99999], [66], [])])
+    assert found == [b"", b"ab", b"", b"c", b""]
